@@ -418,3 +418,71 @@ def sales_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return best_regions(sales_clean_light(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- jobs that write
+
+def _checkpointed(df: DataFrame) -> DataFrame:
+    from bazaarflow.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def clean_sales_full(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Full cleaning job: write the cleaned rows (CSV with BOM) and three summaries.
+
+    Fails before writing anything if the category code table repeats a
+    category; after writing, re-reads the cleaned CSV and fails if the row
+    count changed.  The cleaned table is checkpointed once and every
+    output reads that copy.
+    """
+    from bazaarflow.operators.relational import require_unique_keys
+    from bazaarflow.session import run_dir
+    from bazaarflow.sources import read_back_counts, write_csv_with_bom
+
+    codes = read_table(spark, tables_dir, "category_codes")
+    require_unique_keys(codes, ["category"], "category_codes")
+    cleaned = _checkpointed(clean_full(_orders(spark, tables_dir)))
+    base = (out_dir or run_dir(spark, "clean_sales_full")).rstrip("/")
+    write_csv_with_bom(cleaned, f"{base}/sales_cleaned")
+    write_csv_with_bom(summarize_region_category(cleaned), f"{base}/sales_group_summary")
+    write_csv_with_bom(pivot_sales(cleaned), f"{base}/sales_pivot")
+    write_csv_with_bom(summarize_category_groups(cleaned, codes), f"{base}/category_group_summary")
+    written = cleaned.count()
+    read_back = read_back_counts(spark, f"{base}/sales_cleaned", "csv").first()
+    if read_back["rows_read"] != written:
+        raise RuntimeError(f"cleaned CSV holds {read_back['rows_read']} rows, expected {written}")
+    return cleaned
+
+
+def verify_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the fully cleaned rows as CSV, read them back, compare shape."""
+    from bazaarflow.session import run_dir
+    from bazaarflow.sources import read_csv_text, write_csv_with_bom
+
+    cleaned = _checkpointed(clean_full(_orders(spark, tables_dir)))
+    path = f"{(out_dir or run_dir(spark, 'round_trip')).rstrip('/')}/sales_cleaned"
+    write_csv_with_bom(cleaned, path)
+    back = read_csv_text(spark, path)
+    same_columns = back.columns == FULL_COLUMNS
+    rows_written = cleaned.agg(F.count(F.lit(1))).scalar()
+    rows_read = back.agg(F.count(F.lit(1))).scalar()
+    return spark.range(1).select(
+        rows_written.alias("rows_written"), rows_read.alias("rows_read"),
+        F.lit(len(back.columns)).cast("int").alias("columns_read"),
+        ((rows_written == rows_read) & F.lit(same_columns)).alias("matches"))
+
+
+def sales_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                 stamp: str | None = None) -> DataFrame:
+    """Light cleaning and the report tables, stored under a run stamp; earlier runs stay."""
+    from bazaarflow.session import run_dir
+    from bazaarflow.sources import run_stamp, write_snapshot
+
+    light = _checkpointed(clean_light(_orders(spark, tables_dir)))
+    stamp = stamp or run_stamp()
+    root = out_dir or run_dir(spark, "sales_report")
+    paths = write_snapshot({"report": report_table(light), "kpis": kpis(light),
+                            "categories": summarize_categories(light),
+                            "top_regions": best_regions(light)}, root, stamp)
+    return spark.read.parquet(paths["report"]).filter(F.col("run_ts") == stamp).drop("run_ts")
