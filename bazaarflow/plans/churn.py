@@ -349,3 +349,45 @@ def churn_study(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 def metrics_json(row) -> str:
     """The metrics row as the single JSON object the study writes."""
     return json.dumps(row.asDict())
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Over a view named subscribers.
+
+CHURN_OVERALL_SQL = "SELECT COUNT(*) AS customers, AVG(churn) AS churn_rate FROM subscribers"
+
+CHURN_BY_CONTRACT_SQL = """
+SELECT contract, COUNT(*) AS customers, AVG(churn) AS churn_rate,
+       AVG(monthly_charges) AS avg_monthly_charges
+FROM subscribers GROUP BY contract
+"""
+
+CHURN_BY_GENDER_SQL = ("SELECT gender, COUNT(*) AS customers, AVG(churn) AS churn_rate "
+                       "FROM subscribers GROUP BY gender")
+
+CONTRACT_CHURN_CROSSTAB_SQL = """
+WITH c AS (SELECT DISTINCT contract FROM subscribers WHERE contract IS NOT NULL),
+     l AS (SELECT DISTINCT churn FROM subscribers WHERE contract IS NOT NULL)
+SELECT c.contract, l.churn, COUNT(s.churn) AS customers
+FROM c CROSS JOIN l
+LEFT JOIN subscribers s ON s.contract = c.contract AND s.churn = l.churn
+GROUP BY c.contract, l.churn
+"""
+
+CHARGE_BOX_STATS_SQL = """
+WITH q AS (
+    SELECT churn, COUNT(*) AS n,
+           quantile_cont(monthly_charges, 0.25) AS q1,
+           quantile_cont(monthly_charges, 0.5) AS median,
+           quantile_cont(monthly_charges, 0.75) AS q3
+    FROM subscribers WHERE monthly_charges IS NOT NULL GROUP BY churn
+)
+SELECT q.churn, q.n, q.q1, q.median, q.q3,
+       MIN(s.monthly_charges) FILTER (WHERE s.monthly_charges >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower_whisker,
+       MAX(s.monthly_charges) FILTER (WHERE s.monthly_charges <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper_whisker,
+       COUNT(*) FILTER (WHERE s.monthly_charges < q.q1 - 1.5 * (q.q3 - q.q1)
+                           OR s.monthly_charges > q.q3 + 1.5 * (q.q3 - q.q1)) AS outliers
+FROM subscribers s JOIN q USING (churn)
+WHERE s.monthly_charges IS NOT NULL
+GROUP BY q.churn, q.n, q.q1, q.median, q.q3
+"""

@@ -47,3 +47,36 @@ def fetch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fetch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary(outcomes(read_table(spark, tables_dir, "fetch_log")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Per product over a view named fetch_log: attempts 1-3 only, a row logged
+# twice counted once.
+
+FETCH_OUTCOMES_SQL = """
+WITH per_item AS (
+    SELECT item_id,
+           COALESCE(bool_or(attempt BETWEEN 1 AND 3 AND outcome = 'ok'), false) AS succeeded,
+           CAST(MIN(attempt) FILTER (WHERE attempt BETWEEN 1 AND 3 AND outcome = 'ok') AS INTEGER)
+               AS success_attempt,
+           CAST(COUNT(DISTINCT attempt) FILTER (WHERE attempt BETWEEN 1 AND 3) AS INTEGER) AS attempts,
+           (list(outcome ORDER BY attempt DESC) FILTER (WHERE attempt BETWEEN 1 AND 3))[1]
+               AS last_outcome
+    FROM fetch_log GROUP BY item_id
+)
+SELECT item_id, succeeded, success_attempt, attempts,
+       CASE WHEN succeeded THEN 'ok' ELSE last_outcome END AS final_outcome
+FROM per_item
+"""
+
+FETCH_SUMMARY_SQL = f"""
+WITH o AS ({FETCH_OUTCOMES_SQL})
+SELECT COUNT(*) AS requested,
+       COUNT(*) FILTER (WHERE succeeded) AS succeeded,
+       COUNT(*) FILTER (WHERE NOT succeeded) AS failed,
+       COUNT(*) FILTER (WHERE succeeded AND success_attempt > 1) AS retried,
+       COALESCE(list_sort(list(item_id) FILTER (WHERE succeeded AND success_attempt > 1)), [])
+           AS retried_ids,
+       COALESCE(list_sort(list(item_id) FILTER (WHERE NOT succeeded)), []) AS failed_ids
+FROM o
+"""

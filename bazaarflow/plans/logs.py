@@ -103,3 +103,59 @@ def log_by_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return busiest_ips(_log(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Plain SQL over a view named access_log, used by the test-suite as an
+# independent statement of what each report returns.
+
+LOG_ERROR_RATE_SQL = """
+SELECT COUNT(*) AS total_requests,
+       COUNT(*) FILTER (WHERE starts_with(status, '5')) AS error_requests,
+       CASE WHEN COUNT(*) = 0 THEN 0.0
+            ELSE COUNT(*) FILTER (WHERE starts_with(status, '5')) * 100.0 / COUNT(*) END AS error_rate_pct
+FROM access_log
+"""
+
+REQUESTS_BY_STATUS_SQL = "SELECT status, COUNT(*) AS requests FROM access_log GROUP BY status"
+REQUESTS_BY_PATH_SQL = "SELECT path, COUNT(*) AS requests FROM access_log GROUP BY path"
+REQUESTS_BY_HOUR_SQL = ("SELECT substring(timestamp, 12, 2) AS hour, COUNT(*) AS requests "
+                        "FROM access_log GROUP BY 1")
+REQUESTS_BY_IP_SQL = "SELECT ip, COUNT(*) AS requests FROM access_log GROUP BY ip"
+
+TOP_IPS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, ip) AS INTEGER) AS rank, ip, requests
+FROM (SELECT ip, COUNT(*) AS requests FROM access_log GROUP BY ip)
+ORDER BY requests DESC, ip LIMIT 10
+"""
+
+LOG_REPORT_SQL = """
+WITH pairs AS (
+    SELECT 'total' AS dimension, CAST(NULL AS VARCHAR) AS key FROM access_log
+    UNION ALL SELECT 'error_5xx', NULL FROM access_log WHERE starts_with(status, '5')
+    UNION ALL SELECT 'status', status FROM access_log
+    UNION ALL SELECT 'path', path FROM access_log
+    UNION ALL SELECT 'hour', substring(timestamp, 12, 2) FROM access_log
+), counts AS (
+    SELECT dimension, key, COUNT(*) AS requests, CAST(NULL AS INTEGER) AS rank
+    FROM pairs GROUP BY dimension, key
+), top AS (
+    SELECT 'top_ip' AS dimension, ip AS key, requests,
+           CAST(row_number() OVER (ORDER BY requests DESC, ip) AS INTEGER) AS rank
+    FROM (SELECT ip, COUNT(*) AS requests FROM access_log GROUP BY ip)
+    ORDER BY requests DESC, ip LIMIT 10
+), total AS (SELECT COUNT(*) AS n FROM access_log)
+SELECT dimension, key, requests,
+       CASE WHEN n = 0 THEN 0.0 ELSE requests * 100.0 / n END AS share_pct, rank
+FROM (SELECT * FROM counts UNION ALL SELECT * FROM top), total
+"""
+
+LOG_COUNTS_SQL = """
+SELECT 'total' AS dimension, CAST(NULL AS VARCHAR) AS key, COUNT(*) AS requests FROM access_log
+UNION ALL SELECT 'error_5xx', NULL, COUNT(*) FROM access_log WHERE starts_with(status, '5')
+    HAVING COUNT(*) > 0
+UNION ALL SELECT 'status', status, COUNT(*) FROM access_log GROUP BY status
+UNION ALL SELECT 'path', path, COUNT(*) FROM access_log GROUP BY path
+UNION ALL SELECT 'hour', substring(timestamp, 12, 2), COUNT(*) FROM access_log GROUP BY 2
+UNION ALL SELECT 'ip', ip, COUNT(*) FROM access_log GROUP BY ip
+"""
