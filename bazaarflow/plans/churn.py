@@ -33,6 +33,9 @@ SEED = 42
 TEST_FRACTION = 0.2
 SPLIT_BUCKETS = 1024
 FOREST = {"numTrees": 300, "maxDepth": 8, "minInstancesPerNode": 5, "seed": SEED}
+# Execution settings only (the fitted forest does not depend on them): keep
+# each row's node ids between levels and split more nodes per pass.
+FOREST_EXECUTION = {"cacheNodeIds": True, "maxMemoryInMB": 1024}
 
 
 def _subs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,10 +210,22 @@ def fit_preprocessing(train: DataFrame) -> list:
     return Pipeline(stages=[fill_scale, *indexers, encoder, assembler]).fit(train).stages
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition a frame that has fewer partitions than the cluster has cores.
+
+    Tree induction makes one pass per level over the training rows; a
+    table stored as a few large row groups would otherwise keep most
+    cores idle.  Larger inputs keep their (size-based) partitioning.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def train_model(train: DataFrame) -> PipelineModel:
     stages = fit_preprocessing(train)
-    prepared = PipelineModel(stages).transform(train)
-    forest = RandomForestClassifier(labelCol=LABEL, featuresCol="features", **FOREST)
+    prepared = spread(PipelineModel(stages).transform(train).select("features", LABEL))
+    forest = RandomForestClassifier(labelCol=LABEL, featuresCol="features", **FOREST,
+                                    **FOREST_EXECUTION)
     return PipelineModel([*stages, forest.fit(prepared)])
 
 
