@@ -123,7 +123,7 @@ def convert(rec: DataFrame) -> DataFrame:
 
 def user_checks() -> list[FieldCheck]:
     c = F.col
-    profile_ok = c("k_profile") == "OBJECT"
+    profile_ok = F.coalesce(c("k_profile") == "OBJECT", F.lit(False))
     checks = [
         FieldCheck("id").fail_when("missing", _missing("k_id"))
         .fail_when("type", c("c_id").isNull()).fail_when("range", c("c_id") <= 0),
