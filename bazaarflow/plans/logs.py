@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from bazaarflow.functions import hour_of_timestamp_text, safe_share_pct
 from bazaarflow.operators.relational import top_k
+from bazaarflow.session import ensure_checkpoint_dir
 from bazaarflow.sources import read_table
 
 TOP_IPS = 10
@@ -52,9 +53,17 @@ def busiest_ips(log: DataFrame, n: int = TOP_IPS) -> DataFrame:
 
 
 def report(log: DataFrame, n: int = TOP_IPS) -> DataFrame:
-    """The full report as one long table: dimension, key, requests, share_pct, rank."""
-    counts = dimension_counts(log, with_ip=True)
-    total = log.agg(F.count(F.lit(1))).scalar()
+    """The full report as one long table: dimension, key, requests, share_pct, rank.
+
+    The per-(dimension, key) counts are checkpointed once to the shared
+    folder: the plain rows, the top-address ranking and the total all read
+    that small table, so the log itself is scanned exactly once (filters on
+    the dimension would otherwise be pushed below the aggregate and split
+    it into separate scans).
+    """
+    ensure_checkpoint_dir(log.sparkSession)
+    counts = dimension_counts(log, with_ip=True).checkpoint(eager=True)
+    total = counts.filter(F.col("dimension") == "total").select("requests").scalar()
     plain = counts.filter(F.col("dimension") != "ip").withColumn("rank", F.lit(None).cast("int"))
     top = top_k(counts.filter(F.col("dimension") == "ip"),
                 [F.desc("requests"), F.asc("key")], n).withColumn("dimension", F.lit("top_ip"))
