@@ -1,15 +1,19 @@
 """Text expressions.  Spark's ``trim`` removes only U+0020, so white space is
-matched with Unicode-aware Java patterns (tabs, U+3000 and the like)."""
+trimmed against the full Unicode White_Space set (tabs, U+3000 and the like)."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space.
-_EDGE_WS = r"(?U)^\s+|\s+$"
-# Empty or only Unicode white space.
-_ALL_WS = r"(?U)^\s*$"
+# The Unicode White_Space characters (the set Java's (?U)\s matches):
+# tab, line feed, vertical tab, form feed, carriage return, space, next line,
+# no-break space, ogham space mark, en quad through hair space, line
+# separator, paragraph separator, narrow no-break space, medium mathematical
+# space, ideographic space.
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
+               + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def _c(col) -> Column:
@@ -18,12 +22,12 @@ def _c(col) -> Column:
 
 def strip_ws(col) -> Column:
     """Remove white space (Unicode included) at both ends; null stays null."""
-    return F.regexp_replace(_c(col), _EDGE_WS, "")
+    return F.btrim(_c(col), F.lit(WHITE_SPACE))
 
 
 def is_blank(col) -> Column:
     """True for empty or white-space-only text, false otherwise, null for null."""
-    return _c(col).rlike(_ALL_WS)
+    return strip_ws(col) == F.lit("")
 
 
 def normalize_lower(col) -> Column:

@@ -177,7 +177,15 @@ def health_summary(strict: DataFrame, period: DataFrame, status: DataFrame) -> D
 # ---------------------------------------------------------------- jobs over a table folder
 
 def _strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_strict(read_table(spark, tables_dir, "shop_orders"))
+    """Strictly cleaned orders, checkpointed once to the shared folder.
+
+    Every health report reads them several times (period bounds, sums,
+    daily series); one reliable copy replaces recomputing the cleaning,
+    its medians included, inside each subquery.
+    """
+    from bazaarflow.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(spark)
+    return clean_strict(read_table(spark, tables_dir, "shop_orders")).checkpoint(eager=True)
 
 
 def daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,10 +243,7 @@ def sales_health(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     once to the shared folder (reliable storage, lineage cut) and every
     report reads that copy.
     """
-    strict = clean_strict(read_table(spark, tables_dir, "shop_orders"))
-    from bazaarflow.session import ensure_checkpoint_dir
-    ensure_checkpoint_dir(spark)
-    strict = strict.checkpoint(eager=True)
+    strict = _strict(spark, tables_dir)
     if strict.isEmpty():
         raise ValueError("no orders left after strict cleaning")
     daily = with_zscore(daily_totals(strict)).checkpoint(eager=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,17 +14,20 @@ def run_stamp(now: _dt.datetime | None = None) -> str:
 
 
 def write_snapshot(tables: dict[str, DataFrame], root: str, stamp: str,
-                   partition_col: str = "run_ts") -> dict[str, str]:
+                   partition_col: str = "run_ts", parallel: int = 4) -> dict[str, str]:
     """Write each named table under ``root/<name>/<partition_col>=<stamp>``.
 
     Dynamic partition overwrite replaces only this stamp, so earlier runs
     are kept and re-running the same stamp is idempotent.
     """
-    paths = {}
-    for name, df in tables.items():
+    def write(item):
+        name, df = item
         path = f"{root.rstrip('/')}/{name}"
         (df.withColumn(partition_col, F.lit(stamp))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(path))
-        paths[name] = path
-    return paths
+        return name, path
+
+    # Report tables are small and independent: submit their jobs together.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+        return dict(pool.map(write, tables.items()))
