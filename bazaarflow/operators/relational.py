@@ -105,3 +105,27 @@ def pivot_complete(df: DataFrame, row_col: str, col_col: str, value_col: str,
                         col_label, out_col)
     col_type = df.schema[col_col].dataType
     return long.select(row_col, F.col(col_label).cast(col_type).alias(col_col), out_col)
+
+
+def compare_tables(left: DataFrame, right: DataFrame, keys: list[str], exact: list[str],
+                   approx: list[str], rel_tol: float = 1e-5, abs_tol: float = 1e-8) -> DataFrame:
+    """Align two keyed results (null keys match) and flag, per key, whether they agree.
+
+    ``exact`` columns must be equal (null-safe); ``approx`` columns may
+    differ by ``abs_tol + rel_tol * |right|`` or both be null.  A key
+    present on one side only never matches.  Output columns are the keys,
+    ``<col>_a`` / ``<col>_b`` for each compared column, and ``matches``.
+    """
+    cols = exact + approx
+    a = left.select(*keys, *[F.col(c).alias(f"{c}_a") for c in cols], F.lit(True).alias("__in_a"))
+    b = right.select(*keys, *[F.col(c).alias(f"{c}_b") for c in cols], F.lit(True).alias("__in_b"))
+    both = null_safe_full_join(a, b, keys)
+    ok = F.col("__in_a").isNotNull() & F.col("__in_b").isNotNull()
+    for c in exact:
+        ok = ok & F.col(f"{c}_a").eqNullSafe(F.col(f"{c}_b"))
+    for c in approx:
+        x, y = F.col(f"{c}_a"), F.col(f"{c}_b")
+        close = (x.isNull() & y.isNull()) | (F.abs(x - y) <= F.lit(abs_tol) + F.lit(rel_tol) * F.abs(y))
+        ok = ok & F.coalesce(close, F.lit(False))
+    return both.select(*keys, *[f"{c}_{s}" for c in cols for s in ("a", "b")],
+                       F.coalesce(ok, F.lit(False)).alias("matches"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarflow.functions import round_half_even
-from bazaarflow.operators.relational import null_safe_full_join
+from bazaarflow.operators.relational import compare_tables
 from bazaarflow.sources import read_table
 
 # Per event type (as given, null included): events, total and mean amount.
@@ -36,20 +36,17 @@ def summarize_events_sql(spark: SparkSession, events: DataFrame) -> DataFrame:
 
 def crosscheck(left: DataFrame, right: DataFrame, rel_tol: float = 1e-5,
                abs_tol: float = 1e-8) -> DataFrame:
-    """Align two summaries on event type (null matches null) and flag disagreements."""
-    a = left.select("event_type", F.col("event_count").alias("count_a"),
-                    round_half_even("avg_amount", 6).alias("avg_a"))
-    b = right.select("event_type", F.col("event_count").alias("count_b"),
-                     round_half_even("avg_amount", 6).alias("avg_b"))
-    both = null_safe_full_join(a.withColumn("__in_a", F.lit(True)),
-                               b.withColumn("__in_b", F.lit(True)), ["event_type"])
-    means_ok = ((F.col("avg_a").isNull() & F.col("avg_b").isNull())
-                | (F.abs(F.col("avg_a") - F.col("avg_b"))
-                   <= F.lit(abs_tol) + F.lit(rel_tol) * F.abs(F.col("avg_b"))))
-    matches = (F.col("__in_a").isNotNull() & F.col("__in_b").isNotNull()
-               & (F.col("count_a") == F.col("count_b")) & F.coalesce(means_ok, F.lit(False)))
-    return both.select("event_type", "count_a", "count_b", "avg_a", "avg_b",
-                       F.coalesce(matches, F.lit(False)).alias("matches"))
+    """Align two summaries on event type (null matches null) and flag disagreements.
+
+    Means are rounded half-even to 6 decimals on both sides first.
+    """
+    def side(df):
+        return df.select("event_type", F.col("event_count").alias("count"),
+                         round_half_even("avg_amount", 6).alias("avg"))
+
+    cmp = compare_tables(side(left), side(right), ["event_type"], ["count"], ["avg"],
+                         rel_tol, abs_tol)
+    return cmp.select("event_type", "count_a", "count_b", "avg_a", "avg_b", "matches")
 
 
 def event_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,3 +65,26 @@ def read_back_counts(spark: SparkSession, path: str, fmt: str) -> DataFrame:
         raise ValueError(f"unknown format {fmt!r}")
     return back.agg(F.count(F.lit(1)).alias("rows_read")).withColumn(
         "columns_read", F.lit(len(back.columns)).cast("int"))
+
+
+def query_frames(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
+    """Run SQL over DataFrames bound by name (``{name}`` in the text), no global views.
+
+    With ``read_csv_text`` or ``read_csv_typed`` as inputs this queries a
+    CSV in place: the scan stays lazy and Catalyst prunes its columns.
+    """
+    return spark.sql(sql, **frames)
+
+
+def read_json_pages(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """JSON page envelopes from files as ``(page_id, source_file, body)`` rows.
+
+    JSON Lines (one envelope per line) split across tasks; whole-file JSON
+    (``multi_line=True``) is read one file per row, so it scales by file
+    count.  ``page_id`` is unique within the read (partition-based, no
+    global ordering of pages).
+    """
+    raw = spark.read.text(path, wholetext=multi_line).select(F.col("value").alias("body"))
+    return (raw.filter(F.length(F.trim("body")) > 0)
+            .select(F.monotonically_increasing_id().alias("page_id"),
+                    F.input_file_name().alias("source_file"), "body"))
