@@ -33,7 +33,7 @@ def product_checks() -> list[FieldCheck]:
     ]
 
 
-def judge(records: DataFrame) -> DataFrame:
+def check_records(records: DataFrame) -> DataFrame:
     """Raw rows plus an ``errors`` array (empty when the row is valid)."""
     return records.withColumn("errors", collect_errors(product_checks()))
 
@@ -44,27 +44,27 @@ def normalize_valid(valid_raw: DataFrame) -> DataFrame:
 
 
 def split_products(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    valid, invalid = split_valid(judge(records))
+    valid, invalid = split_valid(check_records(records))
     return normalize_valid(valid), invalid
 
 
 def load_products(spark: SparkSession, records: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Write valid rows (CSV with BOM and Parquet) and rejects; return outputs and counts.
 
-    The judged table is checkpointed once, so the three writes and the
+    The checked table is checkpointed once, so the three writes and the
     counts read one materialised copy instead of re-validating the input.
     """
     from bazaarflow.session import ensure_checkpoint_dir
     ensure_checkpoint_dir(spark)
-    judged = judge(records).checkpoint(eager=True)
-    valid_raw, invalid = split_valid(judged)
+    checked = check_records(records).checkpoint(eager=True)
+    valid_raw, invalid = split_valid(checked)
     valid = normalize_valid(valid_raw)
     base = out_dir.rstrip("/")
     write_csv_with_bom(valid, f"{base}/products_csv")
     write_parquet(valid, f"{base}/products_parquet")
     write_parquet(invalid, f"{base}/rejects")
     saved = spark.read.parquet(f"{base}/products_parquet")
-    counts = judged.agg(
+    counts = checked.agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.size("errors") == 0).alias("valid"),
         F.count_if(F.size("errors") > 0).alias("invalid"),

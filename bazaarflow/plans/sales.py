@@ -109,16 +109,21 @@ def clean_strict(orders: DataFrame) -> DataFrame:
 
 
 def impute_full(orders: DataFrame) -> DataFrame:
-    """Full cleaning up to (not including) outlier capping."""
+    """Full cleaning up to (not including) outlier capping, checkpointed.
+
+    The imputed rows feed both the quartile pass and the capping pass;
+    materialising them once in the shared folder means the text export is
+    parsed twice in all (medians, then this table) instead of three times.
+    """
     df = parse_orders(orders).withColumn("unit_price", null_non_positive("unit_price"))
     # Both medians come from the same groups and untouched inputs: one pass.
     df = fill_group_median(df, ["unit_price", "quantity"], "category")
-    return df.withColumns({
+    return _checkpointed(df.withColumns({
         "region": _region_default(True),
         "discount": F.coalesce(F.col("discount"), F.lit(0.0)),
         "quantity_before_winsor": F.col("quantity"),
         "unit_price_before_winsor": F.col("unit_price"),
-    })
+    }))
 
 
 def fences(df: DataFrame, cols: list[str], approx_rank_error: float | None = None,

@@ -157,7 +157,7 @@ def user_checks() -> list[FieldCheck]:
         .fail_when("type", c("c_score").isNull())
         .fail_when("range", (c("c_score") < 0) | (c("c_score") > 100)),
     ]
-    # Profile members are only judged when the profile itself is an object.
+    # Profile members are only checked when the profile itself is an object.
     for check in nested:
         check.failures = [(code, profile_ok & cond) for code, cond in check.failures]
     return checks + nested
@@ -173,14 +173,14 @@ def _tag_errors() -> Column:
     return F.filter(per_element, lambda e: e.isNotNull()).cast(ERROR_TYPE)
 
 
-def judge(pages: DataFrame) -> DataFrame:
+def check_records(pages: DataFrame) -> DataFrame:
     """Every record with converted fields and its sorted ``errors`` array."""
     converted = convert(unnest_pages(pages))
     return converted.withColumn("errors", collect_errors(user_checks(), extra=[_tag_errors()]))
 
 
-def valid_users(judged: DataFrame) -> DataFrame:
-    valid, _ = split_valid(judged)
+def valid_users(checked: DataFrame) -> DataFrame:
+    valid, _ = split_valid(checked)
     return valid.select(
         "page_id", "position", F.col("c_id").alias("id"),
         F.col("c_username").alias("username"), F.col("c_email").alias("email"),
@@ -190,20 +190,20 @@ def valid_users(judged: DataFrame) -> DataFrame:
         F.transform("c_tags", lambda x: F.try_variant_get(x, "$", "string")).alias("tags"))
 
 
-def quarantine(judged: DataFrame) -> DataFrame:
-    _, invalid = split_valid(judged)
+def quarantine(checked: DataFrame) -> DataFrame:
+    _, invalid = split_valid(checked)
     return invalid.select("page_id", "position", F.col("c_id").alias("record_id"),
                           F.to_json("rec").alias("record"), "errors")
 
 
-def error_rows(judged: DataFrame) -> DataFrame:
-    return judged.select("page_id", "position", F.col("c_id").alias("record_id"),
+def error_rows(checked: DataFrame) -> DataFrame:
+    return checked.select("page_id", "position", F.col("c_id").alias("record_id"),
                          F.explode("errors").alias("e")).select(
         "page_id", "position", "e.field", "e.code", "record_id")
 
 
-def counts(judged: DataFrame) -> DataFrame:
-    return judged.agg(
+def counts(checked: DataFrame) -> DataFrame:
+    return checked.agg(
         F.count(F.lit(1)).alias("total_records"),
         F.count_if(F.size("errors") == 0).alias("valid_records"),
         F.count_if(F.size("errors") > 0).alias("invalid_records"),
@@ -223,24 +223,24 @@ def user_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_validation_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return error_rows(judge(_pages(spark, tables_dir)))
+    return error_rows(check_records(_pages(spark, tables_dir)))
 
 
 def user_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quarantine(judge(_pages(spark, tables_dir)))
+    return quarantine(check_records(_pages(spark, tables_dir)))
 
 
 def user_validation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return counts(judge(_pages(spark, tables_dir)))
+    return counts(check_records(_pages(spark, tables_dir)))
 
 
 def validate_users(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write typed valid users and the quarantine; return the valid users read back."""
     from bazaarflow.session import ensure_checkpoint_dir
     ensure_checkpoint_dir(spark)
-    judged = judge(_pages(spark, tables_dir)).checkpoint(eager=True)
+    checked = check_records(_pages(spark, tables_dir)).checkpoint(eager=True)
     base = (out_dir or run_dir(spark, "validate_users")).rstrip("/")
-    write_parquet(valid_users(judged), f"{base}/users")
-    write_parquet(quarantine(judged), f"{base}/quarantine")
-    write_parquet(counts(judged), f"{base}/counts")
+    write_parquet(valid_users(checked), f"{base}/users")
+    write_parquet(quarantine(checked), f"{base}/quarantine")
+    write_parquet(counts(checked), f"{base}/counts")
     return spark.read.parquet(f"{base}/users")

@@ -43,8 +43,8 @@ def test_json_page_files_feed_user_validation(spark, tmp_path):
     (tmp_path / "pages.jsonl").write_text("\n".join(lines), encoding="utf-8")
     pages = read_json_pages(spark, str(tmp_path / "pages.jsonl"))
     assert pages.count() == 2
-    judged = users.judge(pages.select("page_id", "body"))
-    c = users.counts(judged).first()
+    checked = users.check_records(pages.select("page_id", "body"))
+    c = users.counts(checked).first()
     assert (c.total_records, c.valid_records, c.invalid_records) == (3, 2, 1)
     multi = read_json_pages(spark, str(tmp_path / "pages.jsonl"), multi_line=True)
     assert multi.count() == 1

@@ -124,14 +124,14 @@ def test_user_validation_matches_python_rules(spark, request, folder):
     path = request.getfixturevalue(folder)
     t = pq.read_table(os.path.join(path, "user_pages.parquet")).to_pylist()
     want_errors, want_valid, total = _expected([(r["page_id"], r["body"]) for r in t])
-    judged = users.judge(spark.read.parquet(os.path.join(path, "user_pages.parquet")))
-    got_errors = {(r.page_id, r.position, r.field, r.code) for r in users.error_rows(judged).collect()}
+    checked = users.check_records(spark.read.parquet(os.path.join(path, "user_pages.parquet")))
+    got_errors = {(r.page_id, r.position, r.field, r.code) for r in users.error_rows(checked).collect()}
     assert got_errors == want_errors
     got_valid = {(r.page_id, r.position): (r.id, r.email, r.age, r.is_active, r.signup_date,
                                            r.score, list(r.tags))
-                 for r in users.valid_users(judged).collect()}
+                 for r in users.valid_users(checked).collect()}
     assert got_valid == want_valid
-    c = users.counts(judged).first()
+    c = users.counts(checked).first()
     assert c.total_records == total
     assert c.valid_records + c.invalid_records == total
     assert c.error_count == len(want_errors) >= c.invalid_records
@@ -155,15 +155,15 @@ def test_made_up_records(spark):
     ]
     body = json.dumps({"status": "ok", "count": len(variants), "results": variants})
     pages = spark.createDataFrame([(1, body)], "page_id bigint, body string")
-    judged = users.judge(pages)
+    checked = users.check_records(pages)
     got = {}
-    for r in users.error_rows(judged).collect():
+    for r in users.error_rows(checked).collect():
         got.setdefault(r.position, {})[r.field] = r.code
     for pos, rec in enumerate(variants, start=1):
         assert got.get(pos, {}) == py_errors(rec), (pos, rec)
-    first = users.valid_users(judged).filter("position = 1").first()
+    first = users.valid_users(checked).filter("position = 1").first()
     assert first.email == "a@b.c" and first.is_active is True and first.score == 55.5
-    quarantine = users.quarantine(judged).filter("position = 4").first()
+    quarantine = users.quarantine(checked).filter("position = 4").first()
     assert json.loads(quarantine.record)["id"] == 3.5 and quarantine.record_id is None
 
 
