@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaarflow.operators.quantiles import approx_quantile
 from bazaarflow.sources import read_table
 
 MAX_ATTEMPTS = 3
+LATENCY_RANK_ERROR = 0.001
 
 
 def outcomes(fetch_log: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
@@ -41,6 +43,28 @@ def summary(per_item: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.when(~F.col("succeeded"), F.col("item_id")))).alias("failed_ids"))
 
 
+def latency_by_outcome(fetch_log: DataFrame) -> DataFrame:
+    """Attempt latency per outcome (logged copies removed): count, mean, median, p95, max.
+
+    Shows how long successful calls take and how close failures sit to
+    the timeout.  Latencies are continuous, so the quantiles come from a
+    mergeable sketch: each is a logged latency whose rank lies within
+    0.001 * n of the exact rank.
+    """
+    attempts = fetch_log.dropDuplicates(["item_id", "attempt"])
+    return attempts.groupBy("outcome").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count("latency_ms").alias("timed_attempts"),
+        F.avg("latency_ms").alias("mean_latency_ms"),
+        approx_quantile("latency_ms", 0.5, LATENCY_RANK_ERROR).alias("median_latency_ms"),
+        approx_quantile("latency_ms", 0.95, LATENCY_RANK_ERROR).alias("p95_latency_ms"),
+        F.max("latency_ms").alias("max_latency_ms"))
+
+
+def fetch_latency_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return latency_by_outcome(read_table(spark, tables_dir, "fetch_log"))
+
+
 def fetch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outcomes(read_table(spark, tables_dir, "fetch_log"))
 
@@ -80,3 +104,4 @@ SELECT COUNT(*) AS requested,
        COALESCE(list_sort(list(item_id) FILTER (WHERE NOT succeeded)), []) AS failed_ids
 FROM o
 """
+

@@ -114,6 +114,18 @@ def top_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return busiest_ips(_log(spark, tables_dir))
 
 
+def errors_by_hour(log: DataFrame) -> DataFrame:
+    """Per hour of day: requests, 5xx requests and their share, to spot failing hours."""
+    per_hour = log.groupBy(hour_of_timestamp_text("timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(is_server_error(F.col("status"))).alias("error_requests"))
+    return per_hour.withColumn("error_rate_pct", safe_share_pct("error_requests", "requests"))
+
+
+def log_errors_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return errors_by_hour(_log(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Plain SQL over a view named access_log, used by the test-suite as an
 # independent statement of what each report returns.
@@ -168,3 +180,10 @@ UNION ALL SELECT 'path', path, COUNT(*) FROM access_log GROUP BY path
 UNION ALL SELECT 'hour', substring(timestamp, 12, 2), COUNT(*) FROM access_log GROUP BY 2
 UNION ALL SELECT 'ip', ip, COUNT(*) FROM access_log GROUP BY ip
 """
+
+LOG_ERRORS_BY_HOUR_SQL = """
+SELECT substring(timestamp, 12, 2) AS hour, COUNT(*) AS requests,
+       COUNT(*) FILTER (WHERE starts_with(status, '5')) AS error_requests,
+       COUNT(*) FILTER (WHERE starts_with(status, '5')) * 100.0 / COUNT(*) AS error_rate_pct
+FROM access_log GROUP BY 1
+"""

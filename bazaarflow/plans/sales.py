@@ -413,6 +413,22 @@ def category_lookup_match(spark: SparkSession, tables_dir: str) -> DataFrame:
                                read_table(spark, tables_dir, "category_codes"))
 
 
+def monthly_totals(full: DataFrame) -> DataFrame:
+    """Orders, quantity and sales per calendar month of the fully cleaned orders.
+
+    Rows without a parseable date form the (null, null) month, so the
+    months add up to the whole table.
+    """
+    return full.groupBy("order_year", "order_month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity"),
+        (F.coalesce(F.sum(_cents("sales_amount")), F.lit(0)) / F.lit(100.0)).alias("sales"))
+
+
+def monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly_totals(sales_clean_full(spark, tables_dir))
+
+
 def category_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summarize_categories(sales_clean_light(spark, tables_dir))
 

@@ -320,3 +320,9 @@ SELECT (SELECT COUNT(*) FROM t) AS orders, (SELECT SUM(sales_amount) FROM t) AS
        pc.current_start, pc.current_end, pc.previous_start, pc.previous_end,
        pc.current_sales, pc.previous_sales, pc.change_pct, hs.anomaly_count, hs.status
 FROM pc, hs"""
+
+MONTHLY_SALES_SQL = f"""WITH {FULL_CTE}
+SELECT order_year, order_month, COUNT(*) AS orders,
+       CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS quantity,
+       round_even(COALESCE(SUM(sales_amount), 0) * 100, 0) / 100 AS sales
+FROM full_clean GROUP BY order_year, order_month"""

@@ -52,3 +52,37 @@ def test_crosscheck_agrees_and_flags_differences(spark, odd):
                           .otherwise(F.col("event_count"))).filter(F.col("event_type") != "click")
     flagged = {r.event_type: r.matches for r in events.crosscheck(base, off).collect()}
     assert flagged["view"] is False and flagged["click"] is False and flagged["refund"] is True
+
+
+def test_fetch_latency_quantiles_within_rank_error(spark, odd):
+    import math
+    import os
+
+    import pyarrow.parquet as pq
+
+    from bazaarflow.plans import fetch
+
+    rows = pq.read_table(os.path.join(odd, "fetch_log.parquet")).to_pylist()
+    first = {}
+    for r in rows:
+        first.setdefault((r["item_id"], r["attempt"]), r)
+    by_outcome = {}
+    for r in first.values():
+        by_outcome.setdefault(r["outcome"], []).append(r["latency_ms"])
+    got = {r.outcome: r for r in fetch.fetch_latency_by_outcome(spark, odd).collect()}
+    assert set(got) == set(by_outcome)
+    for outcome, values in by_outcome.items():
+        g = got[outcome]
+        timed = sorted(v for v in values if v is not None)
+        assert (g.attempts, g.timed_attempts) == (len(values), len(timed))
+        if not timed:
+            assert g.median_latency_ms is None
+            continue
+        n = len(timed)
+        assert g.max_latency_ms == timed[-1]
+        assert math.isclose(g.mean_latency_ms, sum(timed) / n, rel_tol=1e-9)
+        for p, v in ((0.5, g.median_latency_ms), (0.95, g.p95_latency_ms)):
+            lo = sum(1 for x in timed if x < v) + 1
+            hi = sum(1 for x in timed if x <= v)
+            target = p * n
+            assert lo - 0.001 * n - 1 <= target <= hi + 0.001 * n + 1

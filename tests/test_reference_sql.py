@@ -17,6 +17,8 @@ CASES = [
     (logs.log_by_ip, logs.REQUESTS_BY_IP_SQL),
     (logs.top_ips, logs.TOP_IPS_SQL),
     (logs.log_report, logs.LOG_REPORT_SQL),
+    (logs.log_errors_by_hour, logs.LOG_ERRORS_BY_HOUR_SQL),
+    (sales.monthly_sales, S.MONTHLY_SALES_SQL),
     (fetch.fetch_outcomes, fetch.FETCH_OUTCOMES_SQL),
     (fetch.fetch_summary, fetch.FETCH_SUMMARY_SQL),
     (churn.churn_overall, churn.CHURN_OVERALL_SQL),
