@@ -10,8 +10,6 @@ rows only and stored, with the forest, as one MLlib ``PipelineModel``.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
@@ -361,10 +359,6 @@ def churn_study(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     return spark.read.schema(row.schema).json(f"{base}/metrics")
 
 
-def metrics_json(row) -> str:
-    """The metrics row as the single JSON object the study writes."""
-    return json.dumps(row.asDict())
-
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Over a view named subscribers.

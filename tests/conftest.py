@@ -38,8 +38,8 @@ def sf001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
-        if not os.path.isdir(table_dir("odd")) else table_dir("odd")
+    """Small copy of the tables with nulls, repeated rows and repeated keys."""
+    return table_dir("odd")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
