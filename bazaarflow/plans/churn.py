@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from bazaarflow.functions import chi2_sf_col, t_two_sided_pvalue_col
 from bazaarflow.operators.quantiles import exact_quantile
-from bazaarflow.operators.relational import attach_group_stats, broadcast_if_bounded, pivot_complete
+from bazaarflow.operators.relational import (
+    attach_group_stats, broadcast_if_bounded, pivot_complete,
+)
 from bazaarflow.session import ensure_checkpoint_dir, run_dir
-from bazaarflow.sources import read_table
+from bazaarflow.sources import read_table, write_parquet
 
 LABEL = "churn"
 ID = "customer_id"
@@ -341,7 +343,6 @@ def churn_study(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     """Whole study: summaries, tests, split, model, AUC; metrics JSON and model saved."""
     subs = _subs(spark, tables_dir)
     base = (out_dir or run_dir(spark, "churn_study")).rstrip("/")
-    from bazaarflow.sources import write_parquet
     write_parquet(by_contract(subs), f"{base}/by_contract")
     write_parquet(by_gender(subs), f"{base}/by_gender")
     write_parquet(box_stats(subs), f"{base}/charge_box_stats")

@@ -30,9 +30,14 @@ from bazaarflow.operators.profile import profile_numeric as _profile_numeric
 from bazaarflow.operators.profile import profile_schema as _profile_schema
 from bazaarflow.operators.profile import value_counts
 from bazaarflow.operators.quantiles import approx_quantile, exact_median, exact_quantile
-from bazaarflow.operators.relational import lookup_join, pivot_complete, top_k
+from bazaarflow.operators.relational import (
+    lookup_join, pivot_complete, require_unique_keys, top_k,
+)
 from bazaarflow.operators.validate import missing_columns, require_columns
-from bazaarflow.sources import read_table
+from bazaarflow.session import ensure_checkpoint_dir, run_dir
+from bazaarflow.sources import (
+    read_back_counts, read_csv_text, read_table, run_stamp, write_csv_with_bom, write_snapshot,
+)
 
 REQUIRED_COLUMNS = ["order_id", "order_date", "region", "category", "quantity",
                     "unit_price", "discount"]
@@ -444,7 +449,6 @@ def top_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs that write
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    from bazaarflow.session import ensure_checkpoint_dir
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -457,9 +461,6 @@ def clean_sales_full(spark: SparkSession, tables_dir: str, out_dir: str | None =
     count changed.  The cleaned table is checkpointed once and every
     output reads that copy.
     """
-    from bazaarflow.operators.relational import require_unique_keys
-    from bazaarflow.session import run_dir
-    from bazaarflow.sources import read_back_counts, write_csv_with_bom
 
     codes = read_table(spark, tables_dir, "category_codes")
     require_unique_keys(codes, ["category"], "category_codes")
@@ -478,8 +479,6 @@ def clean_sales_full(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def verify_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the fully cleaned rows as CSV, read them back, compare shape."""
-    from bazaarflow.session import run_dir
-    from bazaarflow.sources import read_csv_text, write_csv_with_bom
 
     cleaned = _checkpointed(clean_full(_orders(spark, tables_dir)))
     path = f"{(out_dir or run_dir(spark, 'round_trip')).rstrip('/')}/sales_cleaned"
@@ -497,8 +496,6 @@ def verify_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None
 def sales_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                  stamp: str | None = None) -> DataFrame:
     """Light cleaning and the report tables, stored under a run stamp; earlier runs stay."""
-    from bazaarflow.session import run_dir
-    from bazaarflow.sources import run_stamp, write_snapshot
 
     light = _checkpointed(clean_light(_orders(spark, tables_dir)))
     stamp = stamp or run_stamp()
