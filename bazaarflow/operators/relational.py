@@ -85,17 +85,26 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+# Most column labels a pivot spreads into cells.
+PIVOT_MAX_LABELS = 10_000
+
+
 def pivot_complete(df: DataFrame, row_col: str, col_col: str, value_col: str,
-                   out_col: str, fill=0) -> DataFrame:
+                   out_col: str, fill=0, max_labels: int = PIVOT_MAX_LABELS) -> DataFrame:
     """Long table of every (row, column) label pair present, absent pairs filled.
 
     ``df`` holds at most one row per pair (an aggregate).  Pivoting it
     spreads each column label into a cell; unpivoting back yields the full
-    grid without forming a cross product of the label sets.
+    grid without forming a cross product of the label sets.  The column
+    labels are fetched (at most ``max_labels``; more is an error, since
+    the grid itself would then be unbounded).
     """
     col_label = "__col_label"
     base = df.withColumn(col_label, F.col(col_col).cast("string"))
-    labels = [r[0] for r in base.select(col_label).distinct().orderBy(col_label).collect()]
+    labels = [r[0] for r in base.select(col_label).distinct().orderBy(col_label)
+              .limit(max_labels + 1).collect()]
+    if len(labels) > max_labels:
+        raise ValueError(f"{col_col} has more than {max_labels} distinct values to pivot")
     wide = base.groupBy(row_col).pivot(col_label, labels).agg(F.first(value_col))
     value_cols = [c for c in wide.columns if c != row_col]
     if not value_cols:

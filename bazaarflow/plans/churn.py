@@ -200,14 +200,15 @@ def fit_preprocessing(train: DataFrame) -> list:
     for c in CATEGORICAL_FEATURES:
         exprs.append(f"COALESCE({c}, {qstr(modes[c])}) AS f_{c}")
     fill_scale = SQLTransformer(statement=f"SELECT *, {', '.join(exprs)} FROM __THIS__")
-    indexers = [StringIndexer(inputCol=f"f_{c}", outputCol=f"i_{c}", handleInvalid="keep",
-                              stringOrderType="alphabetAsc") for c in CATEGORICAL_FEATURES]
+    indexer = StringIndexer(inputCols=[f"f_{c}" for c in CATEGORICAL_FEATURES],
+                            outputCols=[f"i_{c}" for c in CATEGORICAL_FEATURES],
+                            handleInvalid="keep", stringOrderType="alphabetAsc")
     encoder = OneHotEncoder(inputCols=[f"i_{c}" for c in CATEGORICAL_FEATURES],
                             outputCols=[f"o_{c}" for c in CATEGORICAL_FEATURES], dropLast=True)
     assembler = VectorAssembler(
         inputCols=[f"z_{c}" for c in NUMERIC_FEATURES] + [f"o_{c}" for c in CATEGORICAL_FEATURES],
         outputCol="features")
-    return Pipeline(stages=[fill_scale, *indexers, encoder, assembler]).fit(train).stages
+    return Pipeline(stages=[fill_scale, indexer, encoder, assembler]).fit(train).stages
 
 
 def spread(df: DataFrame) -> DataFrame:

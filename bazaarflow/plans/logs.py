@@ -47,6 +47,15 @@ def dimension_counts(log: DataFrame, with_ip: bool = True) -> DataFrame:
         F.count(F.lit(1)).alias("requests"))
 
 
+def with_headline_rows(counts: DataFrame) -> DataFrame:
+    """Ensure the 'total' and 'error_5xx' rows exist, with 0 when nothing was counted."""
+    fixed = counts.sparkSession.createDataFrame([("total",), ("error_5xx",)], "dimension string")
+    present = counts.filter(F.col("dimension").isin("total", "error_5xx")).select("dimension")
+    missing = fixed.join(present, "dimension", "left_anti").select(
+        "dimension", F.lit(None).cast("string").alias("key"), F.lit(0).cast("long").alias("requests"))
+    return counts.unionByName(missing)
+
+
 def busiest_ips(log: DataFrame, n: int = TOP_IPS) -> DataFrame:
     per_ip = log.groupBy("ip").agg(F.count(F.lit(1)).alias("requests"))
     return top_k(per_ip, [F.desc("requests"), F.asc("ip")], n).select("rank", "ip", "requests")
@@ -62,7 +71,7 @@ def report(log: DataFrame, n: int = TOP_IPS) -> DataFrame:
     it into separate scans).
     """
     ensure_checkpoint_dir(log.sparkSession)
-    counts = dimension_counts(log, with_ip=True).checkpoint(eager=True)
+    counts = with_headline_rows(dimension_counts(log, with_ip=True)).checkpoint(eager=True)
     total = counts.filter(F.col("dimension") == "total").select("requests").scalar()
     plain = counts.filter(F.col("dimension") != "ip").withColumn("rank", F.lit(None).cast("int"))
     top = top_k(counts.filter(F.col("dimension") == "ip"),
@@ -152,14 +161,15 @@ ORDER BY requests DESC, ip LIMIT 10
 
 LOG_REPORT_SQL = """
 WITH pairs AS (
-    SELECT 'total' AS dimension, CAST(NULL AS VARCHAR) AS key FROM access_log
-    UNION ALL SELECT 'error_5xx', NULL FROM access_log WHERE starts_with(status, '5')
-    UNION ALL SELECT 'status', status FROM access_log
+    SELECT 'status' AS dimension, status AS key FROM access_log
     UNION ALL SELECT 'path', path FROM access_log
     UNION ALL SELECT 'hour', substring(timestamp, 12, 2) FROM access_log
 ), counts AS (
     SELECT dimension, key, COUNT(*) AS requests, CAST(NULL AS INTEGER) AS rank
     FROM pairs GROUP BY dimension, key
+    UNION ALL SELECT 'total', NULL, COUNT(*), NULL FROM access_log
+    UNION ALL SELECT 'error_5xx', NULL, COUNT(*) FILTER (WHERE starts_with(status, '5')), NULL
+    FROM access_log
 ), top AS (
     SELECT 'top_ip' AS dimension, ip AS key, requests,
            CAST(row_number() OVER (ORDER BY requests DESC, ip) AS INTEGER) AS rank
@@ -173,8 +183,7 @@ FROM (SELECT * FROM counts UNION ALL SELECT * FROM top), total
 
 LOG_COUNTS_SQL = """
 SELECT 'total' AS dimension, CAST(NULL AS VARCHAR) AS key, COUNT(*) AS requests FROM access_log
-UNION ALL SELECT 'error_5xx', NULL, COUNT(*) FROM access_log WHERE starts_with(status, '5')
-    HAVING COUNT(*) > 0
+UNION ALL SELECT 'error_5xx', NULL, COUNT(*) FILTER (WHERE starts_with(status, '5')) FROM access_log
 UNION ALL SELECT 'status', status, COUNT(*) FROM access_log GROUP BY status
 UNION ALL SELECT 'path', path, COUNT(*) FROM access_log GROUP BY path
 UNION ALL SELECT 'hour', substring(timestamp, 12, 2), COUNT(*) FROM access_log GROUP BY 2

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarflow.plans.events import summarize_events
-from bazaarflow.plans.logs import dimension_pairs
+from bazaarflow.plans.logs import dimension_pairs, with_headline_rows
 from bazaarflow.plans.sales import clean_light, report_table
 from bazaarflow.session import run_dir
 from bazaarflow.sources import table_path
@@ -76,7 +76,7 @@ def run_log_count_stream(spark: SparkSession, source: str, work_dir: str,
              .foreachBatch(lambda df, bid: write_batch_partition(df, bid, out))
              .trigger(availableNow=True).start())
     run_available(query)
-    return latest_per_key(spark, out, ["dimension", "key"], ["requests"])
+    return with_headline_rows(latest_per_key(spark, out, ["dimension", "key"], ["requests"]))
 
 
 def run_report_refresh_stream(spark: SparkSession, source: str, work_dir: str,

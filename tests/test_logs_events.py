@@ -86,3 +86,15 @@ def test_fetch_latency_quantiles_within_rank_error(spark, odd):
             hi = sum(1 for x in timed if x <= v)
             target = p * n
             assert lo - 0.001 * n - 1 <= target <= hi + 0.001 * n + 1
+
+
+def test_empty_log_still_has_headline_rows(spark):
+    schema = ("ip string, timestamp string, method string, path string, status string, "
+              "bytes string, user_agent string")
+    empty = spark.createDataFrame([], schema)
+    rep = {(r.dimension, r.key): (r.requests, r.share_pct) for r in logs.report(empty).collect()}
+    assert rep == {("total", None): (0, 0.0), ("error_5xx", None): (0, 0.0)}
+    ok_only = spark.createDataFrame([("1.1.1.1", "2025-03-01T10:00:00", "GET", "/", "200", "1", "ua")],
+                                    schema)
+    rep = {(r.dimension, r.key): r.requests for r in logs.report(ok_only).collect()}
+    assert rep[("error_5xx", None)] == 0 and rep[("total", None)] == 1
