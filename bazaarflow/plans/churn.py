@@ -271,38 +271,47 @@ def _split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def churn_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscribers and overall churn rate."""
     return overall(_subs(spark, tables_dir))
 
 
 def churn_by_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscribers, churn rate and mean monthly charge per contract (null its own group)."""
     return by_contract(_subs(spark, tables_dir))
 
 
 def churn_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscribers and churn rate per gender (null its own group)."""
     return by_gender(_subs(spark, tables_dir))
 
 
 def contract_churn_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscribers per contract and churn label, zero cells included."""
     return crosstab(_subs(spark, tables_dir))
 
 
 def charge_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartiles, whiskers and outlier counts of monthly charges per churn label."""
     return box_stats(_subs(spark, tables_dir))
 
 
 def welch_ttest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Welch t-test of monthly charges, churned against retained."""
     return welch(_subs(spark, tables_dir))
 
 
 def chi_square_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chi-square test of independence of contract and churn."""
     return chi_square(crosstab(_subs(spark, tables_dir)))
 
 
 def split_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seeded 80/20 train/test split with exact per-label test counts."""
     return stratified_split(_subs(spark, tables_dir)).select(ID, LABEL, "split")
 
 
 def churn_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature vectors from preprocessing fitted on the training rows only."""
     split = _split(spark, tables_dir)
     stages = fit_preprocessing(split.filter(F.col("split") == "train"))
     return PipelineModel(stages).transform(split).select(
@@ -331,11 +340,13 @@ def _trained(spark: SparkSession, tables_dir: str):
 
 
 def churn_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn probability for every test subscriber from the trained forest."""
     split, model = _trained(spark, tables_dir)
     return score(model, split.filter(F.col("split") == "test"))
 
 
 def churn_roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact ROC AUC of the forest on the test subscribers."""
     split, model = _trained(spark, tables_dir)
     return roc_auc(score(model, split.filter(F.col("split") == "test")))
 

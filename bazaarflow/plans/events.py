@@ -50,9 +50,13 @@ def crosscheck(left: DataFrame, right: DataFrame, rel_tol: float = 1e-5,
 
 
 def event_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event type as given (null type included): events with an id, total and mean amount."""
     return summarize_events(read_table(spark, tables_dir, "shop_events"))
 
 
 def event_summary_crosscheck(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event summary through the DataFrame API and through SQL, aligned per type with an
+    agreement flag.
+    """
     events = read_table(spark, tables_dir, "shop_events")
     return crosscheck(summarize_events(events), summarize_events_sql(spark, events))

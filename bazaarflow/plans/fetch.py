@@ -62,14 +62,19 @@ def latency_by_outcome(fetch_log: DataFrame) -> DataFrame:
 
 
 def fetch_latency_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attempt latency per outcome: count, mean, sketch median and p95, max."""
     return latency_by_outcome(read_table(spark, tables_dir, "fetch_log"))
 
 
 def fetch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: success within three attempts, the attempt that succeeded, attempts logged,
+    final outcome.
+    """
     return outcomes(read_table(spark, tables_dir, "fetch_log"))
 
 
 def fetch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products requested, succeeded, failed and succeeded after a retry, with the id lists."""
     return summary(outcomes(read_table(spark, tables_dir, "fetch_log")))
 
 

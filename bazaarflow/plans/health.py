@@ -188,49 +188,60 @@ def _strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and sales per order date (strict cleaning); days without orders are absent."""
     return daily_totals(_strict(spark, tables_dir))
 
 
 def daily_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's sales with its z-score against all days."""
     return with_zscore(daily_totals(_strict(spark, tables_dir))).select("order_date", "sales", "z_score")
 
 
 def daily_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days at least two standard deviations from the mean, as spike or drop."""
     return anomalies(with_zscore(daily_totals(_strict(spark, tables_dir))))
 
 
 def trend_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily series for a trend chart: position, min-max scaled sales, anomaly flag."""
     return trend(with_zscore(daily_totals(_strict(spark, tables_dir))))
 
 
 def period_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales of the latest 30 days against the 30 before, with bounds and percent change."""
     return period_totals(_strict(spark, tables_dir))
 
 
 def period_change_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current against previous 30-day sales per category."""
     return period_totals_by(_strict(spark, tables_dir), "category")
 
 
 def period_change_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current against previous 30-day sales per region."""
     return period_totals_by(_strict(spark, tables_dir), "region")
 
 
 def best_worst_mover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The categories with the highest and the lowest defined period change."""
     return movers(period_totals_by(_strict(spark, tables_dir), "category"))
 
 
 def health_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """danger, warning or normal from the period change and the anomaly count."""
     strict = _strict(spark, tables_dir)
     return health_row(period_totals(strict), anomalies(with_zscore(daily_totals(strict))))
 
 
 def briefing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to three numbered briefing sentences on change, movers and anomalies."""
     strict = _strict(spark, tables_dir)
     return briefing_lines(period_totals(strict), movers(period_totals_by(strict, "category")),
                           anomalies(with_zscore(daily_totals(strict))))
 
 
 def discount_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, mean and total sales per whole-percent discount level."""
     return discount_groups(_strict(spark, tables_dir))
 
 

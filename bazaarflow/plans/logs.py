@@ -92,10 +92,16 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole access-log report: total, 5xx count, counts by status, path and hour, top ten
+    addresses, shares.
+    """
     return report(_log(spark, tables_dir))
 
 
 def log_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total lines, lines whose status text starts with '5', and their percentage (0 for an empty
+    log).
+    """
     return error_rate(_log(spark, tables_dir))
 
 
@@ -104,22 +110,27 @@ def _count_by(log: DataFrame, key: Column, name: str) -> DataFrame:
 
 
 def log_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per status text as given."""
     return _count_by(_log(spark, tables_dir), F.col("status"), "status")
 
 
 def log_by_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per requested path, query string included."""
     return _count_by(_log(spark, tables_dir), F.col("path"), "path")
 
 
 def log_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per hour of day (characters 12-13 of the timestamp text), all dates merged."""
     return _count_by(_log(spark, tables_dir), hour_of_timestamp_text("timestamp"), "hour")
 
 
 def log_by_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per client address text."""
     return _count_by(_log(spark, tables_dir), F.col("ip"), "ip")
 
 
 def top_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten busiest client addresses, ties to the smaller address, ranked from 1."""
     return busiest_ips(_log(spark, tables_dir))
 
 
@@ -132,6 +143,7 @@ def errors_by_hour(log: DataFrame) -> DataFrame:
 
 
 def log_errors_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour of day: lines, 5xx lines and the 5xx share."""
     return errors_by_hour(_log(spark, tables_dir))
 
 

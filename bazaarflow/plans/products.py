@@ -81,6 +81,7 @@ def product_etl(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 
 
 def product_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product rows failing validation, raw values kept, with every error."""
     return split_products(_records(spark, tables_dir))[1]
 
 

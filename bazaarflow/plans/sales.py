@@ -335,85 +335,111 @@ def sales_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order export with dates and numbers parsed; unparseable text becomes null."""
     return parse_orders(_orders(spark, tables_dir))
 
 
 def sales_clean_light(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The light cleaning used by the sales report."""
     return clean_light(_orders(spark, tables_dir))
 
 
 def sales_clean_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strict cleaning used by the health analysis."""
     return clean_strict(_orders(spark, tables_dir))
 
 
 def sales_clean_full(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full cleaning as a table (no files written)."""
     return clean_full(_orders(spark, tables_dir))
 
 
 def profile_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per column of the raw export: position, type, non-null count, and the row count."""
     return _profile_schema(_orders(spark, tables_dir))
 
 
 def profile_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, sample std, min, exact quartiles and max of parsed quantity, price and
+    discount.
+    """
     return _profile_numeric(sales_typed(spark, tables_dir), NUMERIC_COLUMNS)
 
 
 def approx_profile_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As the numeric profile, with quartiles from a sketch (rank error 0.001)."""
     return _profile_numeric(sales_typed(spark, tables_dir), NUMERIC_COLUMNS, approx_rank_error=0.001)
 
 
 def profile_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nulls per column after parsing."""
     return _profile_nulls(sales_typed(spark, tables_dir), REQUIRED_COLUMNS)
 
 
 def profile_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date and value extremes and counts of missing, non-positive and blank values after parsing.
+    """
     return typed_checks(sales_typed(spark, tables_dir))
 
 
 def profile_before_after(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count, nulls, largest quantity and lowest price: parsed export against full cleaning."""
     orders = _orders(spark, tables_dir)
     return before_after(parse_orders(orders), clean_full(orders))
 
 
 def region_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per raw region text, null included."""
     return value_counts(_orders(spark, tables_dir).select("region"), "region", "rows")
 
 
 def category_price_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median of the positive parsed prices per category."""
     return category_medians(sales_typed(spark, tables_dir))
 
 
 def approx_category_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median positive price per category from a sketch (rank error 0.01), with the exact count."""
     return category_medians(sales_typed(spark, tables_dir), approx_rank_error=0.01)
 
 
 def sales_iqr_fences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartiles and Tukey fences of quantity and price in the full cleaning, with counts outside.
+    """
     return iqr_fence_report(impute_full(_orders(spark, tables_dir)))
 
 
 def approx_iqr_fences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tukey fences from sketch quartiles (rank error 0.001), with counts outside them."""
     return iqr_fence_report(impute_full(_orders(spark, tables_dir)), approx_rank_error=0.001,
                             with_remaining=False)
 
 
 def winsorize_changed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose quantity or price the full cleaning capped, before and after."""
     return changed_by_capping(impute_full(_orders(spark, tables_dir)))
 
 
 def region_category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, quantity, mean price and discount, and sales per region and category (full
+    cleaning).
+    """
     return summarize_region_category(sales_clean_full(spark, tables_dir))
 
 
 def sales_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region by category sales with totals, every pair present, in long form (full cleaning)."""
     return pivot_sales(sales_clean_full(spark, tables_dir))
 
 
 def category_group_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, quantity and sales per category group via the code table (full cleaning)."""
     return summarize_category_groups(sales_clean_full(spark, tables_dir),
                                      read_table(spark, tables_dir, "category_codes"))
 
 
 def category_lookup_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned rows that find their category in the code table, and those that do not."""
     return lookup_match_counts(sales_clean_full(spark, tables_dir),
                                read_table(spark, tables_dir, "category_codes"))
 
@@ -431,18 +457,22 @@ def monthly_totals(full: DataFrame) -> DataFrame:
 
 
 def monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, quantity and sales per calendar month (full cleaning)."""
     return monthly_totals(sales_clean_full(spark, tables_dir))
 
 
 def category_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, quantity and sales per category (light cleaning)."""
     return summarize_categories(sales_clean_light(spark, tables_dir))
 
 
 def sales_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, truncated total quantity, total and mean sales (light cleaning)."""
     return kpis(sales_clean_light(spark, tables_dir))
 
 
 def top_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five regions with the highest sales, ranked (light cleaning)."""
     return best_regions(sales_clean_light(spark, tables_dir))
 
 

@@ -217,20 +217,24 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per record of each user page, numbered from 1, with the envelope fields."""
     rec = unnest_pages(_pages(spark, tables_dir))
     return rec.select("page_id", "position", "page_status", "declared_count",
                       F.to_json("rec").alias("record"))
 
 
 def user_validation_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per failing field of each invalid user record."""
     return error_rows(check_records(_pages(spark, tables_dir)))
 
 
 def user_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invalid user records as raw JSON with all their errors."""
     return quarantine(check_records(_pages(spark, tables_dir)))
 
 
 def user_validation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records read, valid, invalid, and field errors."""
     return counts(check_records(_pages(spark, tables_dir)))
 
 
