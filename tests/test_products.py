@@ -91,3 +91,16 @@ def test_load_writes_csv_with_bom_and_parquet(spark, odd):
     # Normalising a normalised category changes nothing.
     again, _ = products.split_products(saved)
     assert sorted(r.category for r in again.collect()) == sorted(r.category for r in saved.collect())
+
+
+def test_known_answer_rows(spark):
+    # Made-up product rows: one clean, one with a negative price.
+    rows = [(1, "정상", "book", 1000.0, T0), (2, "오염", "book", -1.0, T0)]
+    valid, invalid = products.split_products(_rows(spark, rows))
+    assert (valid.count(), invalid.count()) == (1, 1)
+    out = run_dir(spark, "test-known-load")
+    res = products.load_products(spark, _rows(spark, rows[:1]), out)
+    assert res["counts"].first().rows_saved == 1
+    local = out[len("file:"):] if out.startswith("file:") else out
+    assert os.path.isdir(f"{local}/products_csv") and os.path.isdir(f"{local}/products_parquet")
+    assert dict(res["valid"].dtypes)["price"] == "double"

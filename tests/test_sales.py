@@ -144,3 +144,41 @@ def test_report_sections_and_round_trip(spark, sf001):
     assert kpi.orders == spark.read.parquet(f"{sf001}/shop_orders.parquet").count()
     rt = sales.verify_round_trip(spark, sf001, run_dir(spark, "test-rt")).first()
     assert rt.matches and rt.columns_read == 13 and rt.rows_read == rt.rows_written
+
+
+def _three_orders(spark):
+    # Made-up three-order sample: a negative price and a missing region on the second row.
+    rows = [("A", "2025-01-01", "Seoul", "Food", "1", "1000", "0"),
+            ("B", "2025-01-02", None, "Food", "2", "-1", "0.1"),
+            ("C", "2025-01-03", "Busan", "Home", "1", "3000", None)]
+    return _orders(spark, rows)
+
+
+def test_known_answer_strict_cleaning(spark):
+    got = {r.order_id: r for r in sales.clean_strict(_three_orders(spark)).collect()}
+    assert got["B"].unit_price == 1000.0
+    assert got["B"].region == "Unknown"
+    assert got["B"].sales_amount == pytest.approx(1800.0)
+
+
+def test_known_answer_percent_change(spark):
+    df = spark.createDataFrame([(120.0, 100.0), (120.0, 0.0)], "cur double, prev double")
+    from bazaarflow.functions import percent_change
+    got = [r[0] for r in df.select(percent_change("cur", "prev")).collect()]
+    assert got[0] == pytest.approx(20.0) and got[1] is None
+
+
+def test_known_answer_analysis_with_two_day_periods(spark):
+    strict = sales.clean_strict(_three_orders(spark))
+    daily = health.with_zscore(health.daily_totals(strict))
+    anomaly_days = health.anomalies(daily, z_limit=2.0)
+    period = health.period_totals(strict, days=2)
+    movers = health.movers(health.period_totals_by(strict, "category", days=2))
+    lines = health.briefing_lines(period, movers, anomaly_days).collect()
+    status = health.health_row(period, anomaly_days).first().status
+    assert lines and status in {"normal", "warning", "danger"}
+    assert daily.count() == 3
+    p = period.first()
+    # Latest day 2025-01-03: current is Jan 2-3, previous is Dec 31-Jan 1.
+    assert (p.current_start, p.previous_end) == (dt.date(2025, 1, 2), dt.date(2025, 1, 1))
+    assert p.current_sales == pytest.approx(1800.0 + 3000.0) and p.previous_sales == 1000.0
