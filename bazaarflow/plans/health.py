@@ -130,7 +130,7 @@ def _pct_text(value: Column, signed: bool) -> Column:
 
 
 def briefing_lines(period: DataFrame, mover_rows: DataFrame, anomaly_days: DataFrame,
-                   max_sentences: int = MAX_SENTENCES) -> DataFrame:
+                   max_sentences: int = MAX_SENTENCES, days: int = PERIOD_DAYS) -> DataFrame:
     """Numbered plain-English sentences on overall change, movers and anomalies."""
     change = period.select("change_pct").scalar()
     best = mover_rows.filter(F.col("role") == "best")
@@ -141,7 +141,7 @@ def briefing_lines(period: DataFrame, mover_rows: DataFrame, anomaly_days: DataF
     overall = F.when(change.isNull(),
                      F.lit("Overall change is undefined: the previous period has no sales.")
                      ).otherwise(F.concat(
-                         F.lit("Sales over the last 30 days "),
+                         F.lit(f"Sales over the last {days} days "),
                          F.when(change < 0, "fell").otherwise("rose"),
                          F.lit(" "), _pct_text(change, False),
                          F.lit("% against the previous period.")))
@@ -246,20 +246,22 @@ def discount_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_health(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                 stamp: str | None = None) -> DataFrame:
+                 stamp: str | None = None, days: int = PERIOD_DAYS, z_limit: float = Z_LIMIT,
+                 max_sentences: int = MAX_SENTENCES) -> DataFrame:
     """The whole health check, written as one stamped snapshot; returns the summary row.
 
-    The cleaned orders feed a dozen aggregates, so they are checkpointed
-    once to the shared folder (reliable storage, lineage cut) and every
-    report reads that copy.
+    ``days`` is the comparison period, ``z_limit`` the anomaly threshold
+    and ``max_sentences`` the briefing length.  The cleaned orders feed a
+    dozen aggregates, so they are checkpointed once to the shared folder
+    (reliable storage, lineage cut) and every report reads that copy.
     """
     strict = _strict(spark, tables_dir)
     if strict.isEmpty():
         raise ValueError("no orders left after strict cleaning")
     daily = with_zscore(daily_totals(strict)).checkpoint(eager=True)
-    anomaly_days = anomalies(daily)
-    period = period_totals(strict)
-    by_category = period_totals_by(strict, "category")
+    anomaly_days = anomalies(daily, z_limit)
+    period = period_totals(strict, days)
+    by_category = period_totals_by(strict, "category", days)
     mover_rows = movers(by_category)
     status = health_row(period, anomaly_days)
     summary = health_summary(strict, period, status)
@@ -268,13 +270,12 @@ def sales_health(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
         "daily": daily,
         "anomalies": anomaly_days,
         "category_change": by_category,
-        "region_change": period_totals_by(strict, "region"),
+        "region_change": period_totals_by(strict, "region", days),
         "movers": mover_rows,
         "discount_effect": discount_groups(strict),
-        "trend": trend(daily),
-        "briefing": briefing_lines(period, mover_rows, anomaly_days),
+        "trend": trend(daily, z_limit),
+        "briefing": briefing_lines(period, mover_rows, anomaly_days, max_sentences, days),
     }
-    root = out_dir or run_dir(spark, "sales_health")
-    paths = write_snapshot(tables, root, stamp or run_stamp())
-    return spark.read.parquet(paths["summary"]).drop("run_ts") if stamp is None else \
-        spark.read.parquet(paths["summary"]).filter(F.col("run_ts") == stamp).drop("run_ts")
+    stamp = stamp or run_stamp()
+    paths = write_snapshot(tables, out_dir or run_dir(spark, "sales_health"), stamp)
+    return spark.read.parquet(paths["summary"]).filter(F.col("run_ts") == stamp).drop("run_ts")
