@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bazaarflow.operators.quantiles import exact_median, exact_quantile
+from bazaarflow.operators.quantiles import approx_quantile, exact_median, exact_quantile
 from bazaarflow.operators.relational import BROADCAST_MAX_ROWS, attach_group_stats
 
 
@@ -28,24 +28,35 @@ def clip_range(col, lower, upper) -> Column:
     return F.when(c.isNull(), c).when(c < lo, lo).when(c > hi, hi).otherwise(c)
 
 
+def _median(col, approx_rank_error: float | None) -> Column:
+    if approx_rank_error is None:
+        return exact_median(col)
+    return approx_quantile(col, 0.5, approx_rank_error)
+
+
 def fill_group_median(df: DataFrame, value_cols: list[str] | str, key_col: str,
-                      max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Fill nulls of each value column with the exact median of its ``key_col`` group.
+                      max_rows: int = BROADCAST_MAX_ROWS,
+                      approx_rank_error: float | None = None) -> DataFrame:
+    """Fill nulls of each value column with the median of its ``key_col`` group.
 
     Rows with a null key keep their nulls.  All medians come from one
     grouped aggregate (one pass, partial aggregation per task) joined back,
-    so a hot group never lands in a single window partition.
+    so a hot group never lands in a single window partition.  Medians are
+    exact unless ``approx_rank_error`` is given, which bounds the memory of
+    groups with very many distinct values.
     """
     cols = [value_cols] if isinstance(value_cols, str) else list(value_cols)
     tmp = {c: f"__median_{c}" for c in cols}
-    with_median = attach_group_stats(df, key_col, {tmp[c]: exact_median(c) for c in cols}, max_rows)
+    with_median = attach_group_stats(
+        df, key_col, {tmp[c]: _median(c, approx_rank_error) for c in cols}, max_rows)
     return with_median.withColumns(
         {c: F.coalesce(F.col(c), F.col(tmp[c])) for c in cols}).drop(*tmp.values())
 
 
-def fill_global_median(df: DataFrame, value_col: str) -> DataFrame:
-    """Fill nulls with the exact median of the whole column (a scalar subquery)."""
-    median = df.agg(exact_median(value_col)).scalar()
+def fill_global_median(df: DataFrame, value_col: str,
+                       approx_rank_error: float | None = None) -> DataFrame:
+    """Fill nulls with the median of the whole column (a scalar subquery)."""
+    median = df.agg(_median(value_col, approx_rank_error)).scalar()
     return df.withColumn(value_col, F.coalesce(F.col(value_col), median))
 
 

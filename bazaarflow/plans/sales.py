@@ -81,8 +81,12 @@ def _region_default(blank_counts_as_missing: bool):
 
 # ---------------------------------------------------------------- cleanings
 
-def clean_light(orders: DataFrame) -> DataFrame:
-    """Light cleaning: numbers parsed, price filled by category median, defaults."""
+def clean_light(orders: DataFrame, approx_rank_error: float | None = None) -> DataFrame:
+    """Light cleaning: numbers parsed, price filled by category median, defaults.
+
+    Medians are exact unless ``approx_rank_error`` is given (here and in the
+    other cleanings), for exports whose prices take very many values.
+    """
     df = orders.select(
         "order_id", "order_date", "region", "category",
         *[parse_decimal(c).alias(c) for c in NUMERIC_COLUMNS],
@@ -90,13 +94,13 @@ def clean_light(orders: DataFrame) -> DataFrame:
         "discount": F.coalesce(F.col("discount"), F.lit(0.0)),
         "unit_price": null_non_positive("unit_price"),
     })
-    df = fill_group_median(df, "unit_price", "category")
+    df = fill_group_median(df, "unit_price", "category", approx_rank_error=approx_rank_error)
     return df.select(
         "order_id", "order_date", _region_default(False).alias("region"), "category",
         "quantity", "unit_price", "discount", _amount().alias("sales_amount"))
 
 
-def clean_strict(orders: DataFrame) -> DataFrame:
+def clean_strict(orders: DataFrame, approx_rank_error: float | None = None) -> DataFrame:
     """Strict cleaning: incomplete rows dropped, prices filled twice, amounts added."""
     require_columns(orders, REQUIRED_COLUMNS)
     df = parse_orders(orders).withColumns({
@@ -106,14 +110,14 @@ def clean_strict(orders: DataFrame) -> DataFrame:
         "region": _region_default(False),
         "category": F.coalesce(F.col("category"), F.lit(UNKNOWN)),
     })
-    df = fill_group_median(df, "unit_price", "category")
-    df = fill_global_median(df, "unit_price")
+    df = fill_group_median(df, "unit_price", "category", approx_rank_error=approx_rank_error)
+    df = fill_global_median(df, "unit_price", approx_rank_error)
     df = df.dropna(subset=["order_date", "quantity", "unit_price"])
     return df.select("order_id", "order_date", "region", "category", "quantity",
                      "unit_price", "discount", _amount().alias("sales_amount"))
 
 
-def impute_full(orders: DataFrame) -> DataFrame:
+def impute_full(orders: DataFrame, approx_rank_error: float | None = None) -> DataFrame:
     """Full cleaning up to (not including) outlier capping, checkpointed.
 
     The imputed rows feed both the quartile pass and the capping pass;
@@ -122,7 +126,8 @@ def impute_full(orders: DataFrame) -> DataFrame:
     """
     df = parse_orders(orders).withColumn("unit_price", null_non_positive("unit_price"))
     # Both medians come from the same groups and untouched inputs: one pass.
-    df = fill_group_median(df, ["unit_price", "quantity"], "category")
+    df = fill_group_median(df, ["unit_price", "quantity"], "category",
+                           approx_rank_error=approx_rank_error)
     return _checkpointed(df.withColumns({
         "region": _region_default(True),
         "discount": F.coalesce(F.col("discount"), F.lit(0.0)),
@@ -150,10 +155,10 @@ def fences(df: DataFrame, cols: list[str], approx_rank_error: float | None = Non
     return out
 
 
-def clean_full(orders: DataFrame) -> DataFrame:
+def clean_full(orders: DataFrame, approx_rank_error: float | None = None) -> DataFrame:
     """Full cleaning: impute, cap quantity and price at the fences, round, derive."""
-    df = impute_full(orders)
-    f = fences(df, ["quantity", "unit_price"])
+    df = impute_full(orders, approx_rank_error)
+    f = fences(df, ["quantity", "unit_price"], approx_rank_error)
     capped = df.withColumns({
         "quantity": clip_range("quantity", f["quantity"]["lower"], f["quantity"]["upper"]),
         "unit_price": clip_range("unit_price", f["unit_price"]["lower"], f["unit_price"]["upper"]),

@@ -56,3 +56,13 @@ def test_churn_study_writes_one_metrics_object(spark, sf001):
     welch = churn.welch_ttest(spark, sf001).first()
     assert row.t_statistic == welch.t_statistic
     assert os.path.isdir(local_path(f"{out}/model"))
+
+
+def test_command_line_runner_lists_and_runs_jobs(spark, sf001, tmp_path):
+    from bazaarflow.__main__ import job_functions, main
+    jobs = job_functions()
+    assert {"event_summary", "log_report", "sales_health", "churn_study"} <= set(jobs)
+    main(["event_summary", sf001, "--out", str(tmp_path / "out")])
+    back = spark.read.parquet(str(tmp_path / "out"))
+    assert back.count() == spark.read.parquet(f"{sf001}/shop_events.parquet") \
+        .select("event_type").distinct().count()

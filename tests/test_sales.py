@@ -182,3 +182,14 @@ def test_known_answer_analysis_with_two_day_periods(spark):
     # Latest day 2025-01-03: current is Jan 2-3, previous is Dec 31-Jan 1.
     assert (p.current_start, p.previous_end) == (dt.date(2025, 1, 2), dt.date(2025, 1, 1))
     assert p.current_sales == pytest.approx(1800.0 + 3000.0) and p.previous_sales == 1000.0
+
+
+def test_sketch_mode_keeps_rows_and_caps_inside_fences(spark, sf001):
+    orders = spark.read.parquet(f"{sf001}/shop_orders.parquet")
+    approx = sales.clean_full(orders, approx_rank_error=0.001)
+    assert approx.count() == orders.count()
+    imputed = sales.impute_full(orders, approx_rank_error=0.001)
+    report = {r.column_name: r for r in sales.iqr_fence_report(imputed, 0.001).collect()}
+    got = approx.agg(F.max("unit_price"), F.min("unit_price")).first()
+    assert report["unit_price"].lower_fence <= got[1] and got[0] <= report["unit_price"].upper_fence
+    assert report["quantity"].remaining_count == 0
