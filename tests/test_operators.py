@@ -67,3 +67,14 @@ def test_profile_schema_counts_empty_text_as_present(spark):
     df = spark.createDataFrame([("", None), ("x", "y")], "a string, `b.c` string")
     got = [tuple(r) for r in profile_schema(df).collect()]
     assert got == [("a", 1, "string", 2, 2), ("b.c", 2, "string", 1, 2)]
+
+
+def test_exact_median_interpolates(spark):
+    # Sketches return 2 here; the exact median is the mean of the middle values.
+    df = spark.createDataFrame([("g", float(v)) for v in (1, 2, 3, 10)] + [("g", None)],
+                               "k string, v double")
+    got = {r.v for r in fill_group_median(df, "v", "k").collect()}
+    assert 2.5 in got
+    from bazaarflow.operators.quantiles import exact_quantile
+    q = df.agg(exact_quantile("v", 0.25).alias("q1"), exact_quantile("v", 0.75).alias("q3")).first()
+    assert (q.q1, q.q3) == (1.75, 4.75)
