@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bazaarflow.operators.quantiles import approx_quantile, exact_median, exact_quantile
-from bazaarflow.operators.relational import BROADCAST_MAX_ROWS, attach_group_stats
+from bazaarflow.operators.quantiles import approx_quantile, exact_median, quantiles_by
+from bazaarflow.operators.relational import (
+    BROADCAST_MAX_ROWS, attach_group_stats, broadcast_if_bounded,
+)
 
 
 def _c(col) -> Column:
@@ -47,8 +49,13 @@ def fill_group_median(df: DataFrame, value_cols: list[str] | str, key_col: str,
     """
     cols = [value_cols] if isinstance(value_cols, str) else list(value_cols)
     tmp = {c: f"__median_{c}" for c in cols}
-    with_median = attach_group_stats(
-        df, key_col, {tmp[c]: _median(c, approx_rank_error) for c in cols}, max_rows)
+    if approx_rank_error is None:
+        medians = quantiles_by(df.filter(F.col(key_col).isNotNull()), [key_col],
+                               {tmp[c]: (c, 0.5) for c in cols})
+        with_median = df.join(broadcast_if_bounded(medians, max_rows), on=key_col, how="left")
+    else:
+        with_median = attach_group_stats(
+            df, key_col, {tmp[c]: _median(c, approx_rank_error) for c in cols}, max_rows)
     return with_median.withColumns(
         {c: F.coalesce(F.col(c), F.col(tmp[c])) for c in cols}).drop(*tmp.values())
 
@@ -56,7 +63,10 @@ def fill_group_median(df: DataFrame, value_cols: list[str] | str, key_col: str,
 def fill_global_median(df: DataFrame, value_col: str,
                        approx_rank_error: float | None = None) -> DataFrame:
     """Fill nulls with the median of the whole column (a scalar subquery)."""
-    median = df.agg(_median(value_col, approx_rank_error)).scalar()
+    if approx_rank_error is None:
+        median = quantiles_by(df, [], {"m": (value_col, 0.5)}).scalar()
+    else:
+        median = df.agg(_median(value_col, approx_rank_error)).scalar()
     return df.withColumn(value_col, F.coalesce(F.col(value_col), median))
 
 
@@ -65,6 +75,6 @@ def iqr_fences(df: DataFrame, col: str, k: float = 1.5) -> tuple[Column, Column]
 
     Exact, interpolated quartiles over the column's non-null values.
     """
-    q = df.agg(exact_quantile(col, 0.25).alias("q1"), exact_quantile(col, 0.75).alias("q3"))
+    q = quantiles_by(df, [], {"q1": (col, 0.25), "q3": (col, 0.75)})
     q1, q3 = q.select("q1").scalar(), q.select("q3").scalar()
     return q1 - F.lit(k) * (q3 - q1), q3 + F.lit(k) * (q3 - q1)

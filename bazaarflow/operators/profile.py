@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaarflow.operators.quantiles import approx_quantile, exact_quantile
+from bazaarflow.operators.quantiles import approx_quantile, quantiles_by
 
 
 def profile_schema(df: DataFrame) -> DataFrame:
@@ -29,19 +29,29 @@ def profile_schema(df: DataFrame) -> DataFrame:
 def profile_numeric(df: DataFrame, cols: list[str], approx_rank_error: float | None = None) -> DataFrame:
     """count, mean, sample std, min, p25, p50, p75, max per numeric column.
 
-    Quartiles are exact (interpolated) unless ``approx_rank_error`` is given.
+    Moments come from one aggregate.  Quartiles are exact (interpolated,
+    from per-value counts so no task merges a whole column) unless
+    ``approx_rank_error`` is given, in which case a sketch in the same
+    aggregate supplies them.
     """
+    probs = ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))
+    if approx_rank_error is None:
+        exact = quantiles_by(df, [], {f"{n}_{i}": (c, p) for i, c in enumerate(cols) for p, n in probs})
+
+        def q(i, c, p, n):
+            return exact.select(f"{n}_{i}").scalar()
+    else:
+        def q(i, c, p, n):
+            return approx_quantile(c, p, approx_rank_error)
     aggs = []
     for i, c in enumerate(cols):
-        q = ((lambda p, c=c: exact_quantile(c, p)) if approx_rank_error is None
-             else (lambda p, c=c: approx_quantile(c, p, approx_rank_error)))
         aggs.append(F.struct(
             F.lit(c).alias("column_name"),
             F.count(c).alias("count"),
             F.avg(c).alias("mean"),
             F.stddev_samp(c).alias("std"),
             F.min(c).cast("double").alias("min"),
-            q(0.25).alias("p25"), q(0.5).alias("p50"), q(0.75).alias("p75"),
+            *[q(i, c, p, n).alias(n) for p, n in probs],
             F.max(c).cast("double").alias("max"),
         ).alias(f"s{i}"))
     one = df.agg(*aggs)

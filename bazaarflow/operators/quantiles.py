@@ -1,9 +1,10 @@
 """Quantiles.
 
 Exact quantiles use Spark's ``percentile`` aggregate, whose buffer is a
-map from distinct value to count that merges partially on the map side:
-memory follows the number of distinct values of a group, not its rows.
-Where distinct values grow with the data, the ``approx_*`` variants use
+map from distinct value to count: memory follows the number of distinct
+values of a group, not its rows.  ``quantiles_by`` counts values per
+group first, so hot groups are spread over many reducers.  Where distinct
+values grow with the data, the ``approx_*`` variants use
 ``percentile_approx`` (a mergeable sketch) with a stated rank error.
 """
 
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -33,3 +34,25 @@ def approx_quantile(col, p: float, rank_error: float = 0.001) -> Column:
     """A value of the column whose rank lies within ``rank_error * n`` of ``p * n``."""
     return F.percentile_approx(F.col(col) if isinstance(col, str) else col, F.lit(p),
                                F.lit(accuracy_for_rank_error(rank_error))).cast("double")
+
+
+def quantiles_by(df: DataFrame, keys: list[str], specs: dict[str, tuple[str, float]]) -> DataFrame:
+    """Exact interpolated quantiles per group, safe for hot groups.
+
+    ``specs`` maps an output name to ``(column, p)``.  Values are first
+    counted per ``(keys, column, value)``: that aggregate combines map-side
+    and spreads one group over many reducers by value, so no task ever
+    merges every partial buffer of a hot group.  The quantiles are then
+    taken over the (much smaller) value-count table with ``percentile``'s
+    frequency argument, which is exactly the quantile of the raw values.
+    With ``keys=[]`` the result is one row over the whole table.
+    """
+    cols = sorted({c for c, _ in specs.values()})
+    pairs = F.array(*[F.struct(F.lit(c).alias("__col"), F.col(c).cast("double").alias("__v"))
+                      for c in cols])
+    counts = (df.select(*keys, F.inline(pairs))
+              .filter(F.col("__v").isNotNull())
+              .groupBy(*keys, "__col", "__v").agg(F.count(F.lit(1)).alias("__n")))
+    aggs = [F.percentile(F.when(F.col("__col") == c, F.col("__v")), F.lit(p), F.col("__n")).alias(name)
+            for name, (c, p) in specs.items()]
+    return counts.groupBy(*keys).agg(*aggs)

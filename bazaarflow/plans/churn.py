@@ -18,10 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bazaarflow.functions import chi2_sf_col, t_two_sided_pvalue_col
-from bazaarflow.operators.quantiles import exact_quantile
-from bazaarflow.operators.relational import (
-    attach_group_stats, broadcast_if_bounded, pivot_complete,
-)
+from bazaarflow.operators.quantiles import quantiles_by
+from bazaarflow.operators.relational import broadcast_if_bounded, pivot_complete
 from bazaarflow.session import ensure_checkpoint_dir, run_dir
 from bazaarflow.sources import read_table, write_parquet
 
@@ -69,9 +67,9 @@ def crosstab(subs: DataFrame, row: str = "contract", col: str = LABEL) -> DataFr
 def box_stats(subs: DataFrame, value: str = "monthly_charges", by: str = LABEL) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outlier counts per group."""
     vals = subs.select(by, value).filter(F.col(value).isNotNull())
-    with_q = attach_group_stats(vals, by, {
-        "q1": exact_quantile(value, 0.25), "median": exact_quantile(value, 0.5),
-        "q3": exact_quantile(value, 0.75)})
+    quartiles = quantiles_by(vals, [by], {"q1": (value, 0.25), "median": (value, 0.5),
+                                          "q3": (value, 0.75)})
+    with_q = vals.join(broadcast_if_bounded(quartiles), by)
     lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     v = F.col(value)
@@ -177,7 +175,7 @@ def fit_preprocessing(train: DataFrame) -> list:
     """Fitted stages: median-impute and standardise numbers, mode-impute and
     one-hot categories (unseen values encode as all zeros), assemble."""
     num = train.select(*[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES])
-    medians = num.agg(*[exact_quantile(c, 0.5).alias(c) for c in NUMERIC_FEATURES]).first()
+    medians = quantiles_by(num, [], {c: (c, 0.5) for c in NUMERIC_FEATURES}).first()
     imputed = num.select(*[F.coalesce(F.col(c), F.lit(medians[c])).alias(c) for c in NUMERIC_FEATURES])
     moments = imputed.agg(*[F.avg(c).alias(f"m_{c}") for c in NUMERIC_FEATURES],
                           *[F.stddev_pop(c).alias(f"s_{c}") for c in NUMERIC_FEATURES]).first()

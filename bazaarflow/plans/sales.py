@@ -29,7 +29,7 @@ from bazaarflow.operators.profile import profile_nulls as _profile_nulls
 from bazaarflow.operators.profile import profile_numeric as _profile_numeric
 from bazaarflow.operators.profile import profile_schema as _profile_schema
 from bazaarflow.operators.profile import value_counts
-from bazaarflow.operators.quantiles import approx_quantile, exact_median, exact_quantile
+from bazaarflow.operators.quantiles import approx_quantile, quantiles_by
 from bazaarflow.operators.relational import (
     lookup_join, pivot_complete, require_unique_keys, top_k,
 )
@@ -142,11 +142,11 @@ def fences(df: DataFrame, cols: list[str], approx_rank_error: float | None = Non
 
     All quartiles come from one aggregate, which Catalyst evaluates once.
     """
-    def q(c, p):
-        return (exact_quantile(c, p) if approx_rank_error is None
-                else approx_quantile(c, p, approx_rank_error))
-
-    agg = df.agg(*[q(c, p).alias(f"{c}_{n}") for c in cols for p, n in ((0.25, "q1"), (0.75, "q3"))])
+    names = [(c, p, f"{c}_{n}") for c in cols for p, n in ((0.25, "q1"), (0.75, "q3"))]
+    if approx_rank_error is None:
+        agg = quantiles_by(df, [], {name: (c, p) for c, p, name in names})
+    else:
+        agg = df.agg(*[approx_quantile(c, p, approx_rank_error).alias(name) for c, p, name in names])
     out = {}
     for c in cols:
         q1, q3 = agg.select(f"{c}_q1").scalar(), agg.select(f"{c}_q3").scalar()
@@ -325,7 +325,9 @@ def category_medians(typed: DataFrame, approx_rank_error: float | None = None) -
     prices = typed.filter(F.col("category").isNotNull()).withColumn(
         "unit_price", null_non_positive("unit_price"))
     if approx_rank_error is None:
-        return prices.groupBy("category").agg(exact_median("unit_price").alias("median_unit_price"))
+        medians = quantiles_by(prices, ["category"], {"median_unit_price": ("unit_price", 0.5)})
+        groups = prices.select("category").distinct()
+        return groups.join(medians, "category", "left")
     return prices.groupBy("category").agg(
         F.count("unit_price").alias("count"),
         approx_quantile("unit_price", 0.5, approx_rank_error).alias("median_unit_price"))
