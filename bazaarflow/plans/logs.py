@@ -71,7 +71,7 @@ def report(log: DataFrame, n: int = TOP_IPS) -> DataFrame:
     it into separate scans).
     """
     ensure_checkpoint_dir(log.sparkSession)
-    counts = with_headline_rows(dimension_counts(log, with_ip=True)).checkpoint(eager=True)
+    counts = with_headline_rows(dimension_counts(log, with_ip=True).checkpoint(eager=True))
     total = counts.filter(F.col("dimension") == "total").select("requests").scalar()
     plain = counts.filter(F.col("dimension") != "ip").withColumn("rank", F.lit(None).cast("int"))
     top = top_k(counts.filter(F.col("dimension") == "ip"),

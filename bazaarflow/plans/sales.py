@@ -118,22 +118,23 @@ def clean_strict(orders: DataFrame, approx_rank_error: float | None = None) -> D
 
 
 def impute_full(orders: DataFrame, approx_rank_error: float | None = None) -> DataFrame:
-    """Full cleaning up to (not including) outlier capping, checkpointed.
+    """Full cleaning up to (not including) outlier capping.
 
-    The imputed rows feed both the quartile pass and the capping pass;
-    materialising them once in the shared folder means the text export is
-    parsed twice in all (medians, then this table) instead of three times.
+    The parsed export is checkpointed once to the shared folder: the
+    median pass, the quartile pass and the capping pass all read that
+    typed copy, so the text is parsed a single time.
     """
-    df = parse_orders(orders).withColumn("unit_price", null_non_positive("unit_price"))
+    typed = _checkpointed(parse_orders(orders))
+    df = typed.withColumn("unit_price", null_non_positive("unit_price"))
     # Both medians come from the same groups and untouched inputs: one pass.
     df = fill_group_median(df, ["unit_price", "quantity"], "category",
                            approx_rank_error=approx_rank_error)
-    return _checkpointed(df.withColumns({
+    return df.withColumns({
         "region": _region_default(True),
         "discount": F.coalesce(F.col("discount"), F.lit(0.0)),
         "quantity_before_winsor": F.col("quantity"),
         "unit_price_before_winsor": F.col("unit_price"),
-    }))
+    })
 
 
 def fences(df: DataFrame, cols: list[str], approx_rank_error: float | None = None,
