@@ -238,6 +238,20 @@ def user_validation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts(check_records(_pages(spark, tables_dir)))
 
 
+def country_tier_summary(valid: DataFrame) -> DataFrame:
+    """Valid users per country and tier: users, active users, mean score, mean age."""
+    return valid.groupBy("country", "tier").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count_if(F.col("is_active")).alias("active_users"),
+        F.avg("score").alias("mean_score"),
+        F.avg("age").alias("mean_age"))
+
+
+def user_country_tier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid users per country and tier with active count, mean score and mean age."""
+    return country_tier_summary(valid_users(check_records(_pages(spark, tables_dir))))
+
+
 def validate_users(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write typed valid users and the quarantine; return the valid users read back."""
     ensure_checkpoint_dir(spark)

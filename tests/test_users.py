@@ -174,3 +174,25 @@ def test_user_records_keep_envelope_and_order(spark, odd):
             for i, rec in enumerate(json.loads(r["body"])["results"], start=1)}
     got = {(r.page_id, r.position): json.loads(r.record) for r in recs.collect()}
     assert got == want
+
+
+def test_country_tier_summary_matches_python(spark, odd):
+    t = pq.read_table(os.path.join(odd, "user_pages.parquet")).to_pylist()
+    groups = {}
+    for r in t:
+        for rec in json.loads(r["body"])["results"]:
+            if py_errors(rec):
+                continue
+            key = (rec["profile"]["country"], rec["profile"]["tier"])
+            g = groups.setdefault(key, [0, 0, 0.0, 0])
+            g[0] += 1
+            g[1] += bool(_bool(rec["is_active"]))
+            g[2] += _number(rec["profile"]["score"])
+            g[3] += _int(rec["age"])
+    got = {(r.country, r.tier): r for r in users.user_country_tier_summary(spark, odd).collect()}
+    assert set(got) == set(groups)
+    for key, (n, active, score, age) in groups.items():
+        r = got[key]
+        assert (r.users, r.active_users) == (n, active)
+        assert math.isclose(r.mean_score, score / n, rel_tol=1e-9)
+        assert math.isclose(r.mean_age, age / n, rel_tol=1e-9)
