@@ -18,19 +18,33 @@ MAX_ATTEMPTS = 3
 LATENCY_RANK_ERROR = 0.001
 
 
-def outcomes(fetch_log: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+def outcome_state(fetch_log: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Per product, the mergeable facts its outcome is derived from.
+
+    Every buffer is bounded (at most ``max_attempts`` attempt numbers), so
+    a product logged many times costs no more than any other, and the
+    same aggregate runs as streaming state.
+    """
     counted = F.col("attempt").between(1, max_attempts)
     ok = counted & F.coalesce(F.col("outcome") == "ok", F.lit(False))
-    per_item = fetch_log.groupBy("item_id").agg(
+    return fetch_log.groupBy("item_id").agg(
         F.coalesce(F.bool_or(ok), F.lit(False)).alias("succeeded"),
         F.min(F.when(ok, F.col("attempt"))).cast("int").alias("success_attempt"),
         F.size(F.collect_set(F.when(counted, F.col("attempt")))).cast("int").alias("attempts"),
         F.max_by(F.col("outcome"), F.when(counted, F.col("attempt"))).alias("last_outcome"))
+
+
+def outcomes_from_state(per_item: DataFrame) -> DataFrame:
     return per_item.select(
         "item_id", "succeeded", "success_attempt", "attempts",
         F.when(F.col("succeeded"), F.lit("ok")).otherwise(F.col("last_outcome")).alias("final_outcome"))
 
 
+def outcomes(fetch_log: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Per product: succeeded, first successful attempt, attempts logged, final outcome."""
+    return outcomes_from_state(outcome_state(fetch_log, max_attempts))
+
+
 def summary(per_item: DataFrame) -> DataFrame:
     """Totals plus the ascending id lists of retried and failed products."""
     retried = F.col("succeeded") & (F.col("success_attempt") > 1)

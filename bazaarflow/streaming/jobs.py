@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarflow.plans.events import summarize_events
+from bazaarflow.plans.fetch import outcome_state, outcomes_from_state
 from bazaarflow.plans.logs import dimension_pairs, with_headline_rows
 from bazaarflow.plans.sales import clean_light, report_table
 from bazaarflow.session import run_dir
@@ -107,6 +108,27 @@ def run_report_refresh_stream(spark: SparkSession, source: str, work_dir: str,
     return snaps.filter(F.col(BATCH_COL) == newest).drop(BATCH_COL)
 
 
+def run_fetch_outcome_stream(spark: SparkSession, source: str, work_dir: str,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep each product's collection outcome current as attempt rows arrive."""
+    schema = spark.read.parquet(source).schema
+    ckpt, out = _dirs(spark, work_dir, "stream_fetch_outcomes")
+    state = outcome_state(_stream(spark, source, schema, max_files_per_trigger))
+    query = (state.writeStream.outputMode("update").option("checkpointLocation", ckpt)
+             .foreachBatch(lambda df, bid: write_batch_partition(df, bid, out))
+             .trigger(availableNow=True).start())
+    run_available(query)
+    latest = latest_per_key(spark, out, ["item_id"],
+                            ["succeeded", "success_attempt", "attempts", "last_outcome"])
+    return outcomes_from_state(latest)
+
+
+def stream_fetch_outcomes(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Per-product collection outcomes kept current while fetch_log attempts arrive as a stream."""
+    return run_fetch_outcome_stream(spark, table_path(tables_dir, "fetch_log"),
+                                    work_dir or run_dir(spark, "stream_fetch_outcomes"))
+
+
 def stream_event_summary(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     return run_event_summary_stream(spark, table_path(tables_dir, "shop_events"),
                                     work_dir or run_dir(spark, "stream_event_summary"))
