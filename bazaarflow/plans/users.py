@@ -21,11 +21,13 @@ from bazaarflow.session import ensure_checkpoint_dir, run_dir
 from bazaarflow.sources import read_table, write_parquet
 
 ENVELOPE_SCHEMA = "struct<status string, count bigint, results array<variant>>"
+# Allowed profile countries and tiers, compared with exact case.
 COUNTRIES = ["KR", "US", "JP", "DE"]
 TIERS = ["free", "pro", "enterprise"]
 # Text spellings accepted as booleans (compared case-insensitively).
 TRUE_WORDS = ["1", "t", "true", "y", "yes", "on"]
 FALSE_WORDS = ["0", "f", "false", "n", "no", "off"]
+# Variant type words of whole numbers and of numbers that may carry a fraction.
 INTEGER_KINDS = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 FRACTION_KINDS = ["DECIMAL", "DOUBLE", "FLOAT"]
 TOP_FIELDS = ["id", "username", "email", "age", "is_active", "signup_date", "profile", "tags"]
