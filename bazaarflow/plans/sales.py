@@ -16,6 +16,8 @@ statistics (quartiles, global medians) are scalar subqueries.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -504,10 +506,16 @@ def clean_sales_full(spark: SparkSession, tables_dir: str, out_dir: str | None =
     require_unique_keys(codes, ["category"], "category_codes")
     cleaned = _checkpointed(clean_full(_orders(spark, tables_dir)))
     base = (out_dir or run_dir(spark, "clean_sales_full")).rstrip("/")
-    write_csv_with_bom(cleaned, f"{base}/sales_cleaned")
-    write_csv_with_bom(summarize_region_category(cleaned), f"{base}/sales_group_summary")
-    write_csv_with_bom(pivot_sales(cleaned), f"{base}/sales_pivot")
-    write_csv_with_bom(summarize_category_groups(cleaned, codes), f"{base}/category_group_summary")
+    outputs = {
+        "sales_cleaned": lambda: cleaned,
+        "sales_group_summary": lambda: summarize_region_category(cleaned),
+        "sales_pivot": lambda: pivot_sales(cleaned),
+        "category_group_summary": lambda: summarize_category_groups(cleaned, codes),
+    }
+    # The four outputs read the same checkpoint and are independent jobs.
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        list(pool.map(lambda item: write_csv_with_bom(item[1](), f"{base}/{item[0]}"),
+                      outputs.items()))
     written = cleaned.count()
     read_back = read_back_counts(spark, f"{base}/sales_cleaned", "csv").first()
     if read_back["rows_read"] != written:
