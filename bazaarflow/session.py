@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock for zone-less timestamps,
 # adaptive execution for partition coalescing and skew splitting.
@@ -37,21 +37,23 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder the cluster names for checkpoints and intermediate tables.
+    """The folder all executors share, for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``.  Only when the session names none
-    (a local test session) is a private folder created and registered.
+    The live checkpoint folder when the session has one, else the folder
+    named in ``spark.checkpoint.dir``.  Only a local session that names
+    none gets a private temporary folder; on a cluster that is an error,
+    as executors could not see each other's files.
     """
-    conf = spark.sparkContext.getConf()
-    path = conf.get("spark.checkpoint.dir", None)
-    if not path:
-        try:
-            path = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            path = None
+    context = spark.sparkContext
+    path = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if path:
+        return path.rstrip("/")
+    path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="bazaarflow-")
-        spark.sparkContext.setCheckpointDir(path)
+    context.setCheckpointDir(path)
     return path.rstrip("/")
 
 
@@ -66,10 +68,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table to the shared folder and read it back.
+
+    Cuts the lineage on storage that outlives executors, and gives Spark
+    the table's real size, so that it broadcasts only what is small.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can read a local path."""
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-__all__ = ["build_session", "shared_dir", "run_dir", "ensure_checkpoint_dir",
+__all__ = ["build_session", "shared_dir", "run_dir", "stored", "ensure_checkpoint_dir",
            "local_path", "DEFAULT_CONF"]
