@@ -2,8 +2,8 @@
 
 One hash function orders the shingles of a document; the smallest k are its
 sketch.  Inverted lists of runs of retained values bring similar documents
-together, the sketch of a pair's union estimates its similarity, and the
-full shingle sets confirm each link exactly.
+together around the most typical member of each list, the sketch of a pair's
+union estimates its similarity, and the full shingle sets confirm each link.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ SKETCH_SIZE = 40
 RUN = 3
 # Least share of common values in a union sketch: five deviations below 0.8.
 SURELY_DIFFERENT = 0.4
-PIVOT_ROUNDS = 4
+# Shingles that one task compares at once; larger groups are split.
+BLOCK_SHINGLES = 1_500_000
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -80,30 +81,58 @@ def _run_keys(classes: DataFrame) -> DataFrame:
     return runs(classes, RUN).union(runs(classes.where("n_shingles <= 5"), RUN - 1)).distinct()
 
 
-def _may_be_similar(a: str, b: str):
-    """Whether the bottom-k sketch of two documents' union has enough common values."""
-    union = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH_SIZE)
-    common = F.size(F.array_intersect(union, F.array_intersect(a, b)))
-    return common >= SURELY_DIFFERENT * F.size(union)
+def link_sets(sets: list[np.ndarray], queries: np.ndarray, threshold: tuple[int, int]) -> np.ndarray:
+    """Group sets: hold each query against the sets not yet in its group.
 
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, width: int,
-               threshold: tuple[int, int]) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets overlap enough."""
+    Returns the group of each set, as the position of one member.
+    """
     part, whole = threshold
-
-    def confirm(batches):
-        for batch in text_slices(text_slices(batches, "text_a"), "text_b"):
-            keep = []
-            for x, y in zip(shingle_sets(batch.column("text_a"), width),
-                            shingle_sets(batch.column("text_b"), width)):
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(whole * common >= part * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    side = lambda name: texts.select(F.col("rep").alias(name), F.col("text").alias(f"text_{name}"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
-            .mapInArrow(confirm, "a long, b long"))
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    values, ids = np.unique(np.concatenate(sets), return_inverse=True)
+    present = np.zeros(len(values) + 1, bool)  # which values the query has; the last is padding
+    sketch = np.full((len(sets), SKETCH_SIZE), len(values))
+    for row, start, size in zip(sketch, starts, np.minimum(sizes, SKETCH_SIZE)):
+        row[:size] = ids[start:start + size]
+    # Up to its last retained value a sketch is complete; that of a small set everywhere.
+    reach = np.where(sizes > SKETCH_SIZE, sketch[:, -1], len(values) - 1)
+    group = np.arange(len(sets))
+    for q in queries:
+        others = np.flatnonzero((group != group[q])
+                                & (whole * np.minimum(sizes, sizes[q]) >= part * np.maximum(sizes, sizes[q])))
+        if not len(others):
+            continue
+        own = ids[starts[q]:starts[q] + sizes[q]]
+        present[own] = True
+        upto = np.minimum(reach[others], reach[q])
+        within = sketch[others] <= upto[:, None]
+        common = (present[sketch[others]] & within).sum(1)
+        union = within.sum(1) + np.searchsorted(own[:SKETCH_SIZE], upto, "right") - common
+        others = others[common >= SURELY_DIFFERENT * union]
+        if len(others):
+            counts = np.array([np.count_nonzero(present[ids[a:b]]) for a, b in
+                               zip(starts[others], starts[others] + sizes[others])])
+            linked = others[whole * counts >= part * (sizes[others] + sizes[q] - counts)]
+            group[np.isin(group, group[linked])] = group[q]
+        present[own] = False
+    return group
+
+
+def _link_stars(rows: DataFrame, width: int, threshold: tuple[int, int]) -> DataFrame:
+    """Links (a, b) that join the members of each group (star, block, other)."""
+    def link(table: pa.Table) -> pa.Table:
+        sets = [s for part in text_slices(table.combine_chunks().to_batches())
+                for s in shingle_sets(part.column("text"), width)]
+        queries = np.flatnonzero(table.column("asks").to_numpy())
+        ids = table.column("rep").to_numpy()
+        star = table.column("star").to_numpy()
+        first = np.flatnonzero(ids[queries] == star[0])  # the pivot settles most
+        queries = np.concatenate([queries[first], np.delete(queries, first)])
+        group = link_sets(sets, queries, threshold)
+        joined = group != np.arange(len(ids))
+        return pa.table({"a": ids[joined], "b": ids[group[joined]]})
+
+    return rows.groupBy("star", "block", "other").applyInArrow(link, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5,
@@ -116,66 +145,56 @@ def near_duplicates(docs: DataFrame, width: int = 5,
     texts have no shingles and stay alone.  Rows that repeat an id are copies
     of one document; rows without an id link nothing and are kept.
 
-    Equal sets form one class, which only its smallest id stands for.  In each
-    list one member is the pivot that the others are held against, so that a
-    large group of near copies costs as many comparisons as it has members;
-    pivots change until lists hold one component, and what remains apart after
-    the last round is compared pair by pair.
+    Equal sets form one class, which only its smallest id stands for.  Each
+    list is held by its most typical member; all lists with one holder form a
+    star, whose members one task compares on their full sets, giving at most
+    one link a member.  Larger stars are split into blocks that each hold the
+    pivot; then only members that it has not settled meet the other blocks.
     """
     rows = stored(sketches(docs, width), "sketches")
     classes = stored(rows.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_id")
                      .agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n_shingles"),
                           F.first("sketch").alias("sketch")), "classes")
     keys = _run_keys(classes)
-    shared = (keys.groupBy("key").agg(F.min("rep").alias("low"), F.max("rep").alias("high"))
-              .where("low < high"))
-    members = stored(keys.join(shared, "key").select("key", "rep"), "members")
-    involved = members.select("rep").distinct()
+    shared = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    members = stored(keys.join(shared, "key").select("key", "rep", "size"), "members")
+    typical = members.groupBy("rep").agg(F.sum("size").alias("weight"))
+    pivots = (members.join(typical, "rep").groupBy("key")
+              .agg(F.max(F.struct("weight", "rep")).alias("pivot")))
+    stars = stored(members.join(pivots, "key").select(F.col("pivot.rep").alias("star"), "rep")
+                   .distinct().join(classes.select("rep", "n_shingles"), "rep"), "stars")
+    involved = stored(stars.select("rep").distinct(), "involved")
     texts = stored(docs.select(F.col("doc_id").alias("rep"), "text").join(involved, "rep")
                    .groupBy("rep").agg(F.max("text").alias("text")), "texts")
-    sketch = classes.select("rep", "n_shingles", "sketch").join(involved, "rep")
-    side = lambda name: sketch.select(F.col("rep").alias(name), F.col("sketch").alias(f"sketch_{name}"))
-
-    links = tested = None
-    component = involved.withColumn("component", F.col("rep"))
-    for turn in range(PIVOT_ROUNDS):
-        placed = members.join(component, "rep")
-        order = F.xxhash64("rep", F.lit(turn))
-        pivots = (placed.groupBy("key")
-                  .agg(F.min(F.struct(order, "rep", "component")).alias("pivot"),
-                       F.min("component").alias("low"), F.max("component").alias("high"))
-                  .where("low < high").select("key", "pivot"))
-        pairs = (placed.join(pivots, "key").where("component <> pivot.component")
-                 .select(F.least("rep", "pivot.rep").alias("a"),
-                         F.greatest("rep", "pivot.rep").alias("b")).distinct())
-        pairs = pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = stored(pairs.join(side("a"), "a").join(side("b"), "b")
-                       .where(_may_be_similar("sketch_a", "sketch_b")).select("a", "b"), "pairs")
-        if pairs.isEmpty():
-            break
-        found = stored(_confirmed(pairs, texts, width, threshold), "links")
-        tested = pairs if tested is None else tested.union(pairs)
-        links = found if links is None else links.union(found)
-        component = components(involved, links)
-
-    # What no pivot has joined: members of one list in different components.
-    apart = (members.join(component, "rep").join(sketch, "rep"))
-    open_lists = (apart.groupBy("key").agg(F.min("component").alias("low"),
-                                           F.max("component").alias("high"))
-                  .where("low < high").select("key"))
-    apart = apart.join(open_lists, "key")
-    x, y = apart.alias("x"), apart.alias("y")
-    part, whole = threshold
-    rest = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.rep") < F.col("y.rep"))
-                   & (F.col("x.component") != F.col("y.component"))
-                   & (whole * F.least("x.n_shingles", "y.n_shingles")
-                      >= part * F.greatest("x.n_shingles", "y.n_shingles"))
-                   & _may_be_similar("x.sketch", "y.sketch"))
-            .select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct())
-    rest = stored(rest if tested is None else rest.join(tested, ["a", "b"], "left_anti"), "rest")
-    if not rest.isEmpty():
-        found = stored(_confirmed(rest, texts, width, threshold), "links")
-        component = components(involved, found if links is None else links.union(found))
+
+    blocks = stars.groupBy("star").agg(
+        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    placed = stored(stars.join(blocks, "star").select("star", "rep", "n_shingles", "blocks",
+                                                      block.alias("block")), "placed")
+    near = placed.withColumn("block", F.explode(
+        F.when(F.col("rep") == F.col("star"), every).otherwise(F.array("block"))))
+    near = near.select("star", "block", F.lit(0).alias("other"), "rep", F.lit(True).alias("asks"))
+    links = stored(_link_stars(near.join(texts, "rep"), width, threshold), "links")
+    component = stored(components(involved, links), "components")
+
+    large = placed.where("blocks > 1")
+    if not large.isEmpty():
+        names = component.select(F.col("rep").alias("star"), F.col("component").alias("settled"))
+        unsettled = (large.join(component, "rep").join(names, "star")
+                     .where("component <> settled"))
+        parts = unsettled.groupBy("star").agg(
+            F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("parts"))
+        other = F.pmod(F.xxhash64("rep", F.lit(1)), F.col("parts")).cast("int")
+        asking = (unsettled.join(parts, "star").withColumn("to", F.explode(every))
+                  .select("star", F.col("to").alias("block"), other.alias("other"), "rep",
+                          F.lit(True).alias("asks")))
+        answering = (large.join(parts, "star")
+                     .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+                     .select("star", "block", "other", "rep", F.lit(False).alias("asks")))
+        more = _link_stars(asking.union(answering).join(texts, "rep"), width, threshold)
+        component = components(involved, links.union(stored(more, "links")))
 
     named = (classes.select("set_id", "rep").join(component, "rep", "left")
              .select("set_id", F.coalesce("component", "rep").alias("component_id")))

@@ -3,6 +3,7 @@
 import random
 import re
 
+import bazaarflow.llm.near_duplicates as near_duplicates_module
 from bazaarflow.llm.near_duplicates import near_duplicates
 
 
@@ -50,6 +51,15 @@ def test_groups_equal_brute_force(spark):
     assert got == brute_force(docs, 4)
 
 
+def test_split_groups_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_SHINGLES", 500)
+    docs = random_documents()
+    rows = spark.createDataFrame(docs, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept)
+           for r in near_duplicates(rows, width=4).collect()}
+    assert got == brute_force(docs, 4)
+
+
 def test_rows_without_id_and_repeated_rows(spark):
     rows = spark.createDataFrame([(None, "a b c d e f"), (5, "a b c d e f"), (5, "a b c d e f"),
                                   (9, "A b c d e f")], "doc_id long, text string")
