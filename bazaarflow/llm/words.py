@@ -17,8 +17,8 @@ SLICE_BYTES = 4 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, 9, 10, 11, 12, 13]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[32, 9, 10, 11, 12, 13]] = True
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -28,8 +28,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
-_BYTE_VALUE[65:91] = _BYTE_VALUE[97:123]
+EXACT_BYTES = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
+FOLDED_BYTES = EXACT_BYTES.copy()  # A-Z as a-z
+FOLDED_BYTES[65:91] = FOLDED_BYTES[97:123]
 _powers = {}
 
 
@@ -67,17 +68,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                values: np.ndarray = FOLDED_BYTES) -> np.ndarray:
     """Hash of each byte span, alike wherever the same bytes stand."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * _powers_of(_BASE, len(data)), out=sums[1:])
+    np.cumsum(values[data] * _powers_of(_BASE, len(data)), out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _powers_of(_BASE_INVERSE, len(data) + 1)[starts])
 
 
 def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the bounds of each text's words among them."""
     data, offsets = text_bytes(texts)
-    inside = ~_SPACE[data]
+    inside = ~SPACE[data]
     first = np.zeros(len(data) + 1, bool)  # where a text starts
     first[offsets] = True
     starts = inside.copy()
