@@ -15,7 +15,7 @@ from bazaarflow.llm.words import EXACT_BYTES, SPACE, span_hashes, text_bytes
 # How the vocabulary's tokenizer splits text before it merges bytes.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # White space beyond the six ASCII characters; it may join a run with them.
-RARE_SPACE = "[\x1c-\x1f\u0085   -     　]"
+RARE_SPACE = ("[\x1c-\x1f\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 CACHED_WORDS = 2_000_000
 
 
