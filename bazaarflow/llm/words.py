@@ -76,9 +76,8 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
     return mix((sums[ends] - sums[starts]) * _powers_of(_BASE_INVERSE, len(data) + 1)[starts])
 
 
-def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and the bounds of each text's words among them."""
-    data, offsets = text_bytes(texts)
+def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of all texts starts and ends."""
     inside = ~SPACE[data]
     first = np.zeros(len(data) + 1, bool)  # where a text starts
     first[offsets] = True
@@ -86,7 +85,13 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts[1:] &= ~inside[:-1] | first[1:-1]
     ends = inside
     ends[:-1] &= ~ends[1:] | first[1:-1]
-    starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
+    return np.flatnonzero(starts), np.flatnonzero(ends) + 1
+
+
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and the bounds of each text's words among them."""
+    data, offsets = text_bytes(texts)
+    starts, ends = find_words(data, offsets)
     return span_hashes(data, starts, ends), np.searchsorted(starts, offsets)
 
 
