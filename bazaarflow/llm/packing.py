@@ -141,7 +141,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024,
     Repeated rows are packed as often as they occur; doc_id may be null.
     """
     pieces = stored(token_pieces(docs, tokenizer, length, with_ids), "pieces")
-    groups = max(1, -(-pieces.where(F.col("length") < length).count() // GROUP_PIECES))
+    partial = pieces.where(F.col("length") < length)
+    groups = max(1, -(-partial.count() // GROUP_PIECES))
     names = pieces.columns
 
     def pack(table: pa.Table) -> pa.Table:
@@ -158,8 +159,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024,
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
     group = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups))
-    return (pieces.withColumn("group", group).groupBy("group")
-            .applyInArrow(pack, f"{schema}, sequence_id long, offset long"))
+    packed = (partial.withColumn("group", group).groupBy("group")
+              .applyInArrow(pack, f"{schema}, sequence_id long, offset long"))
+    full = pieces.where(F.col("length") == length).select(  # a sequence each
+        "*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"),
+        F.lit(0).cast("long").alias("offset"))
+    return packed.union(full)
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
