@@ -26,11 +26,6 @@ def parse_decimal(col) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
-def nan_to_null(col) -> Column:
-    c = _c(col)
-    return F.when(~F.isnan(c), c)
-
-
 def round_half_even(col, digits: int = 0) -> Column:
     """Round half to even after scaling: ``rint(x * 10^d) / 10^d``.
 

@@ -1,5 +1,5 @@
 """Cleaning operators: nulling, defaults, group and global median fills,
-null-preserving clamps and IQR fences."""
+and null-preserving clamps."""
 
 from __future__ import annotations
 
@@ -7,9 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaarflow.operators.quantiles import approx_quantile, exact_median, quantiles_by
-from bazaarflow.operators.relational import (
-    BROADCAST_MAX_ROWS, attach_group_stats, broadcast_if_bounded,
-)
+from bazaarflow.operators.relational import attach_group_stats, measured
 
 
 def _c(col) -> Column:
@@ -37,7 +35,6 @@ def _median(col, approx_rank_error: float | None) -> Column:
 
 
 def fill_group_median(df: DataFrame, value_cols: list[str] | str, key_col: str,
-                      max_rows: int = BROADCAST_MAX_ROWS,
                       approx_rank_error: float | None = None) -> DataFrame:
     """Fill nulls of each value column with the median of its ``key_col`` group.
 
@@ -52,10 +49,10 @@ def fill_group_median(df: DataFrame, value_cols: list[str] | str, key_col: str,
     if approx_rank_error is None:
         medians = quantiles_by(df.filter(F.col(key_col).isNotNull()), [key_col],
                                {tmp[c]: (c, 0.5) for c in cols})
-        with_median = df.join(broadcast_if_bounded(medians, max_rows), on=key_col, how="left")
+        with_median = df.join(measured(medians), on=key_col, how="left")
     else:
         with_median = attach_group_stats(
-            df, key_col, {tmp[c]: _median(c, approx_rank_error) for c in cols}, max_rows)
+            df, key_col, {tmp[c]: _median(c, approx_rank_error) for c in cols})
     return with_median.withColumns(
         {c: F.coalesce(F.col(c), F.col(tmp[c])) for c in cols}).drop(*tmp.values())
 
@@ -68,13 +65,3 @@ def fill_global_median(df: DataFrame, value_col: str,
     else:
         median = df.agg(_median(value_col, approx_rank_error)).scalar()
     return df.withColumn(value_col, F.coalesce(F.col(value_col), median))
-
-
-def iqr_fences(df: DataFrame, col: str, k: float = 1.5) -> tuple[Column, Column]:
-    """Lower and upper Tukey fences as scalar-subquery columns.
-
-    Exact, interpolated quartiles over the column's non-null values.
-    """
-    q = quantiles_by(df, [], {"q1": (col, 0.25), "q3": (col, 0.75)})
-    q1, q3 = q.select("q1").scalar(), q.select("q3").scalar()
-    return q1 - F.lit(k) * (q3 - q1), q3 + F.lit(k) * (q3 - q1)

@@ -1,10 +1,9 @@
 """Join-shaped operators.
 
-Small right-hand sides (code tables, per-group statistics) are broadcast
-only after their row count is checked against a bound; beyond it the
-join falls back to an ordinary shuffle join.  Whole-table statistics are
-attached with scalar subqueries, which Catalyst evaluates once and
-inlines, instead of joining a one-row table.
+Per-group statistics are stored first: Spark then knows their size in
+bytes and broadcasts them only below its limit, else it shuffles.
+Whole-table statistics are attached with scalar subqueries, which Catalyst
+evaluates once and inlines, instead of joining a one-row table.
 """
 
 from __future__ import annotations
@@ -14,22 +13,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is shipped to every executor.
-BROADCAST_MAX_ROWS = 100_000
+from bazaarflow.session import stored
 
-
-def broadcast_if_bounded(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``small`` when it has at most ``max_rows`` rows, else return it as is.
-
-    The check fetches at most ``max_rows + 1`` rows, which is the same
-    traffic a broadcast would cause; the fetched rows become a local
-    relation, so the small side is not computed a second time.
-    """
-    rows = small.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return small
-    local = small.sparkSession.createDataFrame(rows, small.schema)
-    return F.broadcast(local)
+def measured(small: DataFrame) -> DataFrame:
+    """A derived table that joins by its real size, and is computed once."""
+    return stored(small, "lookup")
 
 
 def require_unique_keys(df: DataFrame, keys: list[str], what: str = "lookup table") -> None:
@@ -40,16 +28,14 @@ def require_unique_keys(df: DataFrame, keys: list[str], what: str = "lookup tabl
         raise ValueError(f"{what} repeats keys {keys}: {shown}")
 
 
-def lookup_join(df: DataFrame, dim: DataFrame, on: list[str] | str, how: str = "left",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def lookup_join(df: DataFrame, dim: DataFrame, on: list[str] | str, how: str = "left") -> DataFrame:
     """Many-to-one join to a code table; fails if the code table repeats a key."""
     keys = [on] if isinstance(on, str) else list(on)
     require_unique_keys(dim, keys)
-    return df.join(broadcast_if_bounded(dim, max_rows), on=keys, how=how)
+    return df.join(dim, on=keys, how=how)
 
 
-def attach_group_stats(df: DataFrame, keys: list[str] | str, stats: dict[str, Column],
-                       max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def attach_group_stats(df: DataFrame, keys: list[str] | str, stats: dict[str, Column]) -> DataFrame:
     """Attach per-group aggregates to every row of ``df``.
 
     Groups are aggregated with partial (map-side) aggregation, so a hot
@@ -60,7 +46,7 @@ def attach_group_stats(df: DataFrame, keys: list[str] | str, stats: dict[str, Co
     not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     per_group = df.filter(not_null).groupBy(*keys).agg(
         *[expr.alias(name) for name, expr in stats.items()])
-    return df.join(broadcast_if_bounded(per_group, max_rows), on=keys, how="left")
+    return df.join(measured(per_group), on=keys, how="left")
 
 
 def null_safe_full_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -85,35 +71,19 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-# Most column labels a pivot spreads into cells.
-PIVOT_MAX_LABELS = 10_000
-
-
 def pivot_complete(df: DataFrame, row_col: str, col_col: str, value_col: str,
-                   out_col: str, fill=0, max_labels: int = PIVOT_MAX_LABELS) -> DataFrame:
-    """Long table of every (row, column) label pair present, absent pairs filled.
-
-    ``df`` holds at most one row per pair (an aggregate).  Pivoting it
-    spreads each column label into a cell; unpivoting back yields the full
-    grid without forming a cross product of the label sets.  The column
-    labels are fetched (at most ``max_labels``; more is an error, since
-    the grid itself would then be unbounded).
+                   out_col: str, fill=0) -> DataFrame:
+    """Long table of every present row label with every present column label.
+
+    ``df`` holds at most one row per pair (an aggregate); absent pairs get
+    ``fill``.  Labels stay values of any type, so they may differ in case
+    only or hold any character.
     """
-    col_label = "__col_label"
-    base = df.withColumn(col_label, F.col(col_col).cast("string"))
-    labels = [r[0] for r in base.select(col_label).distinct().orderBy(col_label)
-              .limit(max_labels + 1).collect()]
-    if len(labels) > max_labels:
-        raise ValueError(f"{col_col} has more than {max_labels} distinct values to pivot")
-    wide = base.groupBy(row_col).pivot(col_label, labels).agg(F.first(value_col))
-    value_cols = [c for c in wide.columns if c != row_col]
-    if not value_cols:
-        return df.select(row_col, col_col, F.col(value_col).alias(out_col)).limit(0)
-    wide = wide.fillna(fill, subset=value_cols)
-    long = wide.unpivot([row_col], [F.col(f"`{c}`").alias(c) for c in value_cols],
-                        col_label, out_col)
-    col_type = df.schema[col_col].dataType
-    return long.select(row_col, F.col(col_label).cast(col_type).alias(col_col), out_col)
+    cells = measured(df.select(F.struct(row_col).alias("row"), F.struct(col_col).alias("col"), value_col))
+    labels = cells.agg(F.collect_set("col")).scalar()
+    grid = cells.select("row").distinct().withColumn("labels", labels).select("row", F.explode("labels").alias("col"))
+    return grid.join(cells, ["row", "col"], "left").select(
+        f"row.{row_col}", f"col.{col_col}", F.coalesce(value_col, F.lit(fill)).alias(out_col))
 
 
 def compare_tables(left: DataFrame, right: DataFrame, keys: list[str], exact: list[str],

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from bazaarflow.functions import chi2_sf_col, t_two_sided_pvalue_col
 from bazaarflow.operators.quantiles import quantiles_by
-from bazaarflow.operators.relational import broadcast_if_bounded, pivot_complete
+from bazaarflow.operators.relational import measured, pivot_complete
 from bazaarflow.session import ensure_checkpoint_dir, run_dir
 from bazaarflow.sources import read_table, write_parquet
 
@@ -31,6 +31,9 @@ SEED = 42
 TEST_FRACTION = 0.2
 SPLIT_BUCKETS = 1024
 FOREST = {"numTrees": 300, "maxDepth": 8, "minInstancesPerNode": 5, "seed": SEED}
+# Partitions of the training rows: this many, and one more for each further rows.
+FOREST_PARTITIONS = 8
+ROWS_PER_PARTITION = 200_000
 # Execution settings only (the fitted forest does not depend on them): keep
 # each row's node ids between levels and split more nodes per pass.
 FOREST_EXECUTION = {"cacheNodeIds": True, "maxMemoryInMB": 1024}
@@ -69,7 +72,7 @@ def box_stats(subs: DataFrame, value: str = "monthly_charges", by: str = LABEL)
     vals = subs.select(by, value).filter(F.col(value).isNotNull())
     quartiles = quantiles_by(vals, [by], {"q1": (value, 0.25), "median": (value, 0.5),
                                           "q3": (value, 0.75)})
-    with_q = vals.join(broadcast_if_bounded(quartiles), by)
+    with_q = vals.join(measured(quartiles), by)
     lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     v = F.col(value)
@@ -156,7 +159,7 @@ def stratified_split(subs: DataFrame, seed: int = SEED, fraction: float = TEST_F
     plan = (counts.withColumn("__before", F.coalesce(F.sum("__cnt").over(running), F.lit(0)))
             .join(test_quotas(subs, fraction).select(LABEL, "quota"), LABEL)
             .select(LABEL, "__b", "__before", "__cnt", "quota"))
-    tagged = keyed.join(broadcast_if_bounded(plan), [LABEL, "__b"])
+    tagged = keyed.join(measured(plan), [LABEL, "__b"])
     whole_test = F.col("__before") + F.col("__cnt") <= F.col("quota")
     whole_train = F.col("__before") >= F.col("quota")
     decided = tagged.filter(whole_test | whole_train).withColumn(
@@ -210,19 +213,18 @@ def fit_preprocessing(train: DataFrame) -> list:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Repartition a frame that has fewer partitions than the cluster has cores.
+    """Deal training rows out by a hash of their id, in id order.
 
-    Tree induction makes one pass per level over the training rows; a
-    table stored as a few large row groups would otherwise keep most
-    cores idle.  Larger inputs keep their (size-based) partitioning.
+    The forest samples per partition, so partitions depend on the rows alone:
+    the same rows and seed give the same trees on any cluster.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    parts = FOREST_PARTITIONS + df.count() // ROWS_PER_PARTITION
+    return df.repartition(parts, ID).sortWithinPartitions(ID).drop(ID)
 
 
 def train_model(train: DataFrame) -> PipelineModel:
     stages = fit_preprocessing(train)
-    prepared = spread(PipelineModel(stages).transform(train).select("features", LABEL))
+    prepared = spread(PipelineModel(stages).transform(train).select(ID, "features", LABEL))
     forest = RandomForestClassifier(labelCol=LABEL, featuresCol="features", **FOREST,
                                     **FOREST_EXECUTION)
     return PipelineModel([*stages, forest.fit(prepared)])
@@ -250,7 +252,7 @@ def roc_auc(scored: DataFrame, score_col: str = "probability", label: str = LABE
     lower = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.withColumn("neg_before", F.coalesce(F.sum("bneg").over(lower), F.lit(0)))
     inside = Window.partitionBy("__b").orderBy(score_col).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (per_score.join(broadcast_if_bounded(offsets.select("__b", "neg_before")), "__b")
+    ranked = (per_score.join(measured(offsets.select("__b", "neg_before")), "__b")
               .withColumn("neg_below", F.col("neg_before")
                           + F.coalesce(F.sum("neg").over(inside), F.lit(0))))
     agg = ranked.agg(F.sum(F.col("pos") + F.col("neg")).alias("n_test"),

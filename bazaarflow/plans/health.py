@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bazaarflow.functions import percent_change, round_half_even
 from bazaarflow.plans.sales import clean_strict
-from bazaarflow.session import ensure_checkpoint_dir, run_dir
+from bazaarflow.session import run_dir, stored
 from bazaarflow.sources import read_table, run_stamp, write_snapshot
 
 PERIOD_DAYS = 30
@@ -23,9 +23,15 @@ MAX_SENTENCES = 3
 
 # ---------------------------------------------------------------- daily series
 
-def daily_totals(strict: DataFrame) -> DataFrame:
-    return strict.groupBy("order_date").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("sales_amount").alias("sales"))
+def health_facts(strict: DataFrame) -> DataFrame:
+    """Orders and sales per date, region, category and discount, from which every report follows."""
+    return strict.groupBy("order_date", "region", "category", "discount").agg(
+        F.count("*").alias("orders"), F.sum("sales_amount").alias("sales_amount"))
+
+
+def daily_totals(facts: DataFrame) -> DataFrame:
+    return facts.groupBy("order_date").agg(
+        F.sum("orders").alias("orders"), F.sum("sales_amount").alias("sales"))
 
 
 def with_zscore(daily: DataFrame) -> DataFrame:
@@ -63,21 +69,21 @@ def trend(zscored: DataFrame, z_limit: float = Z_LIMIT) -> DataFrame:
 
 # ---------------------------------------------------------------- periods
 
-def _latest(strict: DataFrame) -> Column:
-    return strict.agg(F.max("order_date")).scalar()
+def _latest(facts: DataFrame) -> Column:
+    return facts.agg(F.max("order_date")).scalar()
 
 
-def _period_flags(strict: DataFrame, days: int):
-    latest = _latest(strict)
+def _period_flags(facts: DataFrame, days: int):
+    latest = _latest(facts)
     d = F.col("order_date")
     cur = (d >= F.date_sub(latest, days - 1)) & (d <= latest)
     prev = (d >= F.date_sub(latest, 2 * days - 1)) & (d <= F.date_sub(latest, days))
     return latest, cur, prev
 
 
-def period_totals(strict: DataFrame, days: int = PERIOD_DAYS) -> DataFrame:
-    latest, cur, prev = _period_flags(strict, days)
-    sums = strict.agg(
+def period_totals(facts: DataFrame, days: int = PERIOD_DAYS) -> DataFrame:
+    latest, cur, prev = _period_flags(facts, days)
+    sums = facts.agg(
         F.coalesce(F.sum(F.when(cur, F.col("sales_amount"))), F.lit(0.0)).alias("current_sales"),
         F.coalesce(F.sum(F.when(prev, F.col("sales_amount"))), F.lit(0.0)).alias("previous_sales"))
     return sums.select(
@@ -88,10 +94,10 @@ def period_totals(strict: DataFrame, days: int = PERIOD_DAYS) -> DataFrame:
         percent_change("current_sales", "previous_sales").alias("change_pct"))
 
 
-def period_totals_by(strict: DataFrame, key: str, days: int = PERIOD_DAYS) -> DataFrame:
+def period_totals_by(facts: DataFrame, key: str, days: int = PERIOD_DAYS) -> DataFrame:
     """Per key seen in either period: both sums (0 when absent) and the change."""
-    latest, cur, prev = _period_flags(strict, days)
-    in_window = strict.filter(cur | prev)
+    latest, cur, prev = _period_flags(facts, days)
+    in_window = facts.filter(cur | prev)
     sums = in_window.groupBy(key).agg(
         F.coalesce(F.sum(F.when(cur, F.col("sales_amount"))), F.lit(0.0)).alias("current_sales"),
         F.coalesce(F.sum(F.when(prev, F.col("sales_amount"))), F.lit(0.0)).alias("previous_sales"))
@@ -157,16 +163,17 @@ def briefing_lines(period: DataFrame, mover_rows: DataFrame, anomaly_days: DataF
         (F.col("pos") + 1).cast("int").alias("line"), "sentence")
 
 
-def discount_groups(strict: DataFrame) -> DataFrame:
+def discount_groups(facts: DataFrame) -> DataFrame:
     label = F.concat(round_half_even(F.col("discount") * 100).cast("long").cast("string"), F.lit("%"))
-    return strict.groupBy(label.alias("discount_group")).agg(
-        F.count(F.lit(1)).alias("orders"), F.avg("sales_amount").alias("average_sales"),
+    return facts.groupBy(label.alias("discount_group")).agg(
+        F.sum("orders").alias("orders"),
+        (F.sum("sales_amount") / F.sum("orders")).alias("average_sales"),
         F.sum("sales_amount").alias("total_sales"))
 
 
-def health_summary(strict: DataFrame, period: DataFrame, status: DataFrame) -> DataFrame:
-    totals = strict.agg(F.count(F.lit(1)).alias("orders"), F.sum("sales_amount").alias("total_sales"),
-                        F.avg("sales_amount").alias("average_order"))
+def health_summary(facts: DataFrame, period: DataFrame, status: DataFrame) -> DataFrame:
+    totals = facts.agg(F.sum("orders").alias("orders"), F.sum("sales_amount").alias("total_sales"),
+                       (F.sum("sales_amount") / F.sum("orders")).alias("average_order"))
     p = {c: period.select(c).scalar() for c in period.columns}
     s = {c: status.select(c).scalar() for c in ("anomaly_count", "status")}
     return totals.select("orders", "total_sales", "average_order",
@@ -176,73 +183,67 @@ def health_summary(strict: DataFrame, period: DataFrame, status: DataFrame) -> D
 
 # ---------------------------------------------------------------- jobs over a table folder
 
-def _strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Strictly cleaned orders, checkpointed once to the shared folder.
-
-    Every health report reads them several times (period bounds, sums,
-    daily series); one reliable copy replaces recomputing the cleaning,
-    its medians included, inside each subquery.
-    """
-    ensure_checkpoint_dir(spark)
-    return clean_strict(read_table(spark, tables_dir, "shop_orders")).checkpoint(eager=True)
+def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strictly cleaned orders, aggregated once for all reports and stored."""
+    return stored(health_facts(clean_strict(read_table(spark, tables_dir, "shop_orders"))), "health-facts")
 
 
 def daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders and sales per order date (strict cleaning); days without orders are absent."""
-    return daily_totals(_strict(spark, tables_dir))
+    return daily_totals(_facts(spark, tables_dir))
 
 
 def daily_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each day's sales with its z-score against all days."""
-    return with_zscore(daily_totals(_strict(spark, tables_dir))).select("order_date", "sales", "z_score")
+    return with_zscore(daily_totals(_facts(spark, tables_dir))).select("order_date", "sales", "z_score")
 
 
 def daily_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days at least two standard deviations from the mean, as spike or drop."""
-    return anomalies(with_zscore(daily_totals(_strict(spark, tables_dir))))
+    return anomalies(with_zscore(daily_totals(_facts(spark, tables_dir))))
 
 
 def trend_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily series for a trend chart: position, min-max scaled sales, anomaly flag."""
-    return trend(with_zscore(daily_totals(_strict(spark, tables_dir))))
+    return trend(with_zscore(daily_totals(_facts(spark, tables_dir))))
 
 
 def period_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales of the latest 30 days against the 30 before, with bounds and percent change."""
-    return period_totals(_strict(spark, tables_dir))
+    return period_totals(_facts(spark, tables_dir))
 
 
 def period_change_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current against previous 30-day sales per category."""
-    return period_totals_by(_strict(spark, tables_dir), "category")
+    return period_totals_by(_facts(spark, tables_dir), "category")
 
 
 def period_change_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current against previous 30-day sales per region."""
-    return period_totals_by(_strict(spark, tables_dir), "region")
+    return period_totals_by(_facts(spark, tables_dir), "region")
 
 
 def best_worst_mover(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The categories with the highest and the lowest defined period change."""
-    return movers(period_totals_by(_strict(spark, tables_dir), "category"))
+    return movers(period_totals_by(_facts(spark, tables_dir), "category"))
 
 
 def health_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """danger, warning or normal from the period change and the anomaly count."""
-    strict = _strict(spark, tables_dir)
-    return health_row(period_totals(strict), anomalies(with_zscore(daily_totals(strict))))
+    facts = _facts(spark, tables_dir)
+    return health_row(period_totals(facts), anomalies(with_zscore(daily_totals(facts))))
 
 
 def briefing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Up to three numbered briefing sentences on change, movers and anomalies."""
-    strict = _strict(spark, tables_dir)
-    return briefing_lines(period_totals(strict), movers(period_totals_by(strict, "category")),
-                          anomalies(with_zscore(daily_totals(strict))))
+    facts = _facts(spark, tables_dir)
+    return briefing_lines(period_totals(facts), movers(period_totals_by(facts, "category")),
+                          anomalies(with_zscore(daily_totals(facts))))
 
 
 def discount_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders, mean and total sales per whole-percent discount level."""
-    return discount_groups(_strict(spark, tables_dir))
+    return discount_groups(_facts(spark, tables_dir))
 
 
 def sales_health(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -251,28 +252,27 @@ def sales_health(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """The whole health check, written as one stamped snapshot; returns the summary row.
 
     ``days`` is the comparison period, ``z_limit`` the anomaly threshold
-    and ``max_sentences`` the briefing length.  The cleaned orders feed a
-    dozen aggregates, so they are checkpointed once to the shared folder
-    (reliable storage, lineage cut) and every report reads that copy.
+    and ``max_sentences`` the briefing length.  All reports
+    read one stored aggregate of the cleaned orders.
     """
-    strict = _strict(spark, tables_dir)
-    if strict.isEmpty():
+    facts = _facts(spark, tables_dir)
+    if facts.isEmpty():
         raise ValueError("no orders left after strict cleaning")
-    daily = with_zscore(daily_totals(strict)).checkpoint(eager=True)
+    daily = stored(with_zscore(daily_totals(facts)), "daily")
     anomaly_days = anomalies(daily, z_limit)
-    period = period_totals(strict, days)
-    by_category = period_totals_by(strict, "category", days)
+    period = period_totals(facts, days)
+    by_category = period_totals_by(facts, "category", days)
     mover_rows = movers(by_category)
     status = health_row(period, anomaly_days)
-    summary = health_summary(strict, period, status)
+    summary = health_summary(facts, period, status)
     tables = {
         "summary": summary,
         "daily": daily,
         "anomalies": anomaly_days,
         "category_change": by_category,
-        "region_change": period_totals_by(strict, "region", days),
+        "region_change": period_totals_by(facts, "region", days),
         "movers": mover_rows,
-        "discount_effect": discount_groups(strict),
+        "discount_effect": discount_groups(facts),
         "trend": trend(daily, z_limit),
         "briefing": briefing_lines(period, mover_rows, anomaly_days, max_sentences, days),
     }

@@ -1,5 +1,5 @@
 """Product load: validate fetched product records, normalise categories,
-write valid rows as CSV and Parquet, quarantine rejects, report counts.
+write valid rows as CSV and Parquet, quarantine rejects, write counts.
 
 Validation is a single projection that evaluates every rule on every row
 and keeps all failures, so the load never stops on a bad record and the
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bazaarflow.functions import normalize_lower
 from bazaarflow.operators.validate import FieldCheck, collect_errors, split_valid
-from bazaarflow.session import ensure_checkpoint_dir, run_dir
+from bazaarflow.session import run_dir, stored
 from bazaarflow.sources import read_table, write_csv_with_bom, write_parquet
 
 VALID_COLUMNS = ["id", "name", "category", "price", "fetched_at"]
@@ -51,11 +51,10 @@ def split_products(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 def load_products(spark: SparkSession, records: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Write valid rows (CSV with BOM and Parquet) and rejects; return outputs and counts.
 
-    The checked table is checkpointed once, so the three writes and the
+    The checked table is stored once, so the three writes and the
     counts read one materialised copy instead of re-validating the input.
     """
-    ensure_checkpoint_dir(spark)
-    checked = check_records(records).checkpoint(eager=True)
+    checked = stored(check_records(records), "checked-products")
     valid_raw, invalid = split_valid(checked)
     valid = normalize_valid(valid_raw)
     base = out_dir.rstrip("/")
@@ -68,6 +67,8 @@ def load_products(spark: SparkSession, records: DataFrame, out_dir: str) -> dict
         F.count_if(F.size("errors") == 0).alias("valid"),
         F.count_if(F.size("errors") > 0).alias("invalid"),
     ).withColumn("rows_saved", saved.agg(F.count(F.lit(1))).scalar())
+    write_parquet(counts, f"{base}/counts")
+    counts = spark.read.parquet(f"{base}/counts")
     return {"valid": saved, "rejects": spark.read.parquet(f"{base}/rejects"), "counts": counts}
 
 

@@ -33,10 +33,10 @@ from bazaarflow.operators.profile import profile_schema as _profile_schema
 from bazaarflow.operators.profile import value_counts
 from bazaarflow.operators.quantiles import approx_quantile, quantiles_by
 from bazaarflow.operators.relational import (
-    lookup_join, pivot_complete, require_unique_keys, top_k,
+    lookup_join, measured, pivot_complete, require_unique_keys, top_k,
 )
 from bazaarflow.operators.validate import missing_columns, require_columns
-from bazaarflow.session import ensure_checkpoint_dir, run_dir
+from bazaarflow.session import run_dir, stored
 from bazaarflow.sources import (
     read_back_counts, read_csv_text, read_table, run_stamp, write_csv_with_bom, write_snapshot,
 )
@@ -122,12 +122,10 @@ def clean_strict(orders: DataFrame, approx_rank_error: float | None = None) -> D
 def impute_full(orders: DataFrame, approx_rank_error: float | None = None) -> DataFrame:
     """Full cleaning up to (not including) outlier capping.
 
-    The parsed export is checkpointed once to the shared folder: the
-    median pass, the quartile pass and the capping pass all read that
-    typed copy, so the text is parsed a single time.
+    Nothing but the medians is stored: each later pass scans only the
+    columns that it needs.
     """
-    typed = _checkpointed(parse_orders(orders))
-    df = typed.withColumn("unit_price", null_non_positive("unit_price"))
+    df = parse_orders(orders).withColumn("unit_price", null_non_positive("unit_price"))
     # Both medians come from the same groups and untouched inputs: one pass.
     df = fill_group_median(df, ["unit_price", "quantity"], "category",
                            approx_rank_error=approx_rank_error)
@@ -143,13 +141,14 @@ def fences(df: DataFrame, cols: list[str], approx_rank_error: float | None = Non
            k: float = 1.5) -> dict[str, dict[str, object]]:
     """Quartiles and Tukey fences per column, as scalar-subquery columns.
 
-    All quartiles come from one aggregate, which Catalyst evaluates once.
+    All quartiles come from one aggregate, computed once.
     """
     names = [(c, p, f"{c}_{n}") for c in cols for p, n in ((0.25, "q1"), (0.75, "q3"))]
     if approx_rank_error is None:
         agg = quantiles_by(df, [], {name: (c, p) for c, p, name in names})
     else:
         agg = df.agg(*[approx_quantile(c, p, approx_rank_error).alias(name) for c, p, name in names])
+    agg = measured(agg)
     out = {}
     for c in cols:
         q1, q3 = agg.select(f"{c}_q1").scalar(), agg.select(f"{c}_q3").scalar()
@@ -194,12 +193,13 @@ def pivot_sales(full: DataFrame, total_label: str = "Total") -> DataFrame:
             .cube("region", "category")
             .agg(F.coalesce(F.sum(_cents("sales_amount")), F.lit(0)).alias("cents"),
                  F.grouping("region").alias("gr"), F.grouping("category").alias("gc")))
-    labelled = cube.select(
-        F.when(F.col("gr") == 1, F.lit(total_label)).otherwise(F.col("region")).alias("region"),
-        F.when(F.col("gc") == 1, F.lit(total_label)).otherwise(F.col("category")).alias("category"),
-        "cents")
-    grid = pivot_complete(labelled, "region", "category", "cents", "cents", fill=0)
-    return grid.select("region", "category", (F.col("cents") / F.lit(100.0)).alias("total_sales"))
+    # The flags keep a margin apart from a region or category of the same name.
+    cells = cube.select(F.struct("gr", "region").alias("rows"), F.struct("gc", "category").alias("columns"),
+                        "cents")
+    grid = pivot_complete(cells, "rows", "columns", "cents", "cents", fill=0)
+    named = lambda flag, name: F.when(F.col(flag) == 1, total_label).otherwise(F.col(name))
+    return grid.select(named("rows.gr", "rows.region").alias("region"),
+                       named("columns.gc", "columns.category").alias("category"), (F.col("cents") / F.lit(100.0)).alias("total_sales"))
 
 
 def _codes(codes: DataFrame) -> DataFrame:
@@ -258,40 +258,47 @@ def changed_by_capping(full_uncapped: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- light-cleaning reports
 
-def summarize_categories(light: DataFrame) -> DataFrame:
-    return (light.filter(F.col("category").isNotNull()).groupBy("category")
-            .agg(F.count(F.lit(1)).alias("orders"),
+def sales_facts(light: DataFrame) -> DataFrame:
+    """Sums per region and category, from which every light report follows."""
+    return light.groupBy("region", "category").agg(
+        F.count("*").alias("orders"), F.sum("quantity").alias("quantity"),
+        F.sum("sales_amount").alias("sales_amount"), F.count("sales_amount").alias("priced"))
+
+
+def summarize_categories(facts: DataFrame) -> DataFrame:
+    return (facts.filter(F.col("category").isNotNull()).groupBy("category")
+            .agg(F.sum("orders").alias("orders"),
                  F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("quantity"),
                  round_half_even(F.coalesce(F.sum("sales_amount"), F.lit(0.0)), 2).alias("sales")))
 
 
-def kpis(light: DataFrame) -> DataFrame:
-    return light.agg(
-        F.count(F.lit(1)).alias("orders"),
+def kpis(facts: DataFrame) -> DataFrame:
+    return facts.agg(
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
         F.coalesce(F.sum("quantity"), F.lit(0.0)).cast("long").alias("total_quantity"),
         F.coalesce(F.sum("sales_amount"), F.lit(0.0)).alias("total_sales"),
-        F.avg("sales_amount").alias("average_order"))
+        F.try_divide(F.sum("sales_amount"), F.sum("priced")).alias("average_order"))
 
 
-def best_regions(light: DataFrame, n: int = 5) -> DataFrame:
-    by_region = light.groupBy("region").agg(
+def best_regions(facts: DataFrame, n: int = 5) -> DataFrame:
+    by_region = facts.groupBy("region").agg(
         F.coalesce(F.sum("sales_amount"), F.lit(0.0)).alias("sales"))
     ranked = top_k(by_region, [F.desc("sales"), F.asc("region")], n)
     return ranked.select("rank", "region", "sales")
 
 
-def report_table(light: DataFrame, top_n: int = 5) -> DataFrame:
+def report_table(facts: DataFrame, top_n: int = 5) -> DataFrame:
     """The sales report as one long table: kpi, category and top_region sections."""
-    k = kpis(light).select(
+    k = kpis(facts).select(
         F.lit("kpi").alias("section"), F.lit(None).cast("string").alias("key"),
         F.lit(None).cast("int").alias("rank"), "orders",
         F.col("total_quantity").cast("double").alias("quantity"),
         F.col("total_sales").alias("sales"), "average_order")
-    c = summarize_categories(light).select(
+    c = summarize_categories(facts).select(
         F.lit("category").alias("section"), F.col("category").alias("key"),
         F.lit(None).cast("int").alias("rank"), "orders", "quantity", "sales",
         F.lit(None).cast("double").alias("average_order"))
-    r = best_regions(light, top_n).select(
+    r = best_regions(facts, top_n).select(
         F.lit("top_region").alias("section"), F.col("region").alias("key"), "rank",
         F.lit(None).cast("long").alias("orders"), F.lit(None).cast("double").alias("quantity"),
         "sales", F.lit(None).cast("double").alias("average_order"))
@@ -473,38 +480,33 @@ def monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders, quantity and sales per category (light cleaning)."""
-    return summarize_categories(sales_clean_light(spark, tables_dir))
+    return summarize_categories(sales_facts(sales_clean_light(spark, tables_dir)))
 
 
 def sales_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders, truncated total quantity, total and mean sales (light cleaning)."""
-    return kpis(sales_clean_light(spark, tables_dir))
+    return kpis(sales_facts(sales_clean_light(spark, tables_dir)))
 
 
 def top_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five regions with the highest sales, ranked (light cleaning)."""
-    return best_regions(sales_clean_light(spark, tables_dir))
+    return best_regions(sales_facts(sales_clean_light(spark, tables_dir)))
 
 
 # ---------------------------------------------------------------- jobs that write
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def clean_sales_full(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Full cleaning job: write the cleaned rows (CSV with BOM) and three summaries.
 
     Fails before writing anything if the category code table repeats a
     category; after writing, re-reads the cleaned CSV and fails if the row
-    count changed.  The cleaned table is checkpointed once and every
-    output reads that copy.
+    count changed.  The cleaned table is stored once as
+    Parquet and every output reads its columns there.
     """
 
     codes = read_table(spark, tables_dir, "category_codes")
     require_unique_keys(codes, ["category"], "category_codes")
-    cleaned = _checkpointed(clean_full(_orders(spark, tables_dir)))
+    cleaned = stored(clean_full(_orders(spark, tables_dir)), "cleaned-orders")
     base = (out_dir or run_dir(spark, "clean_sales_full")).rstrip("/")
     outputs = {
         "sales_cleaned": lambda: cleaned,
@@ -512,7 +514,7 @@ def clean_sales_full(spark: SparkSession, tables_dir: str, out_dir: str | None =
         "sales_pivot": lambda: pivot_sales(cleaned),
         "category_group_summary": lambda: summarize_category_groups(cleaned, codes),
     }
-    # The four outputs read the same checkpoint and are independent jobs.
+    # The four outputs read the same stored table and are independent jobs.
     with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
         list(pool.map(lambda item: write_csv_with_bom(item[1](), f"{base}/{item[0]}"),
                       outputs.items()))
@@ -526,10 +528,10 @@ def clean_sales_full(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def verify_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the fully cleaned rows as CSV, read them back, compare shape."""
 
-    cleaned = _checkpointed(clean_full(_orders(spark, tables_dir)))
+    cleaned = stored(clean_full(_orders(spark, tables_dir)), "cleaned-orders")
     path = f"{(out_dir or run_dir(spark, 'round_trip')).rstrip('/')}/sales_cleaned"
     write_csv_with_bom(cleaned, path)
-    back = read_csv_text(spark, path)
+    back = read_csv_text(spark, path, multi_line=True)
     same_columns = back.columns == FULL_COLUMNS
     rows_written = cleaned.agg(F.count(F.lit(1))).scalar()
     rows_read = back.agg(F.count(F.lit(1))).scalar()
@@ -543,7 +545,7 @@ def sales_report(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
                  stamp: str | None = None) -> DataFrame:
     """Light cleaning and the report tables, stored under a run stamp; earlier runs stay."""
 
-    light = _checkpointed(clean_light(_orders(spark, tables_dir)))
+    light = stored(sales_facts(clean_light(_orders(spark, tables_dir))), "sales-facts")
     stamp = stamp or run_stamp()
     root = out_dir or run_dir(spark, "sales_report")
     paths = write_snapshot({"report": report_table(light), "kpis": kpis(light),

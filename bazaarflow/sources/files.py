@@ -10,14 +10,22 @@ from pyspark.sql import types as T
 BOM = "﻿"
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+# Writes that keep white space, quotes, backslashes and line breaks of every value.
+FAITHFUL = {"header": True, "encoding": "UTF-8", "escape": '"', "emptyValue": "",
+            "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# A file with line breaks in values is read by one task, so files stay small.
+ROWS_PER_FILE = 1_000_000
+
+
+def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = None,
+                  multi_line: bool = False) -> DataFrame:
     """Read a headed CSV with every field as text; empty fields stay empty strings.
 
     A leading byte-order mark is removed from the first header name.
+    ``multi_line`` reads values with line breaks, one task per file.
     """
-    df = (spark.read.option("header", True).option("inferSchema", False)
-          .option("emptyValue", "").option("nullValue", None).option("encoding", "UTF-8")
-          .csv(path))
+    df = (spark.read.options(**FAITHFUL).option("inferSchema", False)
+          .option("nullValue", None).option("multiLine", multi_line).csv(path))
     renamed = {c: c.lstrip(BOM) for c in df.columns if c.startswith(BOM)}
     if renamed:
         df = df.withColumnsRenamed(renamed)
@@ -42,8 +50,8 @@ def write_csv_with_bom(df: DataFrame, path: str) -> None:
     first = df.columns[0]
     out = df.withColumnRenamed(first, BOM + first) if df.columns else df
     # Dates and timestamps written as ISO text keep their meaning on read-back.
-    (out.write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
-     .option("emptyValue", "").csv(path))
+    (out.write.mode("overwrite").options(**FAITHFUL)
+     .option("maxRecordsPerFile", ROWS_PER_FILE).csv(path))
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
@@ -60,7 +68,7 @@ def read_back_counts(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     if fmt == "parquet":
         back = spark.read.parquet(path)
     elif fmt == "csv":
-        back = read_csv_text(spark, path)
+        back = read_csv_text(spark, path, multi_line=True)
     else:
         raise ValueError(f"unknown format {fmt!r}")
     return back.agg(F.count(F.lit(1)).alias("rows_read")).withColumn(

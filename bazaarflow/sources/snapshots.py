@@ -4,13 +4,24 @@ from __future__ import annotations
 
 import datetime as _dt
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+_last_stamp = _dt.datetime.min
+_stamping = Lock()
+
+
 def run_stamp(now: _dt.datetime | None = None) -> str:
-    return (now or _dt.datetime.now()).strftime("%Y%m%d_%H%M%S")
+    """The stamp of a run; runs that start within one second get later ones."""
+    global _last_stamp
+    with _stamping:
+        if now is None:
+            now = max(_dt.datetime.now(), _last_stamp + _dt.timedelta(seconds=1))
+            _last_stamp = now.replace(microsecond=0)
+    return now.strftime("%Y%m%d_%H%M%S")
 
 
 def write_snapshot(tables: dict[str, DataFrame], root: str, stamp: str,

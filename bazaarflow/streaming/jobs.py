@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from bazaarflow.plans.events import summarize_events
 from bazaarflow.plans.fetch import outcome_state, outcomes_from_state
 from bazaarflow.plans.logs import dimension_pairs, with_headline_rows
-from bazaarflow.plans.sales import clean_light, report_table
+from bazaarflow.plans.sales import clean_light, report_table, sales_facts
 from bazaarflow.session import run_dir
 from bazaarflow.sources import table_path
 from bazaarflow.streaming.sinks import BATCH_COL, latest_per_key, run_available, write_batch_partition
@@ -97,7 +97,7 @@ def run_report_refresh_stream(spark: SparkSession, source: str, work_dir: str,
     def refresh(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch, batch_id, received)
         so_far = spark.read.parquet(received).filter(F.col(BATCH_COL) <= batch_id).drop(BATCH_COL)
-        write_batch_partition(report_table(clean_light(so_far)), batch_id, snapshots)
+        write_batch_partition(report_table(sales_facts(clean_light(so_far))), batch_id, snapshots)
 
     query = (_stream(spark, source, schema, max_files_per_trigger).writeStream
              .option("checkpointLocation", ckpt).foreachBatch(refresh)

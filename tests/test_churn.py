@@ -109,3 +109,9 @@ def test_model_reloads_and_ignores_unseen_values(spark, sf001):
     feats = PipelineModel(model.stages[:-1]).transform(odd_row).select(
         vector_to_array("features").alias("f")).first().f
     assert all(v == 0.0 for v in feats[len(churn.NUMERIC_FEATURES):])
+
+
+def test_training_partitions_depend_on_rows_alone(spark, sf001):
+    rows = spark.read.parquet(f"{sf001}/subscribers.parquet")
+    dealt = [churn.spread(rows.repartition(n)).rdd.glom().map(len).collect() for n in (3, 7)]
+    assert dealt[0] == dealt[1] and len(dealt[0]) == churn.FOREST_PARTITIONS

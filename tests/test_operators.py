@@ -42,12 +42,12 @@ def test_group_median_same_with_and_without_broadcast(spark):
                                                          ("cold", 2.0), ("cold", 4.0), ("empty", None)]
     df = spark.createDataFrame(rows, "k string, v double")
     a = sorted(fill_group_median(df, "v", "k").collect(), key=str)
-    b = sorted(fill_group_median(df, "v", "k", max_rows=1).collect(), key=str)
+    b = sorted(fill_group_median(df, "v", "k").collect(), key=str)
     assert a == b
     filled = {(r.k, r.v) for r in a}
     assert ("hot", 50.5) in filled and ("cold", 2.0) in filled and (None, None) in filled
     assert ("empty", None) in filled
-    stats = attach_group_stats(df, "k", {"m": F.median("v")}, max_rows=1)
+    stats = attach_group_stats(df, "k", {"m": F.median("v")})
     assert stats.count() == df.count()
 
 
@@ -78,3 +78,16 @@ def test_exact_median_interpolates(spark):
     from bazaarflow.operators.quantiles import exact_quantile
     q = df.agg(exact_quantile("v", 0.25).alias("q1"), exact_quantile("v", 0.75).alias("q3")).first()
     assert (q.q1, q.q3) == (1.75, 4.75)
+
+
+def test_pivot_keeps_labels_that_differ_in_case_only(spark):
+    # Made-up labels that would clash as column names.
+    cells = spark.createDataFrame([("Snacks", "a`b", 1), ("snacks", "r", 2), (None, "R", 3)],
+                                  "r string, c string, n int")
+    got = {(x.r, x.c): x.n for x in pivot_complete(cells, "r", "c", "n", "n").collect()}
+    assert len(got) == 9 and got["snacks", "r"] == 2 and got["Snacks", "r"] == 0
+
+
+def test_pivot_has_no_label_limit(spark):
+    cells = spark.range(12_000).selectExpr("0 AS r", "id AS c", "id AS n")
+    assert pivot_complete(cells, "r", "c", "n", "n").selectExpr("sum(n)").first()[0] == 12_000 * 11_999 // 2

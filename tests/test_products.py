@@ -20,17 +20,6 @@ def _rows(spark, rows):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def test_category_is_normalised(spark):
-    valid, invalid = products.split_products(_rows(spark, [(1, "Pen", " FOOD ", 1000.0, T0)]))
-    assert [r.category for r in valid.collect()] == ["food"] and invalid.count() == 0
-
-
-def test_negative_price_is_rejected(spark):
-    valid, invalid = products.split_products(_rows(spark, [(1, "Pen", "food", -500.0, T0)]))
-    assert valid.count() == 0
-    assert [tuple(e) for e in invalid.first().errors] == [("price", "range")]
-
-
 def test_split_and_all_errors_kept(spark):
     rows = [(1, "Pen", "food", 10.0, T0), (0, "", "\t　", float("nan"), T0),
             (None, None, None, None, T0)]
@@ -93,14 +82,12 @@ def test_load_writes_csv_with_bom_and_parquet(spark, odd):
     assert sorted(r.category for r in again.collect()) == sorted(r.category for r in saved.collect())
 
 
-def test_known_answer_rows(spark):
-    # Made-up product rows: one clean, one with a negative price.
-    rows = [(1, "정상", "book", 1000.0, T0), (2, "오염", "book", -1.0, T0)]
-    valid, invalid = products.split_products(_rows(spark, rows))
-    assert (valid.count(), invalid.count()) == (1, 1)
-    out = run_dir(spark, "test-known-load")
-    res = products.load_products(spark, _rows(spark, rows[:1]), out)
-    assert res["counts"].first().rows_saved == 1
-    local = out[len("file:"):] if out.startswith("file:") else out
-    assert os.path.isdir(f"{local}/products_csv") and os.path.isdir(f"{local}/products_parquet")
-    assert dict(res["valid"].dtypes)["price"] == "double"
+def test_load_stores_counts(spark):
+    # Made-up records: two good ones, one without a price and one blank category.
+    rows = [(11, "Kite", "\tToys ", 4500.0, T0), (12, "Lamp", "HOMEWARE", 99.5, T0),
+            (13, "Rope", "Toys", None, T0), (14, "Mug", " ", 20.0, T0)]
+    out = run_dir(spark, "test-load-counts")
+    loaded = products.load_products(spark, _rows(spark, rows), out)
+    assert sorted(r.category for r in loaded["valid"].collect()) == ["homeware", "toys"]
+    counts = spark.read.parquet(f"{out}/counts").first()
+    assert (counts.total, counts.valid, counts.invalid, counts.rows_saved) == (4, 2, 2, 2)

@@ -95,7 +95,7 @@ def test_health_analysis_on_three_days(spark):
             ("B", "2025-01-02", "R", "X", "2", "100", "0"),
             ("C", "2025-01-03", "R", "Y", "3", "100", "0")]
     strict = sales.clean_strict(_orders(spark, rows))
-    daily = health.daily_totals(strict)
+    daily = health.daily_totals(health.health_facts(strict))
     assert daily.count() == 3
     period = health.period_totals(strict)
     status = health.health_row(period, health.anomalies(health.with_zscore(daily))).first()
@@ -123,7 +123,7 @@ def test_sales_health_snapshot_keeps_runs(spark, sf001):
     stamps = {r.run_ts for r in spark.read.parquet(f"{out}/summary").select("run_ts").collect()}
     assert stamps == {"20250101_000000", "20250102_000000"}
     assert first.status == health.health_status(spark, sf001).first().status
-    assert first.current_end == dt.date(2025, 6, 30) or first.current_end is not None
+    assert first.current_end == dt.date(2025, 6, 30)
 
 
 def test_empty_cleaned_table_fails(spark, tmp_path):
@@ -146,42 +146,39 @@ def test_report_sections_and_round_trip(spark, sf001):
     assert rt.matches and rt.columns_read == 13 and rt.rows_read == rt.rows_written
 
 
-def _three_orders(spark):
-    # Made-up three-order sample: a negative price and a missing region on the second row.
-    rows = [("A", "2025-01-01", "Seoul", "Food", "1", "1000", "0"),
-            ("B", "2025-01-02", None, "Food", "2", "-1", "0.1"),
-            ("C", "2025-01-03", "Busan", "Home", "1", "3000", None)]
-    return _orders(spark, rows)
+def _week_of_orders(spark):
+    # Made up: prices 40 and 60 give a Kitchen median of 50; the undated order drops out.
+    return _orders(spark, [
+        ("k1", "2025-02-01", "Hilltop", "Kitchen", "3", "40", "0"),
+        ("k2", "2025-02-04", "Hilltop", "Kitchen", "1", "60", "0.5"),
+        ("k3", "2025-02-05", "", "Kitchen", "4", "0", "0.25"),
+        ("g1", "2025-02-05", "Harbor", "Garden", "2", "500", None),
+        ("g2", "TBD", "Harbor", "Garden", "2", "700", "0")])
 
 
-def test_known_answer_strict_cleaning(spark):
-    got = {r.order_id: r for r in sales.clean_strict(_three_orders(spark)).collect()}
-    assert got["B"].unit_price == 1000.0
-    assert got["B"].region == "Unknown"
-    assert got["B"].sales_amount == pytest.approx(1800.0)
+def test_strict_cleaning_fills_from_the_category(spark):
+    got = {r.order_id: (r.region, r.unit_price, r.sales_amount)
+           for r in sales.clean_strict(_week_of_orders(spark)).collect()}
+    assert got == {"k1": ("Hilltop", 40, 120), "k2": ("Hilltop", 60, 30), "k3": ("Unknown", 50, 150),
+                   "g1": ("Harbor", 500, 1000)}
 
 
-def test_known_answer_percent_change(spark):
-    df = spark.createDataFrame([(120.0, 100.0), (120.0, 0.0)], "cur double, prev double")
-    from bazaarflow.functions import percent_change
-    got = [r[0] for r in df.select(percent_change("cur", "prev")).collect()]
-    assert got[0] == pytest.approx(20.0) and got[1] is None
+def test_periods_end_on_the_latest_order(spark):
+    facts = health.health_facts(sales.clean_strict(_week_of_orders(spark)))
+    period = health.period_totals(facts, days=3).first()
+    assert (period.current_start, period.current_end) == (dt.date(2025, 2, 3), dt.date(2025, 2, 5))
+    assert (period.current_sales, period.previous_sales) == (1180, 120)
+    assert period.change_pct == pytest.approx(100 * 1060 / 120)
+    daily = {r.order_date.day: (r.orders, r.sales) for r in health.daily_totals(facts).collect()}
+    assert daily == {1: (1, 120), 4: (1, 30), 5: (2, 1150)}
 
 
-def test_known_answer_analysis_with_two_day_periods(spark):
-    strict = sales.clean_strict(_three_orders(spark))
-    daily = health.with_zscore(health.daily_totals(strict))
-    anomaly_days = health.anomalies(daily, z_limit=2.0)
-    period = health.period_totals(strict, days=2)
-    movers = health.movers(health.period_totals_by(strict, "category", days=2))
-    lines = health.briefing_lines(period, movers, anomaly_days).collect()
-    status = health.health_row(period, anomaly_days).first().status
-    assert lines and status in {"normal", "warning", "danger"}
-    assert daily.count() == 3
-    p = period.first()
-    # Latest day 2025-01-03: current is Jan 2-3, previous is Dec 31-Jan 1.
-    assert (p.current_start, p.previous_end) == (dt.date(2025, 1, 2), dt.date(2025, 1, 1))
-    assert p.current_sales == pytest.approx(1800.0 + 3000.0) and p.previous_sales == 1000.0
+def test_region_called_total_keeps_its_own_row(spark):
+    rows = spark.createDataFrame([("Total", "Toys", 5.0), ("Harbor", "Toys", 10.0)],
+                                 "region string, category string, sales_amount double")
+    got = sorted(tuple(r) for r in sales.pivot_sales(rows).collect())
+    assert got == [("Harbor", "Total", 10), ("Harbor", "Toys", 10), ("Total", "Total", 5),
+                   ("Total", "Total", 15), ("Total", "Toys", 5), ("Total", "Toys", 15)]
 
 
 def test_sketch_mode_keeps_rows_and_caps_inside_fences(spark, sf001):

@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 
 from bazaarflow.plans import users
+from bazaarflow.session import run_dir
 from bazaarflow.sources import (
-    query_frames, read_back_counts, read_csv_text, read_json_pages, write_csv_with_bom,
+    query_frames, read_back_counts, read_csv_text, read_csv_typed, read_json_pages, run_stamp, write_csv_with_bom,
     write_snapshot,
 )
 
@@ -59,3 +60,24 @@ def test_snapshots_keep_earlier_runs(spark, tmp_path):
     back = spark.read.parquet(f"{root}/t")
     assert sorted((r.run_ts, r.x) for r in back.collect()) == [("20250101_000000", 1),
                                                                ("20250102_000000", 1)]
+
+
+def test_csv_keeps_every_character(spark):
+    # Made-up values with what CSV writers tend to lose.
+    values = [" lead", "trail ", "tab\t", 'quote "x"', "back\\slash", "line\nbreak", "a,b", "\\\"", ""]
+    out = run_dir(spark, "test-faithful")
+    write_csv_with_bom(spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string"), out)
+    back = {int(r.i): r.v for r in read_csv_text(spark, out, multi_line=True).collect()}
+    assert [back[i] for i in range(len(values))] == values
+
+
+def test_typed_csv_follows_its_schema(spark):
+    out = run_dir(spark, "test-typed")
+    spark.createDataFrame([("S1", "12", ""), ("S2", "x", "3.5")], "id string, n string, d string").write.option(
+        "header", True).csv(out)
+    rows = {r.id: (r.n, r.d) for r in read_csv_typed(spark, out, "id string, n int, d double").collect()}
+    assert rows == {"S1": (12, None), "S2": (None, 3.5)}
+
+
+def test_stamps_of_one_second_differ():
+    assert len({run_stamp() for _ in range(3)}) == 3

@@ -70,11 +70,11 @@ def test_report_refresh_final_snapshot_equals_batch(spark, sf001):
     _land(staged, landing, files[:1])
     first = jobs.run_report_refresh_stream(spark, landing, work, max_files_per_trigger=1)
     part = spark.read.parquet(f"{local_path(landing)}")
-    _same(first, sales.report_table(sales.clean_light(part)))
+    _same(first, sales.report_table(sales.sales_facts(sales.clean_light(part))))
     _land(staged, landing, files[1:])
     got = jobs.run_report_refresh_stream(spark, landing, work, max_files_per_trigger=1)
     full = spark.read.parquet(f"{sf001}/shop_orders.parquet")
-    _same(got, sales.report_table(sales.clean_light(full)))
+    _same(got, sales.report_table(sales.sales_facts(sales.clean_light(full))))
     batches = {r.batch_id for r in spark.read.parquet(f"{work}/snapshots").select("batch_id").collect()}
     assert batches == {0, 1, 2}
 
