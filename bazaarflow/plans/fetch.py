@@ -65,7 +65,7 @@ def latency_by_outcome(fetch_log: DataFrame) -> DataFrame:
     mergeable sketch: each is a logged latency whose rank lies within
     0.001 * n of the exact rank.
     """
-    attempts = fetch_log.dropDuplicates(["item_id", "attempt"])
+    attempts = fetch_log.dropDuplicates()
     return attempts.groupBy("outcome").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count("latency_ms").alias("timed_attempts"),

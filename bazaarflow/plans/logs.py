@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarflow.functions import hour_of_timestamp_text, safe_share_pct
+from bazaarflow.functions.text import WHITE_SPACE
 from bazaarflow.operators.relational import top_k
 from bazaarflow.session import ensure_checkpoint_dir
 from bazaarflow.sources import read_table
@@ -147,6 +148,33 @@ def log_errors_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return errors_by_hour(_log(spark, tables_dir))
 
 
+def search_text(path: Column) -> Column:
+    """The decoded first `q` parameter of a path's query string, null if it has none.
+
+    A percent sign without two hex digits stays as written.
+    """
+    query = F.when(F.instr(path, "?") > 0, F.substr(path, F.instr(path, "?") + 1))
+    value = F.substr(F.get(F.filter(F.split(query, "&"),
+                                    lambda p: F.substring_index(p, "=", 1) == "q"), F.lit(0)), F.lit(3))
+    return F.try_url_decode(F.regexp_replace(value, "%(?![0-9A-Fa-f]{2})", "%25"))
+
+
+def count_search_terms(log: DataFrame) -> DataFrame:
+    """Searches holding each term, and the clients that made them.
+
+    Counted per term and client first, so that a very common term spreads over tasks.
+    """
+    terms = F.array_distinct(F.split(F.lower(search_text(F.col("path"))), f"[{WHITE_SPACE}]+"))
+    return (log.select("ip", F.explode(terms).alias("term")).where("term != ''")
+            .groupBy("term", "ip").agg(F.count(F.lit(1)).alias("searches"))
+            .groupBy("term").agg(F.sum("searches").alias("searches"), F.count("ip").alias("clients")))
+
+
+def search_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What visitors search for: searches and clients per term."""
+    return count_search_terms(read_table(spark, tables_dir, "access_log"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Plain SQL over a view named access_log, used by the test-suite as an
 # independent statement of what each report returns.

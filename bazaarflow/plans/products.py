@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from bazaarflow.functions import normalize_lower
 from bazaarflow.operators.validate import FieldCheck, collect_errors, split_valid
+from bazaarflow.plans.fetch import outcomes
 from bazaarflow.session import run_dir, stored
 from bazaarflow.sources import read_table, write_csv_with_bom, write_parquet
 
@@ -90,3 +91,29 @@ def product_validation_counts(spark: SparkSession, tables_dir: str,
                               out_dir: str | None = None) -> DataFrame:
     out = load_products(spark, _records(spark, tables_dir), out_dir or run_dir(spark, "product_etl"))
     return out["counts"]
+
+
+def follow_products(fetch_log: DataFrame, records: DataFrame) -> DataFrame:
+    """How far each product came: loaded, rejected, lost (fetched, no record) or failed."""
+    asked = outcomes(fetch_log).select(
+        "item_id", F.lit(True).alias("requested"), F.col("succeeded").alias("fetched"),
+        F.lit(0).cast("long").alias("records"), F.lit(0).cast("long").alias("valid_records"))
+    arrived = check_records(records).groupBy(F.col("id").alias("item_id")).agg(
+        F.lit(False).alias("requested"), F.lit(False).alias("fetched"),
+        F.count(F.lit(1)).alias("records"), F.count_if(F.size("errors") == 0).alias("valid_records"))
+    stage = (F.when(F.col("valid_records") > 0, "loaded").when(F.col("records") > 0, "rejected")
+             .when(F.col("fetched"), "lost").otherwise("failed"))
+    return (asked.union(arrived).groupBy("item_id")
+            .agg(F.bool_or("requested").alias("requested"), F.bool_or("fetched").alias("fetched"),
+                 F.sum("records").alias("records"), F.sum("valid_records").alias("valid_records"))
+            .withColumn("stage", stage))
+
+
+def product_collection(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Follow every product through the collection; also writes the products per stage."""
+    base = (out_dir or run_dir(spark, "product_collection")).rstrip("/")
+    followed = follow_products(read_table(spark, tables_dir, "fetch_log"), _records(spark, tables_dir))
+    write_parquet(followed, f"{base}/products")
+    products = spark.read.parquet(f"{base}/products")
+    write_parquet(products.groupBy("stage").agg(F.count(F.lit(1)).alias("products")), f"{base}/stages")
+    return products

@@ -35,7 +35,9 @@ from bazaarflow.operators.quantiles import approx_quantile, quantiles_by
 from bazaarflow.operators.relational import (
     lookup_join, measured, pivot_complete, require_unique_keys, top_k,
 )
-from bazaarflow.operators.validate import missing_columns, require_columns
+from bazaarflow.operators.validate import (
+    FieldCheck, collect_errors, missing_columns, require_columns,
+)
 from bazaarflow.session import run_dir, stored
 from bazaarflow.sources import (
     read_back_counts, read_csv_text, read_table, run_stamp, write_csv_with_bom, write_snapshot,
@@ -552,3 +554,29 @@ def sales_report(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
                             "categories": summarize_categories(light),
                             "top_regions": best_regions(light)}, root, stamp)
     return spark.read.parquet(paths["report"]).filter(F.col("run_ts") == stamp).drop("run_ts")
+
+
+# ---------------------------------------------------------------- faulty orders
+
+def find_order_issues(orders: DataFrame, codes: DataFrame) -> DataFrame:
+    """Orders with at least one unusable field, and what is wrong with each such field.
+
+    Only faulty rows are shuffled to drop re-exported copies.
+    """
+    fields = [c for c in REQUIRED_COLUMNS if c != "order_id"]
+    checks = {c: FieldCheck(c).fail_when("missing", F.col(c).isNull() | is_blank(c)) for c in fields}
+    checks["order_date"].fail_when("format", parse_iso_date("order_date").isNull())
+    checks["category"].fail_when("unknown", F.col("known").isNull())
+    for c in NUMERIC_COLUMNS:
+        number = parse_decimal(c)
+        usable = number.between(0, 1) if c == "discount" else number > 0
+        checks[c].fail_when("type", number.isNull()).fail_when("range", ~usable)
+    known = codes.select("category").distinct().withColumn("known", F.lit(True))
+    return (orders.join(known, "category", "left")
+            .select("order_id", collect_errors(list(checks.values())).alias("issues"))
+            .where(F.size("issues") > 0).dropDuplicates(["order_id"]))
+
+
+def order_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every faulty order of the export, to correct the source before reports run."""
+    return find_order_issues(_orders(spark, tables_dir), read_table(spark, tables_dir, "category_codes"))
