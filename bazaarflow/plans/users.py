@@ -46,6 +46,14 @@ def unnest_pages(pages: DataFrame) -> DataFrame:
              "page_status", "declared_count", "rec")
 
 
+def unreadable_pages(pages: DataFrame) -> DataFrame:
+    """Pages whose body does not parse as an envelope, kept as fetched."""
+    env = F.from_json("body", f"{ENVELOPE_SCHEMA[:-1]}, broken string>", {"columnNameOfCorruptRecord": "broken"})
+    return (pages.withColumn("env", env)
+            .where("env IS NULL OR (env.broken IS NOT NULL AND env.results IS NULL)")
+            .select("page_id", "body", F.lit("unreadable").alias("error")))
+
+
 # ---------------------------------------------------------------- extraction
 
 def _kind(v: Column) -> Column:
@@ -255,11 +263,12 @@ def user_country_tier_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def validate_users(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write typed valid users and the quarantine; return the valid users read back."""
+    """Write typed valid users, the quarantine and unreadable pages; return the valid users."""
     ensure_checkpoint_dir(spark)
     checked = check_records(_pages(spark, tables_dir)).checkpoint(eager=True)
     base = (out_dir or run_dir(spark, "validate_users")).rstrip("/")
     write_parquet(valid_users(checked), f"{base}/users")
     write_parquet(quarantine(checked), f"{base}/quarantine")
+    write_parquet(unreadable_pages(_pages(spark, tables_dir)), f"{base}/unreadable_pages")
     write_parquet(counts(checked), f"{base}/counts")
     return spark.read.parquet(f"{base}/users")

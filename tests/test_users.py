@@ -196,3 +196,15 @@ def test_country_tier_summary_matches_python(spark, odd):
         assert (r.users, r.active_users) == (n, active)
         assert math.isclose(r.mean_score, score / n, rel_tol=1e-9)
         assert math.isclose(r.mean_age, age / n, rel_tol=1e-9)
+
+
+def test_every_page_is_read_or_kept_as_unreadable(spark):
+    # Bodies made up and damaged for this test.
+    bodies = ['{"status": "ok", "count": 1, "results": [{"id": 1, "id": 2}]}',
+              '{"status": "ok", "count": 2, "results": [{"id": 3}, {"id"', "", None, "<html>",
+              '{"status": "ok", "count": 0, "results": []}', '{"status": "ok", "count": 0}']
+    pages = spark.createDataFrame(list(enumerate(bodies)), "page_id long, body string")
+    read = users.unnest_pages(pages).selectExpr("page_id", "variant_get(rec, '$.id', 'int') AS id")
+    assert [tuple(r) for r in read.collect()] == [(0, 2)]
+    kept = {r.page_id: r.body for r in users.unreadable_pages(pages).collect()}
+    assert kept == {k: bodies[k] for k in (1, 2, 3, 4)}
