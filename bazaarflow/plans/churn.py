@@ -21,8 +21,10 @@ from bazaarflow.functions import chi2_sf_col, t_two_sided_pvalue_col
 from bazaarflow.operators.quantiles import quantiles_by
 from bazaarflow.operators.relational import measured, pivot_complete
 from bazaarflow.session import ensure_checkpoint_dir, run_dir
-from bazaarflow.sources import read_table, write_parquet
+from bazaarflow.sources import read_csv_typed, read_table, write_parquet
 
+SUBSCRIBER_SCHEMA = ("customer_id string, gender string, senior int, tenure_months int, monthly_charges double, "
+                     "total_charges double, contract string, payment_method string, num_services int, churn int")
 LABEL = "churn"
 ID = "customer_id"
 NUMERIC_FEATURES = ["senior", "tenure_months", "monthly_charges", "total_charges", "num_services"]
@@ -43,6 +45,11 @@ def _subs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "subscribers")
 
 
+def load_subscribers(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Subscribers from a headed CSV file, with their numeric types."""
+    return read_csv_typed(spark, csv_path, SUBSCRIBER_SCHEMA)
+
+
 # ---------------------------------------------------------------- summaries
 
 def overall(subs: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ streaming version, so batch and stream agree by construction.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bazaarflow.functions import hour_of_timestamp_text, safe_share_pct
@@ -19,6 +19,8 @@ from bazaarflow.session import ensure_checkpoint_dir
 from bazaarflow.sources import read_table
 
 TOP_IPS = 10
+VISIT_PAUSE = "INTERVAL 30 MINUTES"  # a longer pause ends a visit
+_TIMESTAMP = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def is_server_error(status: Column) -> Column:
@@ -175,6 +177,41 @@ def search_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_search_terms(read_table(spark, tables_dir, "access_log"))
 
 
+def _join_visits(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Join parts of visits that follow one another without a long pause."""
+    order = Window.partitionBy(*keys).orderBy("started_at")
+    paused = F.col("started_at") > F.lag("ended_at").over(order) + F.expr(VISIT_PAUSE)
+    return (parts.withColumn("paused", F.coalesce(paused, F.lit(False)).cast("int"))
+            .withColumn("visit", F.sum("paused").over(order)).groupBy(*keys, "visit")
+            .agg(F.min_by("entry_path", "started_at").alias("entry_path"),
+                 F.max_by("exit_path", "ended_at").alias("exit_path"),
+                 F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+                 F.sum("requests").alias("requests"), F.sum("error_requests").alias("error_requests")))
+
+
+def visits(log: DataFrame) -> DataFrame:
+    """Visits of each client (address and agent); lines without a real time are left out.
+
+    Lines are counted per second, joined within days, and the day's visits
+    then across days, so that a crawler's lines spread over tasks.
+    """
+    client = ["ip", "user_agent"]
+    at = F.when(F.col("timestamp").rlike(_TIMESTAMP), F.col("timestamp").try_cast("timestamp_ntz"))
+    seconds = (log.withColumn("started_at", at).where("started_at IS NOT NULL")
+               .groupBy(*client, "started_at")
+               .agg(F.min("path").alias("entry_path"), F.count(F.lit(1)).alias("requests"),
+                    F.count_if(is_server_error(F.col("status"))).alias("error_requests"))
+               .withColumns({"ended_at": F.col("started_at"), "exit_path": F.col("entry_path"),
+                             "day": F.to_date("started_at")}))
+    return _join_visits(_join_visits(seconds, [*client, "day"]), client).select(
+        *client, "started_at", "ended_at", "requests", "error_requests", "entry_path", "exit_path")
+
+
+def site_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the site is used: visits with length, errors, entry and exit page."""
+    return visits(read_table(spark, tables_dir, "access_log"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Plain SQL over a view named access_log, used by the test-suite as an
 # independent statement of what each report returns.
@@ -236,3 +273,27 @@ SELECT substring(timestamp, 12, 2) AS hour, COUNT(*) AS requests,
        COUNT(*) FILTER (WHERE starts_with(status, '5')) * 100.0 / COUNT(*) AS error_rate_pct
 FROM access_log GROUP BY 1
 """
+
+SITE_VISITS_SQL = """
+WITH lines AS (
+    SELECT ip, user_agent, path, status, try_strptime(timestamp, '%Y-%m-%dT%H:%M:%S') AS seen_at
+    FROM access_log
+    WHERE regexp_full_match(timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+), marked AS (
+    SELECT *, seen_at > lag(seen_at) OVER (PARTITION BY ip, user_agent ORDER BY seen_at) + INTERVAL 30 MINUTE AS paused
+    FROM lines WHERE seen_at IS NOT NULL
+), numbered AS (
+    SELECT *, count(*) FILTER (WHERE paused)
+                  OVER (PARTITION BY ip, user_agent ORDER BY seen_at) AS visit
+    FROM marked
+), bounded AS (
+    SELECT *, min(seen_at) OVER (PARTITION BY ip, user_agent, visit) AS started_at,
+           max(seen_at) OVER (PARTITION BY ip, user_agent, visit) AS ended_at
+    FROM numbered
+)
+SELECT ip, user_agent, started_at, ended_at, COUNT(*) AS requests,
+       COUNT(*) FILTER (WHERE starts_with(status, '5')) AS error_requests,
+       MIN(path) FILTER (WHERE seen_at = started_at) AS entry_path,
+       MIN(path) FILTER (WHERE seen_at = ended_at) AS exit_path
+FROM bounded GROUP BY ip, user_agent, started_at, ended_at
+"""

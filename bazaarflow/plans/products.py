@@ -49,6 +49,13 @@ def split_products(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return normalize_valid(valid), invalid
 
 
+def newest_products(records: DataFrame) -> DataFrame:
+    """The latest valid record of every product; of several at one time the greatest."""
+    newest = F.max(F.struct("fetched_at", "name", "category", "price"))
+    return (split_products(records)[0].groupBy("id").agg(newest.alias("newest"))
+            .select("id", "newest.name", "newest.category", "newest.price", "newest.fetched_at"))
+
+
 def load_products(spark: SparkSession, records: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Write valid rows (CSV with BOM and Parquet) and rejects; return outputs and counts.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from bazaarflow.functions import normalize_lower, parse_decimal, parse_iso_date, strip_ws
 from bazaarflow.operators.validate import ERROR_TYPE, FieldCheck, collect_errors, split_valid
-from bazaarflow.session import ensure_checkpoint_dir, run_dir
+from bazaarflow.session import ensure_checkpoint_dir, run_dir, stored
 from bazaarflow.sources import read_table, write_parquet
 
 ENVELOPE_SCHEMA = "struct<status string, count bigint, results array<variant>>"
@@ -262,6 +262,24 @@ def user_country_tier_summary(spark: SparkSession, tables_dir: str) -> DataFrame
     return country_tier_summary(valid_users(check_records(_pages(spark, tables_dir))))
 
 
+def directory(valid: DataFrame, pages: DataFrame) -> DataFrame:
+    """The newest valid record of every user, with how many users share its email address."""
+    records = valid.join(pages.select("page_id", "fetched_at"), "page_id")
+    values = [c for c in valid.columns if c not in ("page_id", "position", "id")]
+    users = stored(records.groupBy("id").agg(
+        F.max_by(F.struct(*values, F.col("fetched_at").alias("last_seen_at")),
+                 F.struct("fetched_at", "page_id", "position")).alias("newest"),
+        F.count(F.lit(1)).alias("records")).select("id", "newest.*", "records"), "users")
+    sharing = users.groupBy("email").agg(F.count(F.lit(1)).alias("ids_with_email"))
+    return users.join(sharing, "email").select("id", *values, "records", "last_seen_at", "ids_with_email")
+
+
+def user_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current entry per user from all fetched pages."""
+    pages = _pages(spark, tables_dir)
+    return directory(valid_users(check_records(pages)), pages)
+
+
 def validate_users(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write typed valid users, the quarantine and unreadable pages; return the valid users."""
     ensure_checkpoint_dir(spark)

@@ -35,9 +35,20 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = No
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Read a headed CSV against a declared schema; empty fields are missing."""
-    df = spark.read.option("header", True).option("mode", "PERMISSIVE").schema(schema).csv(path)
-    return df
+    """Read a headed CSV against a declared schema; empty fields are missing.
+
+    Values keep their white space, quotes and line breaks; a header that
+    differs from the schema is an error.
+    """
+    df = (spark.read.options(**FAITHFUL, lineSep="\n", multiLine=True, enforceSchema=False)
+          .schema(schema).csv(path))
+    texts = [f.name for f in df.schema if f.dataType == T.StringType()]
+    return df.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in texts})
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a headed UTF-8 CSV folder; fails if `path` exists."""
+    df.write.options(**FAITHFUL, quoteAll=True).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
 
 
 def write_csv_with_bom(df: DataFrame, path: str) -> None:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from bazaarflow.plans.events import summarize_events
 from bazaarflow.plans.fetch import outcome_state, outcomes_from_state
 from bazaarflow.plans.logs import dimension_pairs, with_headline_rows
+from bazaarflow.plans.products import newest_products
 from bazaarflow.plans.sales import clean_light, report_table, sales_facts
 from bazaarflow.session import run_dir
 from bazaarflow.sources import table_path
@@ -123,6 +124,25 @@ def run_fetch_outcome_stream(spark: SparkSession, source: str, work_dir: str,
     return outcomes_from_state(latest)
 
 
+def run_catalogue_stream(spark: SparkSession, source: str, work_dir: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the newest valid record of each product current as fetched records arrive."""
+    schema = spark.read.parquet(source).schema
+    ckpt, out = _dirs(spark, work_dir, "stream_product_catalogue")
+    newest = newest_products(_stream(spark, source, schema, max_files_per_trigger))
+    query = (newest.writeStream.outputMode("update").option("checkpointLocation", ckpt)
+             .foreachBatch(lambda df, bid: write_batch_partition(df, bid, out))
+             .trigger(availableNow=True).start())
+    run_available(query)
+    return latest_per_key(spark, out, ["id"], ["name", "category", "price", "fetched_at"])
+
+
+def stream_product_catalogue(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The product catalogue kept current while product_records arrive as a stream."""
+    return run_catalogue_stream(spark, table_path(tables_dir, "product_records"),
+                                work_dir or run_dir(spark, "stream_product_catalogue"))
+
+
 def stream_fetch_outcomes(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Per-product collection outcomes kept current while fetch_log attempts arrive as a stream."""
     return run_fetch_outcome_stream(spark, table_path(tables_dir, "fetch_log"),

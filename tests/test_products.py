@@ -91,3 +91,13 @@ def test_load_stores_counts(spark):
     assert sorted(r.category for r in loaded["valid"].collect()) == ["homeware", "toys"]
     counts = spark.read.parquet(f"{out}/counts").first()
     assert (counts.total, counts.valid, counts.invalid, counts.rows_saved) == (4, 2, 2, 2)
+
+
+def test_newest_products_match_python(spark, sf001):
+    valid, _ = products.split_products(spark.read.parquet(f"{sf001}/product_records.parquet"))
+    newest = {}
+    for r in valid.collect():
+        newest[r.id] = max(newest.get(r.id, ()), (r.fetched_at, r.name, r.category, r.price))
+    found = products.newest_products(spark.read.parquet(f"{sf001}/product_records.parquet")).collect()
+    assert {r.id: (r.fetched_at, r.name, r.category, r.price) for r in found} == newest
+    assert len(found) == len(newest)

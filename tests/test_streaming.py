@@ -7,7 +7,7 @@ import shutil
 
 import pytest
 
-from bazaarflow.plans import events, fetch, logs, sales
+from bazaarflow.plans import events, fetch, logs, products, sales
 from bazaarflow.session import local_path, run_dir
 from bazaarflow.streaming import jobs
 from tests.conftest import _norm, _sort_key, rows_equal
@@ -41,13 +41,14 @@ def _land(staged, landing, names):
         shutil.copy(os.path.join(local_path(staged), name), os.path.join(local_path(landing), name))
 
 
-@pytest.mark.parametrize("kind", ["events", "logs", "fetch"])
+@pytest.mark.parametrize("kind", ["events", "logs", "fetch", "products"])
 def test_stream_counts_survive_restart(spark, odd, kind):
     base = run_dir(spark, f"test-stream-{kind}")
-    table = {"events": "shop_events", "logs": "access_log", "fetch": "fetch_log"}[kind]
+    table = {"events": "shop_events", "logs": "access_log", "fetch": "fetch_log",
+             "products": "product_records"}[kind]
     staged, landing, files = _landing_parts(spark, f"{odd}/{table}.parquet", 4, base)
     run = {"events": jobs.run_event_summary_stream, "logs": jobs.run_log_count_stream,
-           "fetch": jobs.run_fetch_outcome_stream}[kind]
+           "fetch": jobs.run_fetch_outcome_stream, "products": jobs.run_catalogue_stream}[kind]
     work = f"{base}/work"
     _land(staged, landing, files[:2])
     run(spark, landing, work, max_files_per_trigger=1)
@@ -56,7 +57,7 @@ def test_stream_counts_survive_restart(spark, odd, kind):
     again = run(spark, landing, work, max_files_per_trigger=1)
     full = spark.read.parquet(f"{odd}/{table}.parquet")
     want = {"events": events.summarize_events, "logs": logs.dimension_counts,
-            "fetch": fetch.outcomes}[kind](full)
+            "fetch": fetch.outcomes, "products": products.newest_products}[kind](full)
     if kind == "logs":
         want = logs.with_headline_rows(want)
     _same(got, want)
