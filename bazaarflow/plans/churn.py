@@ -272,7 +272,7 @@ def roc_auc(scored: DataFrame, score_col: str = "probability", label: str = LABE
 
 # ---------------------------------------------------------------- jobs over a table folder
 
-def _split(spark: SparkSession, tables_dir: str) -> DataFrame:
+def split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     return stratified_split(_subs(spark, tables_dir)).checkpoint(eager=True)
 
@@ -319,7 +319,7 @@ def split_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def churn_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature vectors from preprocessing fitted on the training rows only."""
-    split = _split(spark, tables_dir)
+    split = split_rows(spark, tables_dir)
     stages = fit_preprocessing(split.filter(F.col("split") == "train"))
     return PipelineModel(stages).transform(split).select(
         ID, LABEL, "split", vector_to_array("features").alias("features"))
@@ -327,7 +327,7 @@ def churn_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def churn_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train preprocessing and forest on training rows; save both as one pipeline."""
-    split = _split(spark, tables_dir)
+    split = split_rows(spark, tables_dir)
     train = split.filter(F.col("split") == "train")
     model = train_model(train)
     path = model_dir or run_dir(spark, "churn_model")
@@ -340,21 +340,21 @@ def churn_model(spark: SparkSession, tables_dir: str, model_dir: str | None = No
         F.lit(forest.totalNumNodes).alias("total_nodes"))
 
 
-def _trained(spark: SparkSession, tables_dir: str):
-    split = _split(spark, tables_dir)
+def trained_forest(spark: SparkSession, tables_dir: str):
+    split = split_rows(spark, tables_dir)
     model = train_model(split.filter(F.col("split") == "train"))
     return split, model
 
 
 def churn_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Churn probability for every test subscriber from the trained forest."""
-    split, model = _trained(spark, tables_dir)
+    split, model = trained_forest(spark, tables_dir)
     return score(model, split.filter(F.col("split") == "test"))
 
 
 def churn_roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact ROC AUC of the forest on the test subscribers."""
-    split, model = _trained(spark, tables_dir)
+    split, model = trained_forest(spark, tables_dir)
     return roc_auc(score(model, split.filter(F.col("split") == "test")))
 
 
@@ -367,7 +367,7 @@ def churn_study(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     write_parquet(box_stats(subs), f"{base}/charge_box_stats")
     t = welch(subs).first()
     chi = chi_square(crosstab(subs)).first()
-    split, model = _trained(spark, tables_dir)
+    split, model = trained_forest(spark, tables_dir)
     model.write().overwrite().save(f"{base}/model")
     auc = roc_auc(score(model, split.filter(F.col("split") == "test"))).first()
     metrics = {"t_statistic": t["t_statistic"], "t_pvalue": t["p_value"],
