@@ -14,11 +14,14 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from bazaarflow.plans import churn, events, fetch, health, logs, products, sales, users
+from bazaarflow.plans import (
+    churn, churn_models, customers, events, fetch, forecast, health, logs, products, sales, users,
+)
 from bazaarflow.session import DEFAULT_CONF
 from bazaarflow.streaming import jobs as streaming
 
-MODULES = [events, logs, sales, health, fetch, products, users, churn, streaming]
+MODULES = [events, customers, logs, sales, health, forecast, fetch, products, users, churn, churn_models,
+           streaming]
 
 
 def job_functions() -> dict:

@@ -273,6 +273,7 @@ def roc_auc(scored: DataFrame, score_col: str = "probability", label: str = LABE
 # ---------------------------------------------------------------- jobs over a table folder
 
 def split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All subscribers with their part of the split, kept in the shared folder."""
     ensure_checkpoint_dir(spark)
     return stratified_split(_subs(spark, tables_dir)).checkpoint(eager=True)
 
@@ -340,21 +341,22 @@ def churn_model(spark: SparkSession, tables_dir: str, model_dir: str | None = No
         F.lit(forest.totalNumNodes).alias("total_nodes"))
 
 
-def trained_forest(spark: SparkSession, tables_dir: str):
-    split = split_rows(spark, tables_dir)
-    model = train_model(split.filter(F.col("split") == "train"))
-    return split, model
+def fit_split(split: DataFrame) -> PipelineModel:
+    """The forest and its preprocessing, learned from the training rows of a split."""
+    return train_model(split.filter(F.col("split") == "train"))
 
 
 def churn_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Churn probability for every test subscriber from the trained forest."""
-    split, model = trained_forest(spark, tables_dir)
+    split = split_rows(spark, tables_dir)
+    model = fit_split(split)
     return score(model, split.filter(F.col("split") == "test"))
 
 
 def churn_roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact ROC AUC of the forest on the test subscribers."""
-    split, model = trained_forest(spark, tables_dir)
+    split = split_rows(spark, tables_dir)
+    model = fit_split(split)
     return roc_auc(score(model, split.filter(F.col("split") == "test")))
 
 
@@ -367,7 +369,8 @@ def churn_study(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     write_parquet(box_stats(subs), f"{base}/charge_box_stats")
     t = welch(subs).first()
     chi = chi_square(crosstab(subs)).first()
-    split, model = trained_forest(spark, tables_dir)
+    split = split_rows(spark, tables_dir)
+    model = fit_split(split)
     model.write().overwrite().save(f"{base}/model")
     auc = roc_auc(score(model, split.filter(F.col("split") == "test"))).first()
     metrics = {"t_statistic": t["t_statistic"], "t_pvalue": t["p_value"],

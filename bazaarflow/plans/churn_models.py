@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bazaarflow.plans.churn import (
     CATEGORICAL_FEATURES, FOREST, FOREST_EXECUTION, ID, LABEL, NUMERIC_FEATURES, SEED,
-    fit_preprocessing, roc_auc, score, spread, split_rows, trained_forest,
+    fit_preprocessing, fit_split, roc_auc, score, spread, split_rows,
 )
 from bazaarflow.session import run_dir, stored
 
@@ -95,5 +95,5 @@ def churn_model_comparison(spark: SparkSession, tables_dir: str, model_dir: str
 
 def churn_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which subscriber attributes the churn forest relies on most."""
-    split, model = trained_forest(spark, tables_dir)
-    return drivers(model, split.where(F.col("split") == "test"))
+    split = split_rows(spark, tables_dir)
+    return drivers(fit_split(split), split.where(F.col("split") == "test"))

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarflow.plans.health import PERIOD_DAYS, health_facts
-from bazaarflow.plans.sales import clean_strict
+from bazaarflow.plans.health import PERIOD_DAYS
+from bazaarflow.plans.sales import sales_clean_full
 from bazaarflow.session import stored
-from bazaarflow.sources import read_table
 
 USUAL = (0.5, 2.0)  # days outside these multiples of the median day don't shape the trend
 
@@ -51,8 +50,14 @@ def forecast(daily: DataFrame, days: int = PERIOD_DAYS) -> DataFrame:
                     (expected * F.coalesce("high", F.lit(1.0))).alias("high_sales")))
 
 
+def category_days(orders: DataFrame) -> DataFrame:
+    return orders.groupBy("order_date", "category").agg(F.sum("sales_amount").alias("sales"))
+
+
 def sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Expected daily sales per category for the 30 days after the last order date."""
-    facts = health_facts(clean_strict(read_table(spark, tables_dir, "shop_orders")))
-    return forecast(stored(facts.groupBy("order_date", "category").agg(
-        F.sum("sales_amount").alias("sales")), "category-days"))
+    """Expected daily sales per category for the 30 days after the last order date.
+
+    Learned from the fully cleaned orders, as a few uncapped outliers would
+    outweigh all other sales of a day.
+    """
+    return forecast(stored(category_days(sales_clean_full(spark, tables_dir)), "category-days"))

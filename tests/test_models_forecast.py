@@ -7,10 +7,12 @@ from datetime import date, timedelta
 
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.sql import functions as F
 
-from bazaarflow.plans import churn, churn_models, forecast
+from bazaarflow.plans import churn, churn_models, forecast, sales
 from bazaarflow.session import run_dir
+from tests.conftest import table_dir
+
+SERIES = "order_date date, category string, sales double"
 
 
 def test_models_are_compared_on_the_same_rows_and_the_best_is_saved(spark, sf001, monkeypatch):
@@ -54,7 +56,7 @@ def test_forecast_recovers_trend_and_weekdays(spark):
     days = [start + timedelta(k) for k in range(150)]
     rows = [(d, "A", value(d) * (4 if k in (30, 77) else 1)) for k, d in enumerate(days)]
     rows += [(days[-1], "new", 10.0), (None, "A", 5.0), (days[3], None, 5.0)]
-    found = forecast.forecast(spark.createDataFrame(rows, "order_date date, category string, sales double")).collect()
+    found = forecast.forecast(spark.createDataFrame(rows, SERIES)).collect()
     assert Counter(r.category for r in found) == {"A": 30, "new": 30}
     for r in found:
         if r.category == "A":
@@ -63,6 +65,16 @@ def test_forecast_recovers_trend_and_weekdays(spark):
     assert min(r.order_date for r in found) == days[-1] + timedelta(1)
 
 
+def test_forecast_beats_the_mean_on_held_out_days(spark):
+    days = forecast.category_days(sales.sales_clean_full(spark, table_dir("sf0.1"))).toPandas().dropna()
+    cut = days.order_date.max() - timedelta(30)
+    known, later = days[days.order_date <= cut], days[days.order_date > cut]
+    found = forecast.forecast(spark.createDataFrame(known, SERIES)).toPandas().merge(later, on=["order_date", "category"])
+    assert len(found) == len(later)
+    mean = found.category.map(known.groupby("category").sales.mean())
+    assert (found.expected_sales - found.sales).abs().sum() < 0.9 * (mean - found.sales).abs().sum()
+
+
 def test_forecast_of_no_orders_is_empty(spark):
-    facts = spark.createDataFrame([], "order_date date, category string, sales double")
+    facts = spark.createDataFrame([], SERIES)
     assert forecast.forecast(facts).count() == 0
