@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import string
 from difflib import SequenceMatcher
 from functools import lru_cache
 
@@ -10,54 +12,102 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaarflow.llm.words import find_words, hash_runs, hash_words, span_hashes, text_bytes, text_slices
+from bazaarflow.llm.notices import NOTICES, TELLING
+from bazaarflow.llm.words import SPACE, find_words, hash_runs, span_hashes, text_bytes, text_slices
 from bazaarflow.sources.tables import read_table
 
-# Common notices, by SPDX identifier.
-NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("MIT", "Released under the MIT License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-)
 SHARED_WORDS = 3  # a block is compared if it has this many words in a row from a notice
-MOST_DIFFERENT = 0.2  # wrong words allowed, as a share of the notice
+MOST_DIFFERENT = 0.2  # wrong words allowed, as a share of the notice; none that tell licenses apart
+VERSION = re.compile(r"v?\d+(\.\d+)+|v\d+|[al]?gplv[\d.]+")
+
+_MARKS = SPACE.copy()
+_MARKS[list(string.punctuation.encode())] = True
+
+
+def _bare_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Words without the punctuation around them: start, end and number among all words.
+
+    Words of punctuation alone, such as comment signs, are left out.
+    """
+    starts, ends = find_words(data, offsets)
+    inner = np.flatnonzero(~_MARKS[data])
+    first, last = np.searchsorted(inner, starts), np.searchsorted(inner, ends)
+    number = np.flatnonzero(last > first)
+    return inner[first[number]], inner[last[number] - 1] + 1, number
+
+
+def _spellings(word: str) -> list[str]:
+    """The ways to write a word of a notice; a version may have a v before it and .0 after it."""
+    if re.fullmatch(r"v?\d+(\.\d+)*", word):
+        plain = word.removeprefix("v").removesuffix(".0")
+        return [v + plain + end for v in ("", "v") for end in ("", ".0")]
+    return [word, word.replace("license", "licence")]
+
+
+def _tells(word: str, before: str) -> bool:
+    """Whether a word names a license, its variant or its version."""
+    return word in TELLING or before in ("version", "v") or VERSION.fullmatch(word) is not None
+
+
+class _Notices:
+    """Known wordings as numbered words, where their runs stand, and a compressor for each."""
+
+    def __init__(self, notices: tuple):
+        self.names = [name for name, _ in notices]
+        self.words, self.ids, self.telling, self.compressors = [], [], [], []
+        self.places: dict[int, list[tuple[int, int]]] = {}
+        numbers, hashes = {}, {}
+        for word in TELLING:
+            numbers.setdefault(word, len(numbers))
+        for k, (_, wording) in enumerate(notices):
+            data, offsets = text_bytes(pa.array([wording]))
+            starts, ends, _ = _bare_words(data, offsets)
+            words = [data[a:b].tobytes().decode().lower() for a, b in zip(starts, ends)]
+            for at, run in enumerate(hash_runs(span_hashes(data, starts, ends), SHARED_WORDS).tolist()):
+                self.places.setdefault(run, []).append((k, at))
+            self.words.append(words)
+            self.ids.append([numbers.setdefault(_spellings(w)[0], len(numbers)) for w in words])
+            self.telling.append({i for i, (w, before) in enumerate(zip(words, ["", *words])) if _tells(w, before)})
+            known = zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            self.compressors.append(zstandard.ZstdCompressor(dict_data=known))
+        spelled = [(s, n) for w, n in numbers.items() for s in _spellings(w)]
+        data, offsets = text_bytes(pa.array([s for s, _ in spelled]))
+        hashes = span_hashes(data, offsets[:-1], offsets[1:])
+        order = np.argsort(hashes)
+        self.hashes, self.numbers = hashes[order], np.array([n for _, n in spelled])[order]
+        self.runs = np.array(sorted(self.places), np.uint64)
+        self.needed = [{ids[i] for i in telling} for ids, telling in zip(self.ids, self.telling)]
+        self.known = np.zeros((len(notices), len(numbers) + 1), bool)  # the last column is for other words
+        for k, ids in enumerate(self.ids):
+            self.known[k, ids] = True
+        self.compare = lru_cache(maxsize=100_000)(self._compare)
+
+    def number(self, hashes: np.ndarray) -> np.ndarray:
+        """Each word's number, or -1 if no notice has it."""
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, self.numbers[at], -1)
+
+    def _compare(self, k: int, block: bytes) -> tuple | None:
+        """The part of a block that a notice covers, and the places of missing and extra words.
+
+        `block` holds the numbers of its words.  None if too many words
+        differ, or one that tells licenses apart.
+        """
+        own, known = np.frombuffer(block, np.int64).tolist(), self.ids[k]
+        same = [m for m in SequenceMatcher(None, known, own, autojunk=False).get_matching_blocks() if m.size]
+        missing = set(range(len(known))).difference(*(range(m.a, m.a + m.size) for m in same))
+        if not same or missing & self.telling[k] or len(missing) > MOST_DIFFERENT * len(known):
+            return None
+        first, last = same[0].b, same[-1].b + same[-1].size
+        extra = set(range(first, last)).difference(*(range(m.b, m.b + m.size) for m in same))
+        if len(extra) > MOST_DIFFERENT * len(known):
+            return None
+        return first, last, sorted(missing), sorted(extra)
 
 
 @lru_cache(maxsize=4)
-def _prepared(notices: tuple) -> tuple[dict, np.ndarray, list]:
-    """Where each run of words stands in the notices, and a compressor for each."""
-    places: dict[int, list[tuple[int, int]]] = {}
-    compressors = []
-    for k, (_, wording) in enumerate(notices):
-        words, _ = hash_words(pa.array([wording]))
-        for at, run in enumerate(hash_runs(words, SHARED_WORDS).tolist()):
-            places.setdefault(run, []).append((k, at))
-        known = zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        compressors.append(zstandard.ZstdCompressor(dict_data=known))
-    return places, np.array(sorted(places), np.uint64), compressors
-
-
-def _plain(words: list[str]) -> list[str]:
-    return [w.strip(".,;:()\"'").lower() for w in words]
-
-
-def _judge(block: bytes, notices: tuple, compressors: list) -> tuple | None:
-    """The notice that saves most bytes, if the block's wording confirms it."""
-    alone = len(zstandard.ZstdCompressor().compress(block))
-    saved = [alone - len(c.compress(block)) for c in compressors]
-    best = int(np.argmax(saved))
-    own, known = _plain(block.decode().split()), _plain(notices[best][1].split())
-    missing, extra = [], []
-    for change, a, b, c, d in SequenceMatcher(None, known, own, autojunk=False).get_opcodes():
-        if change != "equal":
-            missing += known[a:b]
-            extra += own[c:d]
-    if max(len(missing), len(extra)) > MOST_DIFFERENT * len(known):
-        return None
-    return notices[best][0], saved[best], missing, extra
+def _prepared(notices: tuple) -> _Notices:
+    return _Notices(notices)
 
 
 def find_licenses(docs: DataFrame, notices: tuple = NOTICES) -> DataFrame:
@@ -65,40 +115,57 @@ def find_licenses(docs: DataFrame, notices: tuple = NOTICES) -> DataFrame:
 
     `docs` needs doc_id and text; `notices` pairs names with wordings.  Where a
     text shares three words in a row with a notice, the words that would lie
-    under that notice are a candidate block.  It is compressed with each notice
-    as dictionary; the one that saves most wins if at most a fifth of its
-    words are missing or added.  Returns one row per notice found: doc_id,
-    license, start and stop (words of the document), saved (bytes), missing
-    and extra (words).  Of overlapping blocks the one with the fewest
-    differences counts, then the first.  Null and empty texts have none.
+    under that notice are a candidate block.  It counts if at most a fifth of
+    the notice's words are missing or added, and none that tells licenses
+    apart: a name, a variant or a version.  Case and the punctuation around
+    words do not matter.  Returns one row per notice found: doc_id, license,
+    start and stop (words of the document), saved (bytes, when the block is
+    compressed with the notice as dictionary), missing and extra (words).  Of
+    overlapping blocks the one with most telling words counts, then the one
+    that saves most, then the one with the fewest differences, then the first.
+    Null and empty texts have none.
     """
-    lengths = [len(wording.split()) for _, wording in notices]
-
     def scan(batches):
-        places, known, compressors = _prepared(notices)
+        known = _prepared(notices)
         for part in text_slices(batches):
             data, offsets = text_bytes(part.column("text"))
-            starts, ends = find_words(data, offsets)
+            starts, ends, place = _bare_words(data, offsets)
             bounds = np.searchsorted(starts, offsets)
-            runs = hash_runs(span_hashes(data, starts, ends), SHARED_WORDS)
+            all_starts = np.searchsorted(find_words(data, offsets)[0], offsets)
+            hashes = span_hashes(data, starts, ends)
+            ids = known.number(hashes)
+            runs = hash_runs(hashes, SHARED_WORDS)
+            word = lambda i: data[starts[i]:ends[i]].tobytes().decode().lower()
             blocks = set()
-            for at in np.flatnonzero(np.isin(runs, known)).tolist():
+            for at in np.flatnonzero(np.isin(runs, known.runs)).tolist():
                 doc = int(np.searchsorted(bounds, at, "right")) - 1
-                for notice, there in places[int(runs[at])]:
+                for k, there in known.places[int(runs[at])]:
                     first = max(at - there, int(bounds[doc]))
-                    last = min(at - there + lengths[notice], int(bounds[doc + 1]))
-                    blocks.add((doc, first, last))
-            found = []
-            for doc, first, last in blocks:
-                verdict = _judge(data[starts[first]:ends[last - 1]].tobytes(), notices, compressors)
-                if verdict:
-                    found.append((doc, len(verdict[2]) + len(verdict[3]), first, last, *verdict))
+                    last = min(at - there + len(known.ids[k]), int(bounds[doc + 1]))
+                    blocks.add((doc, k, first, last))
+            found = set()
+            for doc, k, first, last in blocks:
+                block = ids[first:last]
+                if (np.count_nonzero(known.known[k, block]) < (1 - MOST_DIFFERENT) * len(known.ids[k])
+                        or not known.needed[k].issubset(block.tolist())):
+                    continue
+                covered = known.compare(k, block.tobytes())
+                if covered is None:
+                    continue
+                begin, end, missing, extra = covered
+                if any(_tells(word(first + i), word(first + i - 1)) for i in extra):
+                    continue
+                text = data[starts[first + begin]:ends[first + end - 1]].tobytes()
+                saved = len(zstandard.ZstdCompressor().compress(text)) - len(known.compressors[k].compress(text))
+                found.add((doc, -len(known.telling[k]), -saved, len(missing) + len(extra), first + begin, first + end, k,
+                           tuple(known.words[k][i] for i in missing), tuple(word(first + i) for i in extra)))
             rows, taken = [], set()
-            for doc, _, first, last, *verdict in sorted(found, key=lambda x: x[:4]):
+            for doc, _, saved, _, first, last, k, missing, extra in sorted(found):
                 if taken.isdisjoint(range(first, last)):
                     taken.update(range(first, last))
-                    rows.append((doc, first - int(bounds[doc]), last - int(bounds[doc]), *verdict))
-            doc, start, stop, name, saved, missing, extra = zip(*rows) if rows else [()] * 7
+                    rows.append((doc, known.names[k], int(place[first] - all_starts[doc]),
+                                 int(place[last - 1] + 1 - all_starts[doc]), -saved, missing, extra))
+            doc, name, start, stop, saved, missing, extra = zip(*rows) if rows else [()] * 7
             yield pa.record_batch([
                 part.column("doc_id").take(pa.array(doc, pa.int64())), pa.array(name, pa.string()),
                 pa.array(start, pa.int64()), pa.array(stop, pa.int64()), pa.array(saved, pa.int64()),

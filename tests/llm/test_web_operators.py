@@ -26,6 +26,25 @@ def test_notices_are_found_with_their_differences(spark):
     assert find_licenses(rows.limit(0)).collect() == []
 
 
+def test_words_that_tell_licenses_apart_must_match(spark):
+    # Notices made up for the test.
+    wordings = {
+        "Released under the BSD License.": "BSD",
+        "GNU General Public License, version 2.": "GPL-2.0",
+        "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "Licensed under the Mozilla Public License 2.0": "MPL-2.0",
+        "see the GNU Lesser General Public License, version 2.1, for more": "LGPL-2.1",
+        "released under the GNU GPL v2 or later": "GPL-2.0-or-later",
+        "Distributed under the MIT licence": "MIT",
+        "This work is licensed under the Creative Commons Attribution 3.0 license": "CC-BY-3.0",
+        "Released under the Foo License.": None,
+        "This work is licensed under the GNU Free Public License, version 3.": None,
+    }
+    rows = spark.createDataFrame(list(enumerate(wordings)), "doc_id long, text string")
+    got = {r.doc_id: r.license for r in find_licenses(rows).collect()}
+    assert [got.get(i) for i in range(len(wordings))] == list(wordings.values())
+
+
 def test_canonical_urls(spark):
     pairs = [("HTTP://Ex.com:80/a/?b=2&a=1#x", "ex.com/a?a=1&b=2"), ("https://ex.com", "ex.com"),
              ("ex.com/A/", "ex.com/A"), (None, None), ("", "")]
