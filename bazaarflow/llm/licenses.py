@@ -56,14 +56,17 @@ class _Notices:
         self.names = [name for name, _ in notices]
         self.words, self.ids, self.telling, self.compressors = [], [], [], []
         self.places: dict[int, list[tuple[int, int]]] = {}
-        numbers, hashes = {}, {}
+        self.widths = set()
+        numbers = {}
         for word in TELLING:
             numbers.setdefault(word, len(numbers))
         for k, (_, wording) in enumerate(notices):
             data, offsets = text_bytes(pa.array([wording]))
             starts, ends, _ = _bare_words(data, offsets)
             words = [data[a:b].tobytes().decode().lower() for a, b in zip(starts, ends)]
-            for at, run in enumerate(hash_runs(span_hashes(data, starts, ends), SHARED_WORDS).tolist()):
+            width = min(SHARED_WORDS, len(words))
+            self.widths.add(width)
+            for at, run in enumerate(hash_runs(span_hashes(data, starts, ends), width).tolist()):
                 self.places.setdefault(run, []).append((k, at))
             self.words.append(words)
             self.ids.append([numbers.setdefault(_spellings(w)[0], len(numbers)) for w in words])
@@ -114,16 +117,16 @@ def find_licenses(docs: DataFrame, notices: tuple = NOTICES) -> DataFrame:
     """License notices in whole texts.
 
     `docs` needs doc_id and text; `notices` pairs names with wordings.  Where a
-    text shares three words in a row with a notice, the words that would lie
-    under that notice are a candidate block.  It counts if at most a fifth of
-    the notice's words are missing or added, and none that tells licenses
-    apart: a name, a variant or a version.  Case and the punctuation around
-    words do not matter.  Returns one row per notice found: doc_id, license,
-    start and stop (words of the document), saved (bytes, when the block is
-    compressed with the notice as dictionary), missing and extra (words).  Of
-    overlapping blocks the one with most telling words counts, then the one
-    that saves most, then the one with the fewest differences, then the first.
-    Null and empty texts have none.
+    text shares three words in a row with a notice, or all of a shorter one,
+    the words that would lie under that notice are a candidate block.  It
+    counts if at most a fifth of the notice's words are missing or added, and
+    none that tells licenses apart: a name, a variant or a version.  Case and
+    the punctuation around words do not matter.  Returns one row per notice
+    found: doc_id, license, start and stop (words of the document), saved
+    (bytes, when the block is compressed with the notice as dictionary),
+    missing and extra (words).  Of overlapping blocks the one with most telling
+    words counts, then the one that saves most, then the one with the fewest
+    differences, then the first.  Null and empty texts have none.
     """
     def scan(batches):
         known = _prepared(notices)
@@ -134,15 +137,16 @@ def find_licenses(docs: DataFrame, notices: tuple = NOTICES) -> DataFrame:
             all_starts = np.searchsorted(find_words(data, offsets)[0], offsets)
             hashes = span_hashes(data, starts, ends)
             ids = known.number(hashes)
-            runs = hash_runs(hashes, SHARED_WORDS)
             word = lambda i: data[starts[i]:ends[i]].tobytes().decode().lower()
             blocks = set()
-            for at in np.flatnonzero(np.isin(runs, known.runs)).tolist():
-                doc = int(np.searchsorted(bounds, at, "right")) - 1
-                for k, there in known.places[int(runs[at])]:
-                    first = max(at - there, int(bounds[doc]))
-                    last = min(at - there + len(known.ids[k]), int(bounds[doc + 1]))
-                    blocks.add((doc, k, first, last))
+            for width in known.widths:
+                runs = hash_runs(hashes, width)
+                for at in np.flatnonzero(np.isin(runs, known.runs)).tolist():
+                    doc = int(np.searchsorted(bounds, at, "right")) - 1
+                    for k, there in known.places[int(runs[at])]:
+                        first = max(at - there, int(bounds[doc]))
+                        last = min(at - there + len(known.ids[k]), int(bounds[doc + 1]))
+                        blocks.add((doc, k, first, last))
             found = set()
             for doc, k, first, last in blocks:
                 block = ids[first:last]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bazaarflow.llm.license_texts import TEXTS
+
 # How a license is named after "under the".
 NAMES = [
     ("MIT", "MIT License"), ("MIT", "MIT/X11 License"), ("MIT", "Expat License"),
@@ -29,8 +31,9 @@ for _short, _name, _versions in [("GPL", "General", "1 2 3"), ("LGPL", "Lesser G
             NAMES += [(_id, _full), (f"{_id}-or-later", f"{_full} or later"),
                       (f"{_id}-or-later", f"{_full} or any later version")]
 
-CREATIVE_COMMONS = [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
-                    ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+CREATIVE_COMMONS = [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"),
+                    ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+                    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
                     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]
 
 NOTICES = [
@@ -50,13 +53,18 @@ for _short, _name in CREATIVE_COMMONS:
                     (f"CC-{_short}-{_version}", "This work is licensed under a Creative Commons "
                                                 f"{_name} {_version} {_kind} License."),
                     (f"CC-{_short}-{_version}", f"under the Creative Commons {_name} {_version} License")]
+NOTICES += TEXTS
+# Tags name one license; of an expression such as "MIT OR ISC" they give the first.
+NOTICES += [(name, f"SPDX-License-Identifier: {name}") for name, _ in NOTICES
+            if name not in ("GPL", "LGPL", "AGPL", "BSD", "Apache", "MPL")]
 NOTICES = tuple(dict.fromkeys(NOTICES))
 
 # Words that tell licenses or their variants apart, besides versions.
 TELLING = frozenset("""
-    mit mit/x11 expat isc zlib boost bsd bsd-style 2-clause 3-clause 4-clause simplified new modified revised clear
+    mit mit/x11 mit-style expat isc zlib boost bsd bsd-style 2-clause 3-clause 4-clause simplified new modified revised clear
     apache mozilla eclipse artistic gnu gpl lgpl agpl lesser library affero free documentation later
     cc by by-sa by-nc by-nd by-nc-sa by-nc-nd nc sa nd creative commons attribution sharealike share alike
     noncommercial non-commercial noderivatives noderivs attribution-sharealike attribution-noncommercial
     attribution-noderivatives attribution-noncommercial-sharealike attribution-noncommercial-noderivatives
+    cc0 substantial endorse advertising appear supporting
 """.split())
