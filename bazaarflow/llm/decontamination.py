@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from bazaarflow.session import stored
 from bazaarflow.sources.tables import read_table
 
-# Which words of a window count.  Any one replaced word leaves one of the masks
-# whole, and items of fewer words than a window are too short to tell apart.
-MASKS = ("1101100111", "1110011011")
-SPAN = len(MASKS[0])
+# Which words of a window count.  Wherever two thirds of an item's words or more are
+# in place, one of the masks is whole; the word by word comparison drops chance hits.
+MASKS = ("111", "1101", "11001", "10101")
+LEAST_WORDS = 10  # shorter texts are too short to tell apart
 LEAST_SHARE = 0.5  # of an item's words, in place
 
 
@@ -27,13 +27,17 @@ def _hashed_words(text: str) -> Column:
 
 
 def _seeds(rows: DataFrame, keep: list[str]) -> DataFrame:
-    """Every window of `words` under every mask: seed and the window's place."""
-    windows = F.size("words") - (SPAN - 1)
+    """Every window of `words` under every mask: seed and the window's place.
+
+    The seed is null where a longer mask reaches beyond the text.
+    """
+    windows = F.size("words") - (min(map(len, MASKS)) - 1)
     hashed = F.lit(None)
     for m, mask in enumerate(MASKS):
-        chosen = [F.col("words")[F.col("place") + k] for k, bit in enumerate(mask) if bit == "1"]
-        hashed = F.when(F.col("mask") == m, F.xxhash64(*chosen, F.lit(m))).otherwise(hashed)
-    return (rows.where(windows > 0)
+        chosen = [F.get("words", F.col("place") + k) for k, bit in enumerate(mask) if bit == "1"]
+        inside = F.col("place") + len(mask) <= F.size("words")
+        hashed = F.when((F.col("mask") == m) & inside, F.xxhash64(*chosen, F.lit(m))).otherwise(hashed)
+    return (rows.where(F.size("words") >= LEAST_WORDS)
             .withColumn("at", F.explode(F.sequence(F.lit(0), windows * len(MASKS) - 1)))
             .withColumn("place", F.floor(F.col("at") / len(MASKS)).cast("int"))
             .withColumn("mask", F.col("at") % len(MASKS))
@@ -46,9 +50,11 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame,
 
     `docs` needs doc_id and text, `benchmark` item_id and text.  Returns one
     row per pair: doc_id, item_id, place (the item's first word in the
-    document, negative if it begins before it), matched and item_words.  Of
-    items with equal words only the smallest id is reported.  Null, empty and
-    very short texts match nothing; repeated rows count once.
+    document, negative if it begins before it), matched and item_words.  Every
+    item with two thirds of its words in place is found, and nearly all with
+    fewer, down to `least_share`.  Of items with equal words only the smallest
+    id is reported.  Null, empty and very short texts match nothing; repeated
+    rows count once.
 
     The stored seeds of the benchmark are sent to all tasks only where Spark
     finds their size below its broadcast limit, and joined by a shuffle beyond.
@@ -67,9 +73,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame,
         F.slice("words", inside + 1, F.size("item_words")),
         F.slice("item_words", inside - F.col("place") + 1, F.size("item_words")),
         lambda a, b: F.when(a == b, 1))
-    overlap = (docs.select("doc_id", "text").join(hits, "doc_id")
+    # Words are hashed before the join, once a document and not once a hit.
+    overlap = (words.join(hits, "doc_id")
                .join(items.withColumnRenamed("words", "item_words"), "item_id")
-               .withColumn("words", _hashed_words("text"))
                .select("doc_id", "item_id", "place", F.size(F.array_compact(laid_over)).alias("matched"),
                        F.size("item_words").alias("item_words")))
     best = F.max(F.struct("matched", "place", "item_words")).alias("best")
