@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,18 +29,20 @@ class WordBpe:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        special = {t["content"] for t in spec["added_tokens"]}
+        added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         # The file writes each byte as one printable character.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in plain]
         byte_of = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
         ranks = {bytes(byte_of[c] for c in token): i
-                 for token, i in spec["model"]["vocab"].items() if token not in special}
-        self.byte_length = np.zeros(max(ranks.values()) + 1, np.int64)
-        for token, i in ranks.items():
-            self.byte_length[i] = len(token)
-        self._encode = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks,
-                                         special_tokens={}).encode_to_numpy
+                 for token, i in spec["model"]["vocab"].items() if token not in added}
+        lengths = {i: len(token) for token, i in ranks.items()}
+        lengths |= {i: len(token.encode()) for token, i in added.items()}
+        self.byte_length = np.zeros(max(lengths) + 1, np.int64)
+        self.byte_length[list(lengths)] = list(lengths.values())
+        # An added token is one id wherever a text holds it.
+        self._encode = partial(tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks,
+                                                 special_tokens=added).encode_to_numpy, allowed_special="all")
         self._forget()
 
     def _forget(self):

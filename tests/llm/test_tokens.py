@@ -14,12 +14,13 @@ from bazaarflow.llm.tokens import word_bpe
 
 # Made-up texts with odd spacing, scripts and control strings.
 TEXTS = ["", None, "The cat's  hat\n\n ran. ", " x", "a  b　　 c", "été\t\tçà et là 12345",
-         "<|endoftext|> it's", "\n", "\r\n a", "한국어 텍스트 😀😀 done", "word " * 2000, "x" * 5000, "tail   "]
+         "<|endoftext|> it's", "a  <|endoftext|>b<|endoftext|><|endoftext|>  c <|endoftext|",
+         "\u3000<|endoftext|>\u3000 x",
+         "\n", "\r\n a", "한국어 텍스트 😀😀 done", "word " * 2000, "x" * 5000, "tail   "]
 
 
 def reference_ids(text):
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
