@@ -74,18 +74,19 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     ], 1)
 
 
-def fit_discriminant(labelled: DataFrame, shrinkage: float = SHRINKAGE) -> Callable[[np.ndarray], np.ndarray]:
+def fit_discriminant(labelled: DataFrame, shrinkage: float = SHRINKAGE
+                     ) -> Callable[[np.ndarray], np.ndarray] | None:
     """Fit both classes on all rows of FEATURES and `good`; return the scoring function.
 
-    Spark reduces each class to its count, means and covariances.  A class
-    without rows gives every text the score 0.5.
+    Spark reduces each class to its count, means and covariances.  None if a
+    class has no rows.
     """
     pairs = list(combinations_with_replacement(FEATURES, 2))
     moments = {r["good"]: r for r in labelled.where("good IN (0, 1)").groupBy("good").agg(
         F.count("*").alias("n"), *(F.avg(x).alias(x) for x in FEATURES),
         *(F.covar_pop(x, y).alias(f"{x}:{y}") for x, y in pairs)).collect()}
     if len(moments) < 2:
-        return lambda rows: np.full(len(rows), 0.5)
+        return None
     place = {x: k for k, x in enumerate(FEATURES)}
     means, covariances = {}, {}
     for good, row in moments.items():
@@ -116,7 +117,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: str = "true",
     `docs` needs doc_id and text, `labels` doc_id and quality (1 good, 0 bad,
     null ignored).  Only labelled documents for which the expression `learn`
     over doc_id holds are learned from.  Returns one row per input row:
-    doc_id, score and predicted (1 from `accepted` on).  Null and empty texts
+    doc_id, score and predicted (1 from `accepted` on).  If a class has no
+    labelled documents, every score is 0.5 and predicted is null.  Null and empty texts
     are scored as texts without words; repeated rows count as they occur.
     """
     def measure(batches):
@@ -129,6 +131,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: str = "true",
         measure, "doc_id long, " + ", ".join(f"{x} double" for x in FEATURES)), "statistics")
     known = labels.select("doc_id", F.col("quality").alias("good")).where(learn)
     score = fit_discriminant(statistics.join(known, "doc_id"))
+    if score is None:
+        return statistics.select("doc_id", F.lit(0.5).alias("score"), F.lit(None).cast("int").alias("predicted"))
 
     def judge(batches):
         for batch in batches:
@@ -149,6 +153,6 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the classifier does not reject."""
+    """The documents that the classifier does not reject; all if the labels cover only one class."""
     scores = score_quality(docs, read_table(spark, sf_dir, "labels"))
     return docs.join(scores.where("predicted = 0").select("doc_id").distinct(), "doc_id", "left_anti")

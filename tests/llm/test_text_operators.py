@@ -8,7 +8,7 @@ import pytest
 from bazaarflow.llm.chat import format_conversations, learned_text, parse_turns
 from bazaarflow.llm.decontamination import LEAST_WORDS, MASKS, benchmark_overlaps
 from bazaarflow.llm.fingerprints import PrefixHashes, compare_fingerprints
-from bazaarflow.llm.quality import score_quality
+from bazaarflow.llm.quality import good_documents, score_quality
 
 
 def test_prefix_hashes_answer_spans():
@@ -116,3 +116,10 @@ def test_quality_separates_held_out_rows(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
     assert {r.score for r in score_quality(rows, known.limit(0)).collect()} == {0.5}
     assert score_quality(rows.limit(0), known).collect() == []
+
+
+def test_without_bad_examples_all_documents_are_kept(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "some text"), (2, "$$ $$"), (3, None)], "doc_id long, text string")
+    for name, labels in (("one", [(1, 1), (2, 1)]), ("none", [])):
+        spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(str(tmp_path / name / "labels.parquet"))
+        assert sorted(r.doc_id for r in good_documents(spark, docs, str(tmp_path / name)).collect()) == [1, 2, 3]
