@@ -13,12 +13,12 @@ from bazaarflow.llm.hard_negatives import Remainders, hard_negatives
 SCHEMA = "vec_id long, label int, embedding array<double>, score string, anchor string"
 
 
-def plain(rows, scale=256):
+def plain(rows, scale=256, every=10):
     whole = {i: (label, [math.floor(scale * x) for x in v]) for i, label, v in rows
              if None not in (i, label, v) and None not in v and all(map(math.isfinite, v))}
     score = lambda a, b: sum(x * y for x, y in zip(whole[a][1], whole[b][1]))
     result = []
-    for a in (i for i in whole if i % 10 == 0):
+    for a in (i for i in whole if i % every == 0):
         ranked = sorted((-score(a, b), b) for b in whole)
         for high, p in [(-s, b) for s, b in ranked if b != a and whole[b][0] == whole[a][0]][:5]:
             fits = [(-s, b) for s, b in ranked if whole[b][0] != whole[a][0] and 80 * high <= -100 * s <= 100 * high]
