@@ -17,8 +17,9 @@ statistics (quartiles, global medians) are scalar subqueries.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarflow.functions import (
@@ -121,52 +122,62 @@ def clean_strict(orders: DataFrame, approx_rank_error: float | None = None) -> D
                      "unit_price", "discount", _amount().alias("sales_amount"))
 
 
-def impute_full(orders: DataFrame, approx_rank_error: float | None = None) -> DataFrame:
-    """Full cleaning up to (not including) outlier capping.
-
-    Nothing but the medians is stored: each later pass scans only the
-    columns that it needs.
-    """
-    df = parse_orders(orders).withColumn("unit_price", null_non_positive("unit_price"))
-    # Both medians come from the same groups and untouched inputs: one pass.
-    df = fill_group_median(df, ["unit_price", "quantity"], "category",
-                           approx_rank_error=approx_rank_error)
-    return df.withColumns({
-        "region": _region_default(True),
-        "discount": F.coalesce(F.col("discount"), F.lit(0.0)),
-        "quantity_before_winsor": F.col("quantity"),
-        "unit_price_before_winsor": F.col("unit_price"),
-    })
+class CleaningStatistics(NamedTuple):
+    """What the full cleaning fills gaps with and where it caps outliers."""
+    medians: DataFrame  # of quantity and unit_price per category
+    filled: DataFrame  # every value with gaps filled: name, value, n
+    fences: dict[str, dict[str, Column]]  # q1, q3, lower and upper per column
 
 
-def fences(df: DataFrame, cols: list[str], approx_rank_error: float | None = None,
-           k: float = 1.5) -> dict[str, dict[str, object]]:
-    """Quartiles and Tukey fences per column, as scalar-subquery columns.
+def full_statistics(orders: DataFrame, approx_rank_error: float | None = None, k: float = 1.5) -> CleaningStatistics:
+    """Category medians and Tukey fences of the full cleaning, from one pass over the orders.
 
-    All quartiles come from one aggregate, computed once.
+    Values are counted per category, gaps included.  The counts give the
+    medians; each gap then counts as its category's median, which gives the
+    quartiles.  With ``approx_rank_error`` values are not counted but sketched,
+    which takes a second pass.
     """
-    names = [(c, p, f"{c}_{n}") for c in cols for p, n in ((0.25, "q1"), (0.75, "q3"))]
+    number = {"quantity": parse_decimal("quantity"), "unit_price": null_non_positive(parse_decimal("unit_price"))}
+    values = orders.select("category", F.inline(F.array(*(
+        F.struct(F.lit(c).alias("name"), v.alias("value")) for c, v in number.items()))))
     if approx_rank_error is None:
-        agg = quantiles_by(df, [], {name: (c, p) for c, p, name in names})
+        counts = stored(values.groupBy("category", "name", "value").agg(F.count("*").alias("n")), "value-counts")
+        quantile = lambda v, p: F.percentile(v, F.lit(p), F.col("n"))
     else:
-        agg = df.agg(*[approx_quantile(c, p, approx_rank_error).alias(name) for c, p, name in names])
-    agg = measured(agg)
-    out = {}
-    for c in cols:
-        q1, q3 = agg.select(f"{c}_q1").scalar(), agg.select(f"{c}_q3").scalar()
-        out[c] = {"q1": q1, "q3": q3, "lower": q1 - F.lit(k) * (q3 - q1),
-                  "upper": q3 + F.lit(k) * (q3 - q1)}
-    return out
+        counts = values.withColumn("n", F.lit(1))
+        quantile = lambda v, p: approx_quantile(v, p, approx_rank_error)
+    of = lambda c, v: F.when(F.col("name") == c, F.col(v))
+    medians = measured(counts.where("category IS NOT NULL").groupBy("category").agg(
+        *(quantile(of(c, "value"), 0.5).alias(f"median_{c}") for c in number)))
+    filled = (counts.join(medians, "category", "left")
+              .select("name", F.coalesce("value", *(of(c, f"median_{c}") for c in number)).alias("value"), "n")
+              .where("value IS NOT NULL"))
+    quartiles = measured(filled.agg(*(quantile(of(c, "value"), p).alias(f"{c}_{q}")
+                                      for c in number for q, p in (("q1", 0.25), ("q3", 0.75)))))
+    fences = {}
+    for c in number:
+        q1, q3 = (quartiles.select(f"{c}_{q}").scalar() for q in ("q1", "q3"))
+        fences[c] = {"q1": q1, "q3": q3, "lower": q1 - k * (q3 - q1), "upper": q3 + k * (q3 - q1)}
+    return CleaningStatistics(medians, filled, fences)
+
+
+def impute_full(orders: DataFrame, statistics: CleaningStatistics) -> DataFrame:
+    """Full cleaning up to (not including) outlier capping."""
+    df = (parse_orders(orders).withColumn("unit_price", null_non_positive("unit_price"))
+          .join(statistics.medians, "category", "left"))
+    filled = {c: F.coalesce(c, f"median_{c}") for c in statistics.fences}
+    return df.withColumns({
+        **filled, **{f"{c}_before_winsor": value for c, value in filled.items()},
+        "region": _region_default(True),
+        "discount": F.coalesce(F.col("discount"), F.lit(0.0)),
+    }).drop(*(f"median_{c}" for c in filled))
 
 
 def clean_full(orders: DataFrame, approx_rank_error: float | None = None) -> DataFrame:
     """Full cleaning: impute, cap quantity and price at the fences, round, derive."""
-    df = impute_full(orders, approx_rank_error)
-    f = fences(df, ["quantity", "unit_price"], approx_rank_error)
-    capped = df.withColumns({
-        "quantity": clip_range("quantity", f["quantity"]["lower"], f["quantity"]["upper"]),
-        "unit_price": clip_range("unit_price", f["unit_price"]["lower"], f["unit_price"]["upper"]),
-    })
+    statistics = full_statistics(orders, approx_rank_error)
+    capped = impute_full(orders, statistics).withColumns(
+        {c: clip_range(c, f["lower"], f["upper"]) for c, f in statistics.fences.items()})
     rounded = capped.withColumn("quantity", round_half_even("quantity").cast("long"))
     return rounded.select(
         "order_id", "order_date", date_display("order_date").alias("order_date_display"),
@@ -216,44 +227,37 @@ def summarize_category_groups(full: DataFrame, codes: DataFrame) -> DataFrame:
                  (F.coalesce(F.sum(_cents("sales_amount")), F.lit(0)) / F.lit(100.0)).alias("total_sales")))
 
 
-def lookup_match_counts(full: DataFrame, codes: DataFrame) -> DataFrame:
+def lookup_match_counts(orders: DataFrame, codes: DataFrame) -> DataFrame:
+    """Rows that find their category in the code table, and those that do not."""
     marked = _codes(codes).select("category", F.lit(True).alias("__found"))
-    joined = lookup_join(full.select("category"), marked, "category", how="left")
+    joined = lookup_join(orders.select("category"), marked, "category", how="left")
     return joined.agg(F.count_if(F.col("__found").isNotNull()).alias("matched_rows"),
                       F.count_if(F.col("__found").isNull()).alias("unmatched_rows"))
 
 
-def iqr_fence_report(df_imputed: DataFrame, approx_rank_error: float | None = None,
-                     with_remaining: bool = True) -> DataFrame:
-    """Fences of the pre-capping quantity and price with counts outside them."""
-    cols = {"quantity": "quantity_before_winsor", "unit_price": "unit_price_before_winsor"}
-    src = df_imputed.select(*cols.values())
-    f = fences(src, list(cols.values()), approx_rank_error)
+def iqr_fence_report(statistics: CleaningStatistics, with_remaining: bool = True) -> DataFrame:
+    """Fences of quantity and price before capping, with the number of values outside them."""
     rows = []
-    for name, c in cols.items():
-        lo, hi = f[c]["lower"], f[c]["upper"]
-        v = F.col(c)
-        capped = clip_range(v, lo, hi)
-        fields = [F.lit(name).alias("column_name"),
-                  f[c]["q1"].cast("double").alias("q1"), f[c]["q3"].cast("double").alias("q3"),
-                  lo.cast("double").alias("lower_fence"), hi.cast("double").alias("upper_fence"),
-                  F.count_if((v < lo) | (v > hi)).alias("outlier_count")]
+    for name, f in statistics.fences.items():
+        outside = lambda v: F.coalesce(F.sum(F.when(
+            (F.col("name") == name) & ((v < f["lower"]) | (v > f["upper"])), F.col("n"))), F.lit(0)).cast("long")
+        value = F.col("value")
+        fields = [F.lit(name).alias("column_name"), f["q1"].alias("q1"), f["q3"].alias("q3"),
+                  f["lower"].alias("lower_fence"), f["upper"].alias("upper_fence"),
+                  outside(value).alias("outlier_count")]
         if with_remaining:
-            fields.append(F.count_if((capped < lo) | (capped > hi)).alias("remaining_count"))
+            fields.append(outside(clip_range(value, f["lower"], f["upper"])).alias("remaining_count"))
         rows.append(F.struct(*fields))
-    return src.agg(F.array(*rows).alias("r")).select(F.explode("r").alias("s")).select("s.*")
+    return statistics.filled.agg(F.array(*rows).alias("r")).select(F.explode("r").alias("s")).select("s.*")
 
 
-def changed_by_capping(full_uncapped: DataFrame) -> DataFrame:
+def changed_by_capping(orders: DataFrame) -> DataFrame:
     """Rows whose quantity or price the capping changed, before and after."""
-    f = fences(full_uncapped, ["quantity", "unit_price"])
-    capped = full_uncapped.select(
-        "order_id",
-        F.col("quantity_before_winsor").alias("quantity_before"),
-        clip_range("quantity", f["quantity"]["lower"], f["quantity"]["upper"]).alias("quantity_after"),
-        F.col("unit_price_before_winsor").alias("unit_price_before"),
-        clip_range("unit_price", f["unit_price"]["lower"], f["unit_price"]["upper"]).alias("unit_price_after"),
-    )
+    statistics = full_statistics(orders)
+    imputed = impute_full(orders, statistics)
+    capped = imputed.select("order_id", *(
+        column for c, f in statistics.fences.items()
+        for column in (F.col(c).alias(f"{c}_before"), clip_range(c, f["lower"], f["upper"]).alias(f"{c}_after"))))
     return capped.filter(~F.col("quantity_before").eqNullSafe(F.col("quantity_after"))
                          | ~F.col("unit_price_before").eqNullSafe(F.col("unit_price_after")))
 
@@ -425,18 +429,17 @@ def approx_category_median(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_iqr_fences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quartiles and Tukey fences of quantity and price in the full cleaning, with counts outside.
     """
-    return iqr_fence_report(impute_full(_orders(spark, tables_dir)))
+    return iqr_fence_report(full_statistics(_orders(spark, tables_dir)))
 
 
 def approx_iqr_fences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tukey fences from sketch quartiles (rank error 0.001), with counts outside them."""
-    return iqr_fence_report(impute_full(_orders(spark, tables_dir)), approx_rank_error=0.001,
-                            with_remaining=False)
+    return iqr_fence_report(full_statistics(_orders(spark, tables_dir), approx_rank_error=0.001), with_remaining=False)
 
 
 def winsorize_changed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows whose quantity or price the full cleaning capped, before and after."""
-    return changed_by_capping(impute_full(_orders(spark, tables_dir)))
+    return changed_by_capping(_orders(spark, tables_dir))
 
 
 def region_category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -458,8 +461,11 @@ def category_group_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_lookup_match(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned rows that find their category in the code table, and those that do not."""
-    return lookup_match_counts(sales_clean_full(spark, tables_dir),
+    """Order rows that find their category in the code table, and those that do not.
+
+    No cleaning changes the category, so only that column is read.
+    """
+    return lookup_match_counts(_orders(spark, tables_dir),
                                read_table(spark, tables_dir, "category_codes"))
 
 

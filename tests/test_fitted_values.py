@@ -36,7 +36,8 @@ def test_sketch_quartiles_lie_within_their_rank_error(spark, sf001):
 
 
 def test_sketch_fences_follow_from_quartiles_of_filled_orders(spark, sf001):
-    filled = sales.impute_full(spark.read.parquet(f"{sf001}/shop_orders.parquet")).toPandas()
+    orders = spark.read.parquet(f"{sf001}/shop_orders.parquet")
+    filled = sales.impute_full(orders, sales.full_statistics(orders)).toPandas()
     for row in sales.approx_iqr_fences(spark, sf001).collect():
         values = sorted(filled[row.column_name].dropna().astype(float))
         assert _near_rank(values, row.q1, 0.25, 0.001) and _near_rank(values, row.q3, 0.75, 0.001)

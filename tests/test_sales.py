@@ -7,7 +7,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from bazaarflow.plans import health, sales
+from bazaarflow.plans import health, sales, sales_sql
+from bazaarflow.session import run_dir
+from bazaarflow.sources import read_csv_text
+from tests.conftest import assert_same_rows, duck
 
 COLS = "order_id string, order_date string, region string, category string, " \
        "quantity string, unit_price string, discount string"
@@ -17,17 +20,6 @@ def _orders(spark, rows):
     return spark.createDataFrame(rows, COLS)
 
 
-def test_strict_cleaning_sample(spark):
-    # Made-up three-row export: a missing price, a missing region, a bad discount.
-    rows = [("A", "2025-01-01", "North", "Food", "2", "1000", "0.1"),
-            ("B", "2025-01-02", None, "Food", "1", None, None),
-            ("C", "2025-01-03", "", "Food", "3", "-5", "1.5")]
-    got = {r.order_id: r for r in sales.clean_strict(_orders(spark, rows)).collect()}
-    assert got["B"].unit_price == 1000.0 and got["B"].region == "Unknown"
-    assert got["A"].sales_amount == pytest.approx(1800.0)
-    assert got["C"].discount == 1.0 and got["C"].region == "Unknown"
-
-
 def test_strict_drops_incomplete_and_uses_global_median(spark):
     rows = [("A", "2025-01-01", "R", "X", "1", "100", "0"),
             ("B", "2025-01-01", "R", "Y", "1", None, "0"),     # Y has no price: global median
@@ -55,7 +47,7 @@ def test_full_cleaning_rounds_after_capping(spark):
     assert got["O8"].quantity == 16 and got["O8"].quantity_before_winsor == 1000.0
     assert got["O0"].region == "Unknown" and got["O0"].discount == 0.0
     assert got["O8"].sales_amount == 160.0
-    changed = sales.changed_by_capping(sales.impute_full(_orders(spark, rows))).collect()
+    changed = sales.changed_by_capping(_orders(spark, rows)).collect()
     assert [(r.order_id, r.quantity_after) for r in changed] == [("O8", 15.5)]
 
 
@@ -90,23 +82,6 @@ def test_lookup_match_law(spark, sf001):
     assert m.matched_rows + m.unmatched_rows == sales.sales_clean_full(spark, sf001).count()
 
 
-def test_health_analysis_on_three_days(spark):
-    rows = [("A", "2025-01-01", "R", "X", "1", "100", "0"),
-            ("B", "2025-01-02", "R", "X", "2", "100", "0"),
-            ("C", "2025-01-03", "R", "Y", "3", "100", "0")]
-    strict = sales.clean_strict(_orders(spark, rows))
-    daily = health.daily_totals(health.health_facts(strict))
-    assert daily.count() == 3
-    period = health.period_totals(strict)
-    status = health.health_row(period, health.anomalies(health.with_zscore(daily))).first()
-    assert status.status in {"normal", "warning", "danger"}
-    assert period.first().change_pct is None
-    lines = health.briefing_lines(period, health.movers(health.period_totals_by(strict, "category")),
-                                  health.anomalies(health.with_zscore(daily))).collect()
-    assert lines[0].sentence.startswith("Overall change is undefined")
-    assert [r.line for r in lines] == list(range(1, len(lines) + 1)) and len(lines) <= 3
-
-
 def test_briefing_formats_signed_percentages(spark, sf001):
     lines = [r.sentence for r in health.briefing(spark, sf001).orderBy("line").collect()]
     assert lines[0].startswith("Sales over the last 30 days ")
@@ -116,7 +91,6 @@ def test_briefing_formats_signed_percentages(spark, sf001):
 
 
 def test_sales_health_snapshot_keeps_runs(spark, sf001):
-    from bazaarflow.session import run_dir
     out = run_dir(spark, "test-health")
     first = health.sales_health(spark, sf001, out, stamp="20250101_000000").first()
     health.sales_health(spark, sf001, out, stamp="20250102_000000")
@@ -135,7 +109,6 @@ def test_empty_cleaned_table_fails(spark, tmp_path):
 
 
 def test_report_sections_and_round_trip(spark, sf001):
-    from bazaarflow.session import run_dir
     out = run_dir(spark, "test-report")
     report = sales.sales_report(spark, sf001, out, stamp="20250101_000000")
     sections = {r.section for r in report.collect()}
@@ -173,6 +146,23 @@ def test_periods_end_on_the_latest_order(spark):
     assert daily == {1: (1, 120), 4: (1, 30), 5: (2, 1150)}
 
 
+def test_status_and_briefing_of_two_months(spark):
+    # Made up: Kitchen doubles from one 30-day period to the next, Garden halves.
+    start = dt.date(2025, 3, 1)
+    sold = {"Kitchen": (10, 20), "Garden": (40, 20)}
+    rows = [(f"{name}{day}", str(start + dt.timedelta(day)), "Harbor", name, "1", str(price[day // 30]), "0")
+            for name, price in sold.items() for day in range(60)]
+    facts = health.health_facts(sales.clean_strict(_orders(spark, rows)))
+    period, odd_days = health.period_totals(facts), health.anomalies(health.with_zscore(health.daily_totals(facts)))
+    assert (period.first().current_sales, period.first().previous_sales) == (1200, 1500)
+    assert odd_days.count() == 0
+    assert health.health_row(period, odd_days).first().status == "danger"
+    lines = health.briefing_lines(period, health.movers(health.period_totals_by(facts, "category")), odd_days)
+    told = [r.sentence for r in lines.orderBy("line").collect()]
+    assert told == ["Sales over the last 30 days fell 20.0% against the previous period.",
+                    "Best category: Kitchen (+100.0%).", "Weakest category: Garden (-50.0%)."]
+
+
 def test_region_called_total_keeps_its_own_row(spark):
     rows = spark.createDataFrame([("Total", "Toys", 5.0), ("Harbor", "Toys", 10.0)],
                                  "region string, category string, sales_amount double")
@@ -185,8 +175,26 @@ def test_sketch_mode_keeps_rows_and_caps_inside_fences(spark, sf001):
     orders = spark.read.parquet(f"{sf001}/shop_orders.parquet")
     approx = sales.clean_full(orders, approx_rank_error=0.001)
     assert approx.count() == orders.count()
-    imputed = sales.impute_full(orders, approx_rank_error=0.001)
-    report = {r.column_name: r for r in sales.iqr_fence_report(imputed, 0.001).collect()}
+    report = {r.column_name: r for r in sales.iqr_fence_report(sales.full_statistics(orders, 0.001)).collect()}
     got = approx.agg(F.max("unit_price"), F.min("unit_price")).first()
     assert report["unit_price"].lower_fence <= got[1] and got[0] <= report["unit_price"].upper_fence
     assert report["quantity"].remaining_count == 0
+
+
+def test_full_cleaning_writes_what_the_tables_state(spark, sf001):
+    out = run_dir(spark, "test-clean")
+    sales.clean_sales_full(spark, sf001, out)
+    read = lambda name: read_csv_text(spark, f"{out}/{name}", multi_line=True)
+    for name, sql in {"sales_cleaned": sales_sql.SALES_CLEAN_FULL_SQL,
+                      "sales_group_summary": sales_sql.REGION_CATEGORY_SUMMARY_SQL,
+                      "sales_pivot": sales_sql.SALES_PIVOT_SQL,
+                      "category_group_summary": sales_sql.CATEGORY_GROUP_SUMMARY_SQL}.items():
+        want = duck(sf001).execute(sql)
+        columns = [d[0] for d in want.description]
+        types = {d[0]: "double" if str(d[1]) in ("DOUBLE", "BIGINT", "INTEGER", "HUGEINT") else "string"
+                 for d in want.description}
+        written = read(name)
+        assert written.columns == columns
+        as_written = written.select(*(F.nullif(F.col(c), F.lit("")).cast(types[c]).alias(c) for c in columns))
+        text = ", ".join(f"nullif({c}::VARCHAR, '') AS {c}" if types[c] == "string" else f"{c}::DOUBLE AS {c}" for c in columns)
+        assert_same_rows(as_written, f"SELECT {text} FROM ({sql.rstrip().rstrip(';')})", sf001)
