@@ -78,7 +78,7 @@ def parse_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def _region_default(blank_counts_as_missing: bool):
+def region_or_unknown(blank_counts_as_missing: bool):
     region = F.col("region")
     missing = region.isNull() | (is_blank(region) if blank_counts_as_missing else (region == ""))
     return F.when(missing, F.lit(UNKNOWN)).otherwise(region)
@@ -101,7 +101,7 @@ def clean_light(orders: DataFrame, approx_rank_error: float | None = None) -> Da
     })
     df = fill_group_median(df, "unit_price", "category", approx_rank_error=approx_rank_error)
     return df.select(
-        "order_id", "order_date", _region_default(False).alias("region"), "category",
+        "order_id", "order_date", region_or_unknown(False).alias("region"), "category",
         "quantity", "unit_price", "discount", _amount().alias("sales_amount"))
 
 
@@ -112,7 +112,7 @@ def clean_strict(orders: DataFrame, approx_rank_error: float | None = None) -> D
         "quantity": null_non_positive("quantity"),
         "unit_price": null_non_positive("unit_price"),
         "discount": clip_range(F.coalesce(F.col("discount"), F.lit(0.0)), 0.0, 1.0),
-        "region": _region_default(False),
+        "region": region_or_unknown(False),
         "category": F.coalesce(F.col("category"), F.lit(UNKNOWN)),
     })
     df = fill_group_median(df, "unit_price", "category", approx_rank_error=approx_rank_error)
@@ -168,7 +168,7 @@ def impute_full(orders: DataFrame, statistics: CleaningStatistics) -> DataFrame:
     filled = {c: F.coalesce(c, f"median_{c}") for c in statistics.fences}
     return df.withColumns({
         **filled, **{f"{c}_before_winsor": value for c, value in filled.items()},
-        "region": _region_default(True),
+        "region": region_or_unknown(True),
         "discount": F.coalesce(F.col("discount"), F.lit(0.0)),
     }).drop(*(f"median_{c}" for c in filled))
 

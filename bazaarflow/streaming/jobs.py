@@ -10,17 +10,21 @@ row is lost or counted twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaarflow.functions import round_half_even
 from bazaarflow.plans.events import summarize_events
 from bazaarflow.plans.fetch import outcome_state, outcomes_from_state
 from bazaarflow.plans.logs import dimension_pairs, with_headline_rows
 from bazaarflow.plans.products import newest_products
+from bazaarflow.plans.running import hourly_sums, price_sums, report_from_price_sums
 from bazaarflow.plans.sales import clean_light, report_table, sales_facts
 from bazaarflow.session import run_dir
 from bazaarflow.sources import table_path
-from bazaarflow.streaming.sinks import BATCH_COL, latest_per_key, run_available, write_batch_partition
+from bazaarflow.streaming.sinks import BATCH_COL, KeyedTable, run_available, write_batch_partition
 
 
 def _stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None) -> DataFrame:
@@ -49,36 +53,83 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
-def _dirs(spark: SparkSession, work_dir: str | None, name: str) -> tuple[str, str]:
-    base = (work_dir or run_dir(spark, name)).rstrip("/")
-    return f"{base}/checkpoint", f"{base}/output"
+def _keep_current(running: DataFrame, keys: list[str], work_dir: str,
+                  after_batch: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
+    """Run a streaming aggregate over all that is there and return its current rows.
+
+    ``after_batch`` is called once the batch's changes are in the table.
+    """
+    base = work_dir.rstrip("/")
+    table = KeyedTable(f"{base}/output", keys, running.schema)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.write(batch, batch_id)
+        if after_batch:
+            after_batch(table.read(batch.sparkSession, before=batch_id + 1), batch_id)
+
+    query = (running.writeStream.outputMode("update").option("checkpointLocation", f"{base}/checkpoint")
+             .foreachBatch(store).trigger(availableNow=True).start())
+    run_available(query)
+    return table.read(running.sparkSession)
 
 
 def run_event_summary_stream(spark: SparkSession, source: str, work_dir: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep per-type event counts, sums and means current; return the current table."""
-    schema = spark.read.parquet(source).schema
-    ckpt, out = _dirs(spark, work_dir, "stream_event_summary")
-    agg = summarize_events(_stream(spark, source, schema, max_files_per_trigger))
-    query = (agg.writeStream.outputMode("update").option("checkpointLocation", ckpt)
-             .foreachBatch(lambda df, bid: write_batch_partition(df, bid, out))
-             .trigger(availableNow=True).start())
-    run_available(query)
-    return latest_per_key(spark, out, ["event_type"], ["event_count", "total_amount", "avg_amount"])
+    rows = _stream(spark, source, spark.read.parquet(source).schema, max_files_per_trigger)
+    return _keep_current(summarize_events(rows), ["event_type"], work_dir)
 
 
 def run_log_count_stream(spark: SparkSession, source: str, work_dir: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the log report's running counts (plus per-address counts) current."""
-    schema = spark.read.parquet(source).schema
-    ckpt, out = _dirs(spark, work_dir, "stream_log_counts")
-    pairs = dimension_pairs(_stream(spark, source, schema, max_files_per_trigger), with_ip=True)
-    agg = pairs.groupBy("dimension", "key").agg(F.count(F.lit(1)).alias("requests"))
-    query = (agg.writeStream.outputMode("update").option("checkpointLocation", ckpt)
-             .foreachBatch(lambda df, bid: write_batch_partition(df, bid, out))
-             .trigger(availableNow=True).start())
+    rows = _stream(spark, source, spark.read.parquet(source).schema, max_files_per_trigger)
+    counts = dimension_pairs(rows, with_ip=True).groupBy("dimension", "key").agg(F.count(F.lit(1)).alias("requests"))
+    return with_headline_rows(_keep_current(counts, ["dimension", "key"], work_dir))
+
+
+def run_live_sales_stream(spark: SparkSession, source: str, work_dir: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the sales report by category and region current as orders arrive.
+
+    Every batch adds to sums per region, category and price, and the report is
+    stored anew from these sums; no order is read twice.
+    """
+    rows = _stream(spark, source, spark.read.parquet(source).schema, max_files_per_trigger)
+    report = KeyedTable(f"{work_dir.rstrip('/')}/report", ["section", "key"],
+                        report_from_price_sums(price_sums(spark.read.parquet(source))).schema)
+    sums = _keep_current(price_sums(rows), ["region", "category", "unit_price"], work_dir,
+                         lambda current, batch_id: report.write(report_from_price_sums(current), batch_id))
+    return report_from_price_sums(sums)
+
+
+def run_hourly_sales_stream(spark: SparkSession, source: str, work_dir: str,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Publish purchases and refunds per hour while events arrive, however late.
+
+    An hour is published with the first batch that holds one of its sales.  What
+    a later batch changes is also written to the table of corrections:
+    hour_start and the difference of each figure.
+    """
+    base = work_dir.rstrip("/")
+    running = hourly_sums(_stream(spark, source, spark.read.parquet(source).schema, max_files_per_trigger))
+    hours = KeyedTable(f"{base}/hours", ["hour_start"], running.schema)
+    figures = [c for c in running.columns if c != "hour_start"]
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        published = hours.read(batch.sparkSession, before=batch_id).withColumnsRenamed({c: f"old_{c}" for c in figures})
+        changes = (batch.join(published, "hour_start")
+                   .select("hour_start", *((F.col(c) - F.col(f"old_{c}")).alias(c) for c in figures))
+                   .where(" OR ".join(f"{c} != 0" for c in figures)))
+        write_batch_partition(changes, batch_id, f"{base}/corrections")
+        hours.write(batch, batch_id)
+        batch.unpersist()
+
+    query = (running.writeStream.outputMode("update").option("checkpointLocation", f"{base}/checkpoint")
+             .foreachBatch(publish).trigger(availableNow=True).start())
     run_available(query)
-    return with_headline_rows(latest_per_key(spark, out, ["dimension", "key"], ["requests"]))
+    return hours.read(spark).withColumn("net_amount", round_half_even("net_amount", 2))
 
 
 def run_report_refresh_stream(spark: SparkSession, source: str, work_dir: str,
@@ -112,29 +163,15 @@ def run_report_refresh_stream(spark: SparkSession, source: str, work_dir: str,
 def run_fetch_outcome_stream(spark: SparkSession, source: str, work_dir: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep each product's collection outcome current as attempt rows arrive."""
-    schema = spark.read.parquet(source).schema
-    ckpt, out = _dirs(spark, work_dir, "stream_fetch_outcomes")
-    state = outcome_state(_stream(spark, source, schema, max_files_per_trigger))
-    query = (state.writeStream.outputMode("update").option("checkpointLocation", ckpt)
-             .foreachBatch(lambda df, bid: write_batch_partition(df, bid, out))
-             .trigger(availableNow=True).start())
-    run_available(query)
-    latest = latest_per_key(spark, out, ["item_id"],
-                            ["succeeded", "success_attempt", "attempts", "last_outcome"])
-    return outcomes_from_state(latest)
+    rows = _stream(spark, source, spark.read.parquet(source).schema, max_files_per_trigger)
+    return outcomes_from_state(_keep_current(outcome_state(rows), ["item_id"], work_dir))
 
 
 def run_catalogue_stream(spark: SparkSession, source: str, work_dir: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the newest valid record of each product current as fetched records arrive."""
-    schema = spark.read.parquet(source).schema
-    ckpt, out = _dirs(spark, work_dir, "stream_product_catalogue")
-    newest = newest_products(_stream(spark, source, schema, max_files_per_trigger))
-    query = (newest.writeStream.outputMode("update").option("checkpointLocation", ckpt)
-             .foreachBatch(lambda df, bid: write_batch_partition(df, bid, out))
-             .trigger(availableNow=True).start())
-    run_available(query)
-    return latest_per_key(spark, out, ["id"], ["name", "category", "price", "fetched_at"])
+    rows = _stream(spark, source, spark.read.parquet(source).schema, max_files_per_trigger)
+    return _keep_current(newest_products(rows), ["id"], work_dir)
 
 
 def stream_product_catalogue(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -162,3 +199,14 @@ def stream_log_counts(spark: SparkSession, tables_dir: str, work_dir: str | None
 def stream_report_refresh(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     return run_report_refresh_stream(spark, table_path(tables_dir, "shop_orders"),
                                      work_dir or run_dir(spark, "stream_report_refresh"))
+
+
+def live_sales_report(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Sales in total, by category and by region, kept current while orders arrive as a stream."""
+    return run_live_sales_stream(spark, table_path(tables_dir, "shop_orders"), work_dir or run_dir(spark, "live_sales_report"))
+
+
+def stream_hourly_sales(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Purchases and refunds per hour, published while events arrive and corrected when some are late."""
+    return run_hourly_sales_stream(spark, table_path(tables_dir, "shop_events"),
+                                   work_dir or run_dir(spark, "stream_hourly_sales"))

@@ -6,11 +6,13 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
-from bazaarflow.plans import events, fetch, logs, products, sales
+from bazaarflow.plans import events, fetch, logs, products, running, sales
 from bazaarflow.session import local_path, run_dir
 from bazaarflow.streaming import jobs
-from tests.conftest import _norm, _sort_key, rows_equal
+from bazaarflow.streaming.sinks import KeyedTable
+from tests.conftest import _norm, _sort_key, assert_same_rows, rows_equal
 
 
 def _rows(df):
@@ -80,6 +82,49 @@ def test_report_refresh_final_snapshot_equals_batch(spark, sf001):
     assert batches == {0, 1, 2}
 
 
+@pytest.mark.parametrize("kind", ["orders", "hours"])
+def test_live_reports_equal_reference_after_restart(spark, odd, kind):
+    table, run, sql = {"orders": ("shop_orders", jobs.run_live_sales_stream, running.LIVE_SALES_SQL),
+                       "hours": ("shop_events", jobs.run_hourly_sales_stream, running.HOURLY_SALES_SQL)}[kind]
+    base = run_dir(spark, f"test-live-{kind}")
+    staged, landing, files = _landing_parts(spark, f"{odd}/{table}.parquet", 3, base)
+    _land(staged, landing, files[:2])
+    run(spark, landing, f"{base}/work", max_files_per_trigger=1)
+    _land(staged, landing, files[2:])
+    assert_same_rows(run(spark, landing, f"{base}/work"), sql, odd)
+    if kind == "orders":
+        stored = KeyedTable(f"{base}/work/report", ["section", "key"], run(spark, landing, f"{base}/work").schema)
+        assert_same_rows(stored.read(spark), sql, odd)
+    else:
+        first = spark.read.parquet(f"{base}/work/hours/changes/0").groupBy("hour_start").agg(
+            *(F.min_by(c, "batch_id").alias(c) for c in ("purchases", "refunds", "net_amount")))
+        corrections = spark.read.parquet(f"{base}/work/corrections")
+        assert corrections.count() > 0
+        total = first.unionByName(corrections.drop("batch_id")).groupBy("hour_start").agg(
+            *(F.sum(c).alias(c) for c in ("purchases", "refunds", "net_amount")))
+        assert_same_rows(total, sql, odd)
+
+
+def test_folded_table_survives_a_stop_at_any_step(spark, monkeypatch):
+    rows = lambda *pairs: spark.createDataFrame(pairs, "k string, v long")
+    table = KeyedTable(run_dir(spark, "test-folded"), ["k"], rows(("a", 1)).schema, fold_after=2)
+    now = lambda **when: {r.k: r.v for r in table.read(spark, **when).collect()}
+    assert now() == {}
+    table.write(rows(("a", 1), (None, 1)), 0)
+    with monkeypatch.context() as stopped:  # after the changes, before the base
+        stopped.setattr(KeyedTable, "read", lambda *a, **b: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            table.write(rows(("b", 2)), 1)
+    assert now() == {"a": 1, None: 1, "b": 2}
+    for _ in range(2):  # the batch is replayed, once after its base was listed
+        table.write(rows(("b", 2)), 1)
+        assert now() == {"a": 1, None: 1, "b": 2} and now(before=1) == {"a": 1, None: 1}
+    table.write(rows(("a", 3)), 2)
+    assert now() == {"a": 3, None: 1, "b": 2} and now(before=2)["a"] == 1
+    table.write(rows(("c", 4)), 3)
+    assert now() == {"a": 3, None: 1, "b": 2, "c": 4}
+
+
 def test_table_stream_entry_points(spark, sf001):
     got = jobs.stream_event_summary(spark, sf001)
     _same(got, events.event_summary(spark, sf001))
