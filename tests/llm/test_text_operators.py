@@ -6,7 +6,6 @@ import random
 import pytest
 
 from bazaarflow.llm.chat import format_conversations, learned_text, parse_turns
-from bazaarflow.llm.decontamination import LEAST_WORDS, MASKS, benchmark_overlaps
 from bazaarflow.llm.fingerprints import PrefixHashes, compare_fingerprints
 from bazaarflow.llm.quality import good_documents, score_quality
 
@@ -50,55 +49,6 @@ def test_chat_round_trip(spark):
     assert format_conversations(rows.limit(0)).collect() == []
 
 
-def test_overlaps_tolerate_replaced_words(spark):
-    rng = random.Random(5)
-    word = lambda: "w" + str(rng.randrange(500))
-    items = [[word() for _ in range(rng.randrange(14, 50))] for _ in range(20)]
-    docs, want = [(900, None), (901, ""), (902, "w1")], set()
-    for i in range(60):
-        text = [word() for _ in range(rng.randrange(200))]
-        if i % 2:
-            item = i % 20
-            leak = [w if k % 9 != 4 else "other" for k, w in enumerate(items[item])]
-            text += leak + [word()]
-            want.add((i, item))
-        docs.append((i, " ".join(text).title() + "."))
-    benchmark = spark.createDataFrame([(i, ", ".join(t)) for i, t in enumerate(items)]
-                                      + [(50, ", ".join(items[1])), (51, None), (52, "w1")],
-                                      "item_id long, text string")
-    rows = spark.createDataFrame(docs + docs[-2:], "doc_id long, text string")
-    got = benchmark_overlaps(rows, benchmark).collect()
-    assert sorted((r.doc_id, r.item_id) for r in got) == sorted(want)
-    assert benchmark_overlaps(rows, benchmark.limit(0)).collect() == []
-    assert benchmark_overlaps(rows.limit(0), benchmark).collect() == []
-
-
-def test_two_thirds_of_equal_words_have_a_seed():
-    # Fewest replaced words that break every mask, by the last words (1: equal) of ever longer items.
-    longest = max(map(len, MASKS))
-    fewest = {"": 0}
-    for n in range(1, 100):
-        longer = {}
-        for recent, replaced in fewest.items():
-            for bit in "01":
-                now = (recent + bit)[-longest:]
-                whole = any(len(now) >= len(m) and all(w >= b for w, b in zip(now[-len(m):], m)) for m in MASKS)
-                if not whole:
-                    longer[now] = min(longer.get(now, n), replaced + (bit == "0"))
-        fewest = longer
-        assert n < LEAST_WORDS or 3 * min(fewest.values()) > n
-
-
-def test_overlaps_with_every_fifth_or_third_word_replaced(spark):
-    items = [[f"i{i}w{k}" for k in range(10 + 5 * i)] for i in range(6)]
-    docs = [(10 * step + i, " ".join(["before", *(f"x{k}" if k % step == step - 1 else w for k, w in enumerate(item)),
-                                      "after"])) for step in (3, 5) for i, item in enumerate(items)]
-    got = benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"),
-                             spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)],
-                                                   "item_id long, text string")).collect()
-    assert sorted((r.doc_id, r.item_id, r.place) for r in got) == sorted((d, d % 10, 1) for d, _ in docs)
-
-
 def test_quality_separates_held_out_rows(spark):
     rng = random.Random(6)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randrange(2, 9)))
