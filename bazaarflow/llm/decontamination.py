@@ -18,13 +18,14 @@ MASKS = ("111", "1101", "11001", "10101")
 WHOLE_TEXT = 5  # items of fewer words are found only where they are the whole text
 EXACT = 10  # items of fewer words are found only word for word
 LEAST_SHARE = 0.5  # of a longer item's words, in place
-# Scripts written without spaces: each character counts as a word.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+# Scripts written without spaces, from Thai to Khmer, and kana and Han: each character counts as a word.
+UNSPACED = "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
+MAY_BE_UNSPACED = "[\u0e00-\U0003ffff]"  # quickly told apart
 
 
 def _hashed_words(text: str) -> Column:
     """Hashes of the words of a text, without case, white space and punctuation."""
-    spaced = F.when(F.rlike(text, F.lit(UNSPACED)), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(F.col(text))
+    spaced = F.when(F.rlike(text, F.lit(MAY_BE_UNSPACED)), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(F.col(text))
     words = F.array_remove(F.split(F.lower(spaced), r"[\s\p{Punct}]+"), "")
     return F.transform(words, lambda w: F.xxhash64(w))
 
