@@ -15,13 +15,14 @@ import inspect
 from pyspark.sql import SparkSession
 
 from bazaarflow.plans import (
-    churn, churn_models, customers, events, fetch, forecast, health, logs, products, sales, users,
+    categories, churn, churn_models, customers, events, fetch, forecast, health, logs, products, sales, survival,
+    traffic, users,
 )
-from bazaarflow.session import DEFAULT_CONF
+from bazaarflow.session import DEFAULT_CONF, temporary_tables
 from bazaarflow.streaming import jobs as streaming
 
 MODULES = [events, customers, logs, sales, health, forecast, fetch, products, users, churn, churn_models,
-           streaming]
+           survival, traffic, categories, streaming]
 
 
 def job_functions() -> dict:
@@ -49,11 +50,12 @@ def main(argv: list[str] | None = None) -> None:
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    result = available[args.job](spark, args.tables_dir)
-    if args.out:
-        result.write.mode("overwrite").parquet(args.out)
-    else:
-        result.show(args.show, truncate=False)
+    with temporary_tables(spark):
+        result = available[args.job](spark, args.tables_dir)
+        if args.out:
+            result.write.mode("overwrite").parquet(args.out)
+        else:
+            result.show(args.show, truncate=False)
 
 
 if __name__ == "__main__":

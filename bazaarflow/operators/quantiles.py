@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bazaarflow.session import stored
+
 
 def exact_quantile(col, p: float) -> Column:
     """Linearly interpolated quantile at position ``p * (n - 1)`` of the sorted values."""
@@ -56,3 +58,27 @@ def quantiles_by(df: DataFrame, keys: list[str], specs: dict[str, tuple[str, flo
     aggs = [F.percentile(F.when(F.col("__col") == c, F.col("__v")), F.lit(p), F.col("__n")).alias(name)
             for name, (c, p) in specs.items()]
     return counts.groupBy(*keys).agg(*aggs)
+
+
+def quantile_by_ranges(counts: DataFrame, key: str, value: str, n: str, p: float) -> DataFrame:
+    """The exact interpolated quantile of each key, where nearly all values differ.
+
+    ``counts`` has each key and value once, and in ``n`` how often it occurs.
+    Values are dealt in ranges.  The ranges' totals show which of them holds the
+    rank in question, and only its values are counted through, so no task ever
+    sees all values of a key.
+    """
+    dealt = stored(counts.select(key, value, n).repartitionByRange(key, value)
+                   .withColumn("range", F.spark_partition_id()), "value-ranges")
+    ranges = Window.partitionBy(key)
+    up_to = F.sum("held").over(ranges.orderBy("range"))
+    rank = p * (F.sum("held").over(ranges) - 1)
+    totals = (dealt.groupBy(key, "range").agg(F.sum(n).alias("held"))
+              .select(key, "range", (up_to - F.col("held")).alias("before"), up_to.alias("up_to"), rank.alias("rank"))
+              .where("before <= ceil(rank) AND up_to > floor(rank)"))
+    upper = F.col("before") + F.sum(n).over(Window.partitionBy(key, "range").orderBy(value))
+    at = lambda place: F.min(F.when(F.col("upper") > place, F.col(value)))
+    low, high = at(F.floor("rank")), at(F.ceil("rank"))
+    return (dealt.join(totals, [key, "range"]).withColumn("upper", upper)
+            .groupBy(key).agg(low.alias("low"), high.alias("high"), F.first("rank").alias("rank"))
+            .select(key, (F.col("low") + (F.col("rank") - F.floor("rank")) * (F.col("high") - F.col("low"))).alias("quantile")))

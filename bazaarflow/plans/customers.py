@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bazaarflow.functions import normalize_lower, round_half_even
+from bazaarflow.operators.quantiles import quantile_by_ranges
 from bazaarflow.session import stored
 from bazaarflow.sources import read_table
 
@@ -34,9 +35,11 @@ def funnel(events: DataFrame) -> DataFrame:
             F.lit(step).alias("step"), seconds.cast("double").alias("seconds")))
 
     counted = (users.select(F.inline(F.array_compact(F.array(*map(reached, range(1, 5))))))
-               .groupBy("step", "seconds").agg(F.count(F.lit(1)).alias("n"))
-               .groupBy("step").agg(F.sum("n").alias("users"),
-                                    F.percentile("seconds", 0.5, F.col("n")).alias("median_seconds")))
+               .groupBy("step", "seconds").agg(F.count(F.lit(1)).alias("n")))
+    counted = stored(counted, "step-times")
+    medians = quantile_by_ranges(counted.where("seconds IS NOT NULL"), "step", "seconds", "n", 0.5)
+    counted = (counted.groupBy("step").agg(F.sum("n").alias("users"))
+               .join(medians.withColumnRenamed("quantile", "median_seconds"), "step", "left"))
     steps = events.sparkSession.range(1, 5).select(
         F.col("id").cast("int").alias("step"),
         F.element_at(F.array(*map(F.lit, FUNNEL)), F.col("id").cast("int")).alias("event_type"))
@@ -80,6 +83,21 @@ def buyer_values(events: DataFrame) -> DataFrame:
         F.when(others > 0, F.col("below") / others * 100).otherwise(0.0).alias("buyers_below_pct"))
 
 
+def retention(events: DataFrame) -> DataFrame:
+    """Per week of first activity, the users still active in each later week.
+
+    Events are first reduced to one row per user and week.
+    """
+    week = F.trunc(F.to_date("ts"), "week")
+    active = events.select("user_id", week.alias("week")).distinct()
+    cohort = F.min("week").over(Window.partitionBy("user_id"))
+    counts = active.withColumn("cohort_week", cohort).groupBy("cohort_week", "week").agg(F.count("*").alias("active_users"))
+    everyone = F.max("active_users").over(Window.partitionBy("cohort_week"))  # all are active in their first week
+    return counts.select("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later"),
+                         everyone.alias("cohort_users"), "active_users",
+                         (F.col("active_users") / everyone * 100).alias("retained_pct"))
+
+
 def purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many users get from viewing to a purchase, and how long each step takes."""
     return funnel(read_table(spark, tables_dir, "shop_events"))
@@ -88,3 +106,20 @@ def purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each buyer is worth to the shop, and the standing among all buyers."""
     return buyer_values(read_table(spark, tables_dir, "shop_events"))
+
+
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many users come back in the weeks after their first."""
+    return retention(read_table(spark, tables_dir, "shop_events"))
+
+
+# Reference SQL (DuckDB) over a view named shop_events.
+
+USER_RETENTION_SQL = """
+WITH active AS (SELECT DISTINCT user_id, CAST(date_trunc('week', ts) AS DATE) AS week FROM shop_events),
+cohorts AS (SELECT user_id, MIN(week) AS cohort_week FROM active GROUP BY user_id),
+sizes AS (SELECT cohort_week, COUNT(*) AS cohort_users FROM cohorts GROUP BY cohort_week)
+SELECT cohort_week, CAST((week - cohort_week) / 7 AS INTEGER) AS weeks_later, cohort_users,
+       COUNT(*) AS active_users, COUNT(*) * 100.0 / cohort_users AS retained_pct
+FROM active JOIN cohorts USING (user_id) JOIN sizes USING (cohort_week) GROUP BY cohort_week, week, cohort_users
+"""

@@ -177,6 +177,11 @@ def search_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_search_terms(read_table(spark, tables_dir, "access_log"))
 
 
+def line_time() -> Column:
+    """When a line was written; null unless its text is a real time."""
+    return F.when(F.col("timestamp").rlike(_TIMESTAMP), F.col("timestamp").try_cast("timestamp_ntz"))
+
+
 def _join_visits(parts: DataFrame, keys: list[str]) -> DataFrame:
     """Join parts of visits that follow one another without a long pause."""
     order = Window.partitionBy(*keys).orderBy("started_at")
@@ -196,8 +201,7 @@ def visits(log: DataFrame) -> DataFrame:
     then across days, so that a crawler's lines spread over tasks.
     """
     client = ["ip", "user_agent"]
-    at = F.when(F.col("timestamp").rlike(_TIMESTAMP), F.col("timestamp").try_cast("timestamp_ntz"))
-    seconds = (log.withColumn("started_at", at).where("started_at IS NOT NULL")
+    seconds = (log.withColumn("started_at", line_time()).where("started_at IS NOT NULL")
                .groupBy(*client, "started_at")
                .agg(F.min("path").alias("entry_path"), F.count(F.lit(1)).alias("requests"),
                     F.count_if(is_server_error(F.col("status"))).alias("error_requests"))

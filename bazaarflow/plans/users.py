@@ -264,7 +264,8 @@ def user_country_tier_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def directory(valid: DataFrame, pages: DataFrame) -> DataFrame:
     """The newest valid record of every user, with how many users share its email address."""
-    records = valid.join(pages.select("page_id", "fetched_at"), "page_id")
+    fetched = pages.groupBy("page_id").agg(F.max("fetched_at").alias("fetched_at"))  # a page may be delivered twice
+    records = valid.join(fetched, "page_id")
     values = [c for c in valid.columns if c not in ("page_id", "position", "id")]
     users = stored(records.groupBy("id").agg(
         F.max_by(F.struct(*values, F.col("fetched_at").alias("last_seen_at")),

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +25,8 @@ DEFAULT_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_tables_dir: str | None = None  # where stored tables go while they are temporary
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "bazaarflow", extra: dict | None = None) -> SparkSession:
@@ -70,14 +74,32 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[str]:
+    """Gather the tables that jobs store on their way in one folder, and delete it at the end.
+
+    A job's result may still read them, so write or collect it inside.
+    """
+    global _tables_dir
+    before, folder = _tables_dir, run_dir(spark, "temporary")
+    _tables_dir = folder
+    try:
+        yield folder
+    finally:
+        _tables_dir = before
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table to the shared folder and read it back.
 
     Cuts the lineage on storage that outlives executors, and gives Spark
-    the table's real size, so that it broadcasts only what is small.
+    the table's real size, so that it broadcasts only what is small.  The
+    table stays, unless the caller runs inside ``temporary_tables``.
     """
     spark = df.sparkSession
-    path = run_dir(spark, purpose)
+    path = f"{_tables_dir}/{purpose}-{uuid.uuid4().hex[:12]}" if _tables_dir else run_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -87,5 +109,5 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-__all__ = ["build_session", "shared_dir", "run_dir", "stored", "ensure_checkpoint_dir",
+__all__ = ["build_session", "shared_dir", "run_dir", "stored", "temporary_tables", "ensure_checkpoint_dir",
            "local_path", "DEFAULT_CONF"]

@@ -6,7 +6,7 @@ import json
 import os
 
 from bazaarflow.plans import churn, products, sales, users
-from bazaarflow.session import local_path, run_dir
+from bazaarflow.session import local_path, run_dir, shared_dir, temporary_tables
 
 
 def test_required_columns_job_names_missing(spark, sf001, tmp_path):
@@ -66,3 +66,12 @@ def test_command_line_runner_lists_and_runs_jobs(spark, sf001, tmp_path):
     back = spark.read.parquet(str(tmp_path / "out"))
     assert back.count() == spark.read.parquet(f"{sf001}/shop_events.parquet") \
         .select("event_type").distinct().count()
+
+
+def test_temporary_tables_leave_nothing_behind(spark, sf001):
+    files = lambda: {os.path.join(d, f) for d, _, names in os.walk(local_path(shared_dir(spark))) for f in names}
+    before = files()
+    with temporary_tables(spark) as folder:
+        assert sales.region_category_summary(spark, sf001).count() > 0
+        assert any(local_path(folder) in f for f in files())
+    assert files() == before

@@ -51,6 +51,7 @@ def test_directory_matches_python(spark, request, folder):
     assert len(found) == len(newest)
     for r in found:
         (_, at, *_), want = newest[r.id]
+        assert r.records == records[r.id]
         assert (r.username, r.email, r.score, r.tags, r.last_seen_at, r.ids_with_email) == (
             want.username, want.email, want.score, want.tags, at, sharing[want.email])
 
@@ -62,3 +63,10 @@ def test_subscriber_file_keeps_every_value(spark):
     write_csv(spark.createDataFrame(rows + [("id x", "", *rows[0][2:])], churn.SUBSCRIBER_SCHEMA), path)
     found = sorted(map(tuple, churn.load_subscribers(spark, path).collect()))
     assert found == sorted(rows + [("id x", None, *rows[0][2:])])
+
+
+def test_pages_delivered_twice_count_twice(spark, sf001):
+    pages = spark.read.parquet(f"{sf001}/user_pages.parquet").limit(5)
+    once, twice = (users.directory(users.valid_users(users.check_records(p)), p) for p in (pages, pages.union(pages)))
+    total = lambda found: found.agg({"records": "sum"}).first()[0]
+    assert total(twice) == 2 * total(once) and twice.count() == once.count()
