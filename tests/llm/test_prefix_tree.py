@@ -6,6 +6,7 @@ import pytest
 
 import bazaarflow.llm.prefix_tree as prefix_tree_module
 from bazaarflow.llm.prefix_tree import prefix_tree
+from bazaarflow.operators import running
 
 TURNS = "conv_id long, turn long, role string, text string, position string, depth string"
 
@@ -54,7 +55,7 @@ def check(spark, turns, forks):
 
 @pytest.mark.parametrize("run", [4096, 2])
 def test_equals_tree_of_whole_turns(spark, monkeypatch, run):
-    monkeypatch.setattr(prefix_tree_module, "RUN", run)
+    monkeypatch.setattr(running, "RUN", run)
     rng = random.Random(3)
     forks = [(c, rng.choice([c, c - c % 5, 999, 200]), rng.randrange(12)) for c in range(0, 60, 2)] + [(777, 1, 1)]
     check(spark, made_up_turns(60), forks)
