@@ -1,5 +1,6 @@
 """Outages, visitors, survival, category matching and range quantiles against plain versions."""
 
+import datetime as dt
 import math
 import random
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bazaarflow.operators.quantiles import quantile_by_ranges
 from bazaarflow.operators.running import running_totals
-from bazaarflow.plans import categories, customers, survival, traffic
+from bazaarflow.plans import categories, customers, shifts, survival, traffic
 from tests.conftest import assert_same_rows, duck
 
 CASES = [(traffic.outage_impact, traffic.OUTAGE_IMPACT_SQL), (survival.subscriber_survival, survival.SUBSCRIBER_SURVIVAL_SQL),
@@ -127,3 +128,32 @@ def test_range_quantiles_are_exact(spark, p):
 def test_running_totals_across_runs(spark):
     rows = spark.range(20_000).selectExpr("id", "'one' AS k", "1 AS v")
     assert running_totals(rows, "k", F.col("id"), ["id"], ["v"]).where("v != id + 1").isEmpty()
+
+
+def every_cut(n, least=shifts.SHORTEST):
+    """All ways to cut n days into periods, as lists of starts."""
+    whole = [[0]] if n >= least or n else []
+    return whole + [[*before, at] for at in range(least, n - least + 1) for before in every_cut(at) if at - before[-1] >= least]
+
+
+def test_periods_are_the_cheapest_of_all_cuts():
+    rng = random.Random(2)
+    for n in (1, 13, 14, 20, 30):
+        for _ in range(6):
+            values = np.array([rng.randrange(6) + (9 if k > n // 2 else 0) * rng.randrange(2) for k in range(n)], float)
+            ranks = np.array([(np.sum(values < v) + np.sum(values <= v) + 1) / 2 for v in values])
+            price = 2 * ranks.var(ddof=1) * math.log(n) if n > 1 else 0
+            cost = lambda starts: sum(((r - r.mean()) ** 2).sum() + price for r in np.split(ranks, starts[1:]))
+            cuts = every_cut(n) if n >= 14 else [[0]]
+            assert shifts.cut_into_periods(values) == min(cuts, key=lambda s: (round(cost(s), 6), len(s), s))
+
+
+def test_sales_shift_is_dated(spark):
+    start = dt.date(2025, 1, 1)
+    rows = [(start + dt.timedelta(k), 9000.0 if k == 12 else (100.0 if k < 30 else 150.0) + k % 3) for k in range(60)]
+    daily = spark.createDataFrame(rows, "order_date date, sales double")
+    first, second = shifts.sales_periods(daily).orderBy("period").collect()
+    assert (first.start_date, first.end_date, first.days, first.median_sales, first.change_pct) == (
+        start, dt.date(2025, 1, 30), 30, 101.0, None)
+    assert (second.days, second.median_sales) == (30, 151.0) and second.change_pct == pytest.approx(5000 / 101)
+    assert shifts.sales_periods(daily.limit(0)).collect() == []
