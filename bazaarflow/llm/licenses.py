@@ -17,7 +17,10 @@ from bazaarflow.llm.words import SPACE, find_words, hash_runs, span_hashes, text
 from bazaarflow.sources.tables import read_table
 
 SHARED_WORDS = 3  # a block is compared if it has this many words in a row from a notice
+LEAST_SAVED = 0.25  # of a block's compressed size, if it has the notice as dictionary
 MOST_DIFFERENT = 0.2  # wrong words allowed, as a share of the notice; none that tell licenses apart
+NEGATIONS = frozenset(("not", "never", "isn't", "aren't", "wasn't"))  # shortly before a notice
+TAG = "spdx-license-identifier"
 VERSION = re.compile(r"v?\d+(\.\d+)+|v\d+|[al]?gplv[\d.]+")
 
 _MARKS = SPACE.copy()
@@ -55,6 +58,7 @@ class _Notices:
     def __init__(self, notices: tuple):
         self.names = [name for name, _ in notices]
         self.words, self.ids, self.telling, self.compressors = [], [], [], []
+        self.plain = zstandard.ZstdCompressor()
         self.places: dict[int, list[tuple[int, int]]] = {}
         self.widths = set()
         numbers = {}
@@ -71,7 +75,7 @@ class _Notices:
             self.words.append(words)
             self.ids.append([numbers.setdefault(_spellings(w)[0], len(numbers)) for w in words])
             self.telling.append({i for i, (w, before) in enumerate(zip(words, ["", *words])) if _tells(w, before)})
-            known = zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            known = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             self.compressors.append(zstandard.ZstdCompressor(dict_data=known))
         spelled = [(s, n) for w, n in numbers.items() for s in _spellings(w)]
         data, offsets = text_bytes(pa.array([s for s, _ in spelled]))
@@ -79,17 +83,23 @@ class _Notices:
         order = np.argsort(hashes)
         self.hashes, self.numbers = hashes[order], np.array([n for _, n in spelled])[order]
         self.runs = np.array(sorted(self.places), np.uint64)
-        self.needed = [{ids[i] for i in telling} for ids, telling in zip(self.ids, self.telling)]
-        self.known = np.zeros((len(notices), len(numbers) + 1), bool)  # the last column is for other words
-        for k, ids in enumerate(self.ids):
-            self.known[k, ids] = True
+        self.tagged = {words[1]: k for k, words in enumerate(self.words) if words[0] == TAG and len(words) == 2}
         self.compare = lru_cache(maxsize=100_000)(self._compare)
+        self.saved = lru_cache(maxsize=100_000)(self._saved)
 
     def number(self, hashes: np.ndarray) -> np.ndarray:
         """Each word's number, or -1 if no notice has it."""
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[at] == hashes, self.numbers[at], -1)
 
+    def _saved(self, k: int, text: bytes) -> tuple[int, int] | None:
+        """Bytes that a block shrinks by with a notice as dictionary, and how many more than without.
+
+        None if the notice hardly helps.
+        """
+        plain, known = (len(c.compress(text)) for c in (self.plain, self.compressors[k]))
+        return (len(text) - known, plain - known) if plain - known > LEAST_SAVED * plain else None
+
     def _compare(self, k: int, block: bytes) -> tuple | None:
         """The part of a block that a notice covers, and the places of missing and extra words.
 
@@ -118,15 +128,17 @@ def find_licenses(docs: DataFrame, notices: tuple = NOTICES) -> DataFrame:
 
     `docs` needs doc_id and text; `notices` pairs names with wordings.  Where a
     text shares three words in a row with a notice, or all of a shorter one,
-    the words that would lie under that notice are a candidate block.  It
-    counts if at most a fifth of the notice's words are missing or added, and
-    none that tells licenses apart: a name, a variant or a version.  Case and
-    the punctuation around words do not matter.  Returns one row per notice
-    found: doc_id, license, start and stop (words of the document), saved
-    (bytes, when the block is compressed with the notice as dictionary),
-    missing and extra (words).  Of overlapping blocks the one with most telling
-    words counts, then the one that saves most, then the one with the fewest
-    differences, then the first.  Null and empty texts have none.
+    the words that would lie under that notice are a candidate block.  Each is
+    compressed with the notice as dictionary, and those that shrink most come
+    first.  A block counts if its words confirm it: at most a fifth of the
+    notice's words are missing or added, and none that tells licenses apart (a
+    name, a variant or a version); else the next one is tried.  Case and
+    the punctuation around words do not matter.  A notice after a word such as
+    "not" does not count.  Of an SPDX expression every license is named.
+
+    Returns one row per license found: doc_id, license, start and stop (words of
+    the document), saved (bytes), missing and extra (words).  Found blocks do not
+    overlap.  Null and empty texts have none.
     """
     def scan(batches):
         known = _prepared(notices)
@@ -147,28 +159,33 @@ def find_licenses(docs: DataFrame, notices: tuple = NOTICES) -> DataFrame:
                         first = max(at - there, int(bounds[doc]))
                         last = min(at - there + len(known.ids[k]), int(bounds[doc + 1]))
                         blocks.add((doc, k, first, last))
-            found = set()
+            ranked = []
             for doc, k, first, last in blocks:
-                block = ids[first:last]
-                if (np.count_nonzero(known.known[k, block]) < (1 - MOST_DIFFERENT) * len(known.ids[k])
-                        or not known.needed[k].issubset(block.tolist())):
-                    continue
-                covered = known.compare(k, block.tobytes())
+                text = b" ".join(data[a:b].tobytes() for a, b in zip(starts[first:last], ends[first:last])).lower()
+                if saved := known.saved(k, text):
+                    ranked.append((doc, -saved[0], -len(known.telling[k]), first, last, k, saved[1]))
+            rows, taken = [], set()
+
+            def add(doc, k, first, last, saved, missing=(), extra=()):
+                taken.update(range(first, last))
+                rows.append((doc, known.names[k], int(place[first] - all_starts[doc]),
+                             int(place[last - 1] + 1 - all_starts[doc]), saved, missing, extra))
+
+            for doc, _, _, first, last, k, saved in sorted(ranked):
+                covered = known.compare(k, ids[first:last].tobytes())
                 if covered is None:
                     continue
                 begin, end, missing, extra = covered
-                if any(_tells(word(first + i), word(first + i - 1)) for i in extra):
+                begin, end = first + begin, first + end
+                if (not taken.isdisjoint(range(begin, end)) or any(_tells(word(first + i), word(first + i - 1)) for i in extra)
+                        or any(word(i) in NEGATIONS for i in range(max(begin - 3, bounds[doc]), begin))):
                     continue
-                text = data[starts[first + begin]:ends[first + end - 1]].tobytes()
-                saved = len(zstandard.ZstdCompressor().compress(text)) - len(known.compressors[k].compress(text))
-                found.add((doc, -len(known.telling[k]), -saved, len(missing) + len(extra), first + begin, first + end, k,
-                           tuple(known.words[k][i] for i in missing), tuple(word(first + i) for i in extra)))
-            rows, taken = [], set()
-            for doc, _, saved, _, first, last, k, missing, extra in sorted(found):
-                if taken.isdisjoint(range(first, last)):
-                    taken.update(range(first, last))
-                    rows.append((doc, known.names[k], int(place[first] - all_starts[doc]),
-                                 int(place[last - 1] + 1 - all_starts[doc]), -saved, missing, extra))
+                add(doc, k, begin, end, saved, tuple(known.words[k][i] for i in missing), tuple(word(first + i) for i in extra))
+                while (known.words[k][0] == TAG and end + 1 < bounds[doc + 1] and word(end) in ("or", "and")
+                       and word(end + 1) in known.tagged):
+                    other = known.tagged[word(end + 1)]
+                    add(doc, other, end + 1, end + 2, known.saved(other, f"{TAG} {word(end + 1)}".encode())[1])
+                    end += 2
             doc, name, start, stop, saved, missing, extra = zip(*rows) if rows else [()] * 7
             yield pa.record_batch([
                 part.column("doc_id").take(pa.array(doc, pa.int64())), pa.array(name, pa.string()),

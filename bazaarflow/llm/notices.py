@@ -54,7 +54,7 @@ for _short, _name in CREATIVE_COMMONS:
                                                 f"{_name} {_version} {_kind} License."),
                     (f"CC-{_short}-{_version}", f"under the Creative Commons {_name} {_version} License")]
 NOTICES += TEXTS
-# Tags name one license; of an expression such as "MIT OR ISC" they give the first.
+# A tag's first license; the scan reads on where others follow.
 NOTICES += [(name, f"SPDX-License-Identifier: {name}") for name, _ in NOTICES
             if name not in ("GPL", "LGPL", "AGPL", "BSD", "Apache", "MPL")]
 NOTICES = tuple(dict.fromkeys(NOTICES))

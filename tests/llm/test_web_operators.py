@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from bazaarflow.llm import licenses
 from bazaarflow.llm.licenses import NOTICES, find_licenses
 from bazaarflow.llm.revisits import canonical_url, resolve_revisits
 
@@ -149,3 +150,21 @@ def test_revisits_equal_brute_force(spark):
         if want == "resolved":
             assert got[i].headers == {"etag": tags[0], "date": str(i), "content-length": str(base[0])}
     assert resolve_revisits(frame.limit(0)).collect() == []
+
+
+def test_compression_chooses_the_license(spark, monkeypatch):
+    texts = ["Released under the MIT License.", "This is not released under the MIT License.",
+             "# SPDX-License-Identifier: (MIT OR Apache-2.0) AND ISC", "SPDX-License-Identifier: MIT or something"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [(r.doc_id, r.license) for r in find_licenses(rows).orderBy("doc_id", "start").collect()]
+    assert got == [(0, "MIT"), (2, "MIT"), (2, "Apache-2.0"), (2, "ISC"), (3, "MIT")]
+
+    class Constant:
+        def __init__(self, dict_data=None):
+            pass
+
+        def compress(self, text):
+            return b""
+
+    monkeypatch.setattr(licenses.zstandard, "ZstdCompressor", Constant)
+    assert licenses._Notices(NOTICES).saved(0, b"licensed under the apache license version 2.0") is None
