@@ -9,7 +9,7 @@ write: scan, project, filter, write.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bazaarflow.functions import normalize_lower
@@ -56,6 +56,20 @@ def newest_products(records: DataFrame) -> DataFrame:
             .select("id", "newest.name", "newest.category", "newest.price", "newest.fetched_at"))
 
 
+def versions(records: DataFrame) -> DataFrame:
+    """Every state that a product's name, category and price were in, and from when until when.
+
+    Rows that repeat the state before them are dropped first, so that a version
+    is one row.  A return to an earlier state is a new version.
+    """
+    state = F.struct("name", "category", "price")
+    by_time = Window.partitionBy("id").orderBy("fetched_at")
+    fetched = split_products(records)[0].groupBy("id", "fetched_at").agg(F.max(state).alias("state"))
+    return (fetched.withColumn("before", F.lag("state").over(by_time)).where(~F.col("state").eqNullSafe(F.col("before")))
+            .select("id", F.row_number().over(by_time).alias("version"), "state.*", F.col("fetched_at").alias("valid_from"),
+                    F.lead("fetched_at").over(by_time).alias("valid_to")))
+
+
 def load_products(spark: SparkSession, records: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Write valid rows (CSV with BOM and Parquet) and rejects; return outputs and counts.
 
@@ -89,6 +103,11 @@ def product_etl(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     return out["valid"]
 
 
+def product_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every product's past and present name, category and price with the time each held."""
+    return versions(_records(spark, tables_dir))
+
+
 def product_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product rows failing validation, raw values kept, with every error."""
     return split_products(_records(spark, tables_dir))[1]

@@ -8,6 +8,7 @@ import math
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from bazaarflow.plans import products
 from bazaarflow.session import run_dir
@@ -101,3 +102,30 @@ def test_newest_products_match_python(spark, sf001):
     found = products.newest_products(spark.read.parquet(f"{sf001}/product_records.parquet")).collect()
     assert {r.id: (r.fetched_at, r.name, r.category, r.price) for r in found} == newest
     assert len(found) == len(newest)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_product_history_matches_python(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    states = {}
+    for r in products.product_etl(spark, folder).collect():
+        key, state = (r.id, r.fetched_at), (r.name, r.category, r.price)
+        states[key] = max(states.get(key, state), state)
+    want = {}
+    for (product, at), state in sorted(states.items()):
+        held = want.setdefault(product, [])
+        if not held or held[-1][0] != state:
+            held.append((state, at))
+    got = sorted(map(tuple, products.product_history(spark, folder).collect()))
+    assert got == [(product, k + 1, *state, at, held[k + 1][1] if k + 1 < len(held) else None)
+                   for product, held in sorted(want.items()) for k, (state, at) in enumerate(held)]
+
+
+def test_return_to_an_earlier_state_is_a_new_version(spark):
+    at = lambda day: dt.datetime(2025, 1, day)
+    # Made up: the price goes up and back; one row repeats, one is invalid, two share a moment.
+    rows = [(1, "Pen", "Toys", 5.0, at(1)), (1, "Pen", " toys", 5.0, at(2)), (1, "Pen", "Toys", 9.0, at(3)), (1, "Pen", "Toys", -1.0, at(4)),
+            (1, "Pen", "Toys", 5.0, at(5)), (1, "Pen", "Toys", 4.0, at(5)), (2, "Cup", "Toys", 1.0, at(1))]
+    table = spark.createDataFrame(rows, "id long, name string, category string, price double, fetched_at timestamp_ntz")
+    got = sorted((r.id, r.version, r.price, r.valid_from.day, r.valid_to and r.valid_to.day) for r in products.versions(table).collect())
+    assert got == [(1, 1, 5, 1, 3), (1, 2, 9, 3, 5), (1, 3, 5, 5, None), (2, 1, 1, 1, None)]
