@@ -57,6 +57,12 @@ def summary(per_item: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.when(~F.col("succeeded"), F.col("item_id")))).alias("failed_ids"))
 
 
+def troubled(per_item: DataFrame) -> DataFrame:
+    """One row per product that was fetched only after a retry, or not at all."""
+    return (per_item.where(~F.col("succeeded") | (F.col("success_attempt") > 1))
+            .select("item_id", F.when(F.col("succeeded"), "retried").otherwise("failed").alias("trouble"), "attempts"))
+
+
 def latency_by_outcome(fetch_log: DataFrame) -> DataFrame:
     """Attempt latency per outcome (logged copies removed): count, mean, median, p95, max.
 
@@ -92,6 +98,11 @@ def fetch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary(outcomes(read_table(spark, tables_dir, "fetch_log")))
 
 
+def fetch_troubled_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that were fetched only after a retry, or not at all."""
+    return troubled(outcomes(read_table(spark, tables_dir, "fetch_log")))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Per product over a view named fetch_log: attempts 1-3 only, a row logged
 # twice counted once.
@@ -124,3 +135,8 @@ SELECT COUNT(*) AS requested,
 FROM o
 """
 
+FETCH_TROUBLED_PRODUCTS_SQL = f"""
+WITH o AS ({FETCH_OUTCOMES_SQL})
+SELECT item_id, CASE WHEN succeeded THEN 'retried' ELSE 'failed' END AS trouble, attempts
+FROM o WHERE NOT succeeded OR success_attempt > 1
+"""

@@ -200,19 +200,33 @@ def summarize_region_category(full: DataFrame) -> DataFrame:
                  (F.coalesce(F.sum(_cents("sales_amount")), F.lit(0)) / F.lit(100.0)).alias("total_sales")))
 
 
-def pivot_sales(full: DataFrame, total_label: str = "Total") -> DataFrame:
-    """Region x category sales with margins, in long form, zero for absent pairs."""
-    cube = (full.filter(F.col("category").isNotNull())
+def _sales_cells(full: DataFrame) -> DataFrame:
+    """Sales of each region and category that occur together, and of each alone.
+
+    Flags keep a margin apart from a region or category of the same name.
+    """
+    return (full.filter(F.col("category").isNotNull())
             .cube("region", "category")
             .agg(F.coalesce(F.sum(_cents("sales_amount")), F.lit(0)).alias("cents"),
-                 F.grouping("region").alias("gr"), F.grouping("category").alias("gc")))
-    # The flags keep a margin apart from a region or category of the same name.
-    cells = cube.select(F.struct("gr", "region").alias("rows"), F.struct("gc", "category").alias("columns"),
-                        "cents")
-    grid = pivot_complete(cells, "rows", "columns", "cents", "cents", fill=0)
+                 F.grouping("region").alias("gr"), F.grouping("category").alias("gc"))
+            .select(F.struct("gr", "region").alias("rows"), F.struct("gc", "category").alias("columns"), "cents"))
+
+
+def _named_cells(cells: DataFrame, total_label: str) -> DataFrame:
     named = lambda flag, name: F.when(F.col(flag) == 1, total_label).otherwise(F.col(name))
-    return grid.select(named("rows.gr", "rows.region").alias("region"),
-                       named("columns.gc", "columns.category").alias("category"), (F.col("cents") / F.lit(100.0)).alias("total_sales"))
+    return cells.select(named("rows.gr", "rows.region").alias("region"),
+                        named("columns.gc", "columns.category").alias("category"),
+                        (F.col("cents") / F.lit(100.0)).alias("total_sales"))
+
+
+def pivot_sales(full: DataFrame, total_label: str = "Total") -> DataFrame:
+    """Region x category sales with margins, in long form, zero for absent pairs."""
+    return _named_cells(pivot_complete(_sales_cells(full), "rows", "columns", "cents", "cents", fill=0), total_label)
+
+
+def sales_by_pair(full: DataFrame, total_label: str = "Total") -> DataFrame:
+    """As the pivot, without absent pairs: it grows with the pairs sold, not with regions times categories."""
+    return _named_cells(_sales_cells(full), total_label)
 
 
 def _codes(codes: DataFrame) -> DataFrame:
@@ -454,6 +468,11 @@ def sales_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pivot_sales(sales_clean_full(spark, tables_dir))
 
 
+def sales_by_region_and_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales of each region and category sold together, with totals (full cleaning)."""
+    return sales_by_pair(sales_clean_full(spark, tables_dir))
+
+
 def category_group_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders, quantity and sales per category group via the code table (full cleaning)."""
     return summarize_category_groups(sales_clean_full(spark, tables_dir),

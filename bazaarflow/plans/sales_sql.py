@@ -211,6 +211,12 @@ SELECT r.region, c.category,
            AS total_sales
 FROM r, c"""
 
+SALES_BY_REGION_AND_CATEGORY_SQL = f"""WITH {FULL_CTE}
+SELECT CASE WHEN GROUPING(region) = 1 THEN 'Total' ELSE region END AS region,
+       CASE WHEN GROUPING(category) = 1 THEN 'Total' ELSE category END AS category,
+       round_even(COALESCE(SUM(sales_amount), 0) * 100, 0) / 100 AS total_sales
+FROM full_clean WHERE category IS NOT NULL GROUP BY CUBE (region, category)"""
+
 CATEGORY_GROUP_SUMMARY_SQL = f"""WITH {FULL_CTE}
 SELECT k.category_group, COUNT(*) AS order_count,
        CAST(COALESCE(SUM(f.quantity), 0) AS BIGINT) AS total_quantity,

@@ -21,6 +21,7 @@ CASES = [
     (sales.monthly_sales, S.MONTHLY_SALES_SQL),
     (fetch.fetch_outcomes, fetch.FETCH_OUTCOMES_SQL),
     (fetch.fetch_summary, fetch.FETCH_SUMMARY_SQL),
+    (fetch.fetch_troubled_products, fetch.FETCH_TROUBLED_PRODUCTS_SQL),
     (churn.churn_overall, churn.CHURN_OVERALL_SQL),
     (churn.churn_by_contract, churn.CHURN_BY_CONTRACT_SQL),
     (churn.churn_by_gender, churn.CHURN_BY_GENDER_SQL),
@@ -40,6 +41,7 @@ CASES = [
     (sales.winsorize_changed_rows, S.WINSORIZE_CHANGED_ROWS_SQL),
     (sales.region_category_summary, S.REGION_CATEGORY_SUMMARY_SQL),
     (sales.sales_pivot, S.SALES_PIVOT_SQL),
+    (sales.sales_by_region_and_category, S.SALES_BY_REGION_AND_CATEGORY_SQL),
     (sales.category_group_summary, S.CATEGORY_GROUP_SUMMARY_SQL),
     (sales.category_lookup_match, S.CATEGORY_LOOKUP_MATCH_SQL),
     (sales.category_sales, S.CATEGORY_SALES_SQL),
