@@ -15,14 +15,14 @@ import inspect
 from pyspark.sql import SparkSession
 
 from bazaarflow.plans import (
-    categories, churn, churn_models, customers, events, fetch, forecast, health, logs, products, sales, shifts,
-    survival, traffic, users,
+    categories, churn, churn_models, customers, events, fetch, forecast, health, journeys, logs, products, sales,
+    shifts, survival, traffic, users, watchlist,
 )
 from bazaarflow.session import DEFAULT_CONF, temporary_tables
 from bazaarflow.streaming import jobs as streaming
 
 MODULES = [events, customers, logs, sales, health, forecast, fetch, products, users, churn, churn_models,
-           survival, traffic, categories, shifts, streaming]
+           survival, watchlist, traffic, journeys, categories, shifts, streaming]
 
 
 def job_functions() -> dict:
