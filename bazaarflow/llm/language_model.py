@@ -8,10 +8,13 @@ predicted from the counts of all other documents.
 Texts are handled in blocks of a few megabytes.  A block sends each distinct
 n-gram once, as a sorted array of hashes cut by hash range; the task of a
 range adds the counts of all blocks and answers each block in its own order.
+Large corpora do so in levels, so that the exchange grows with the text alone.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -25,12 +28,13 @@ from bazaarflow.sources.tables import read_table
 END = np.uint64(1)  # the token after the last word, and the context of the first
 ADDED = 0.1  # what the baseline adds to each count
 RANGE_TOKENS = 2_000_000  # corpus tokens per hash range
+FANOUT = 256  # hash ranges that n-grams are cut into at once
 EM_TURNS = 60
 
 
 def packed(values: np.ndarray) -> bytes:
     """Compress numbers byte plane by byte plane."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.dtype.itemsize).T.tobytes()
     return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
@@ -94,40 +98,86 @@ class Block:
         return np.where(cells[at] == wanted, counts[at], 0)
 
 
-def _corpus_counts(blocks: DataFrame, ranges: int) -> DataFrame:
-    """The corpus counts of each block's n-grams, in the block's order, per hash range."""
-    edges = np.array([k * 2**64 // ranges for k in range(1, ranges)], np.uint64)
+def _cut(n: int, block: int, part: int, fan: int, parts: int, keys: np.ndarray, counts: np.ndarray
+         ) -> pa.RecordBatch:
+    """Cut the sorted n-grams of one hash range into `fan` ranges, of `parts` that cover all hashes."""
+    first = part * fan
+    edges = np.array([k * 2**64 // parts for k in range(first + 1, first + fan)], np.uint64)
+    cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
+    return pa.record_batch({
+        "n": pa.array([n] * fan, pa.int32()),
+        "part": pa.array(range(first, first + fan), pa.int64()),
+        "block": pa.array([block] * fan, pa.int64()),
+        "keys": pa.array([packed(keys[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
+        "counts": pa.array([packed(counts[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
+    })
+
+
+def _merge(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct n-grams of several blocks, their summed counts, each block's places among them, and its end."""
+    keys = [unpacked(x, np.uint64) for x in table.column("keys").to_pylist()]
+    own = np.concatenate([unpacked(x, np.int64) for x in table.column("counts").to_pylist()])
+    values, which = np.unique(np.concatenate(keys), return_inverse=True)
+    total = np.bincount(which, weights=own, minlength=len(values)).astype(np.int64)
+    return values, total, which, np.cumsum([len(k) for k in keys])
+
+
+def _answers(table: pa.Table, total: np.ndarray, which: np.ndarray, ends: np.ndarray, distinct: int) -> pa.Table:
+    """Each block's counts in its own order; how many n-grams occur at all stands in the first row."""
+    counts = [packed(x) for x in np.split(total[which], ends[:-1])]
+    return table.select(["n", "part", "block"]).append_column("counts", pa.array(counts, pa.binary())).append_column(
+        "distinct", pa.array([distinct] + [0] * (len(ends) - 1), pa.int64()))
+
+
+def _corpus_counts(blocks: DataFrame, n_blocks: int, ranges: int) -> DataFrame:
+    """The corpus counts of each block's n-grams, in the block's order, per hash range.
+
+    A block cuts its n-grams into at most FANOUT ranges.  Where the corpus
+    needs more, teams of blocks first add up their counts range by range and cut
+    the sums further, in as many levels as it takes, and the answers come back
+    the same way.  The rows exchanged thus grow with the number of blocks.
+    """
+    levels = 1
+    while FANOUT ** levels < ranges:
+        levels += 1
+    fan = math.ceil(ranges ** (1 / levels))
+    asked_schema = "n int, part long, block long, keys binary, counts binary"
+    answer_schema = "n int, part long, block long, counts binary, distinct long"
 
     def ask(batches):
         for batch in batches:
             for row in batch.to_pylist():
                 block = Block(row)
                 for n in (1, 2):
-                    keys, counts = block.keys[n], block.trained(n).astype(np.uint32)
-                    cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
-                    yield pa.record_batch({
-                        "n": pa.array([n] * ranges, pa.int32()),
-                        "part": pa.array(range(ranges), pa.int64()),
-                        "block": pa.array([row["block"]] * ranges, pa.int64()),
-                        "keys": pa.array([packed(keys[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                        "counts": pa.array([packed(counts[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                    })
-
-    def answer(table: pa.Table) -> pa.Table:
-        keys = [unpacked(x, np.uint64) for x in table.column("keys").to_pylist()]
-        own = np.concatenate([unpacked(x, np.uint32) for x in table.column("counts").to_pylist()])
-        values, which = np.unique(np.concatenate(keys), return_inverse=True)
-        total = np.bincount(which, weights=own, minlength=len(values)).astype(np.int64)
-        ends = np.cumsum([len(k) for k in keys])
-        answers = [packed(x) for x in np.split(total[which], ends[:-1])]
-        distinct = [int(np.count_nonzero(total))] + [0] * (len(keys) - 1)
-        return table.select(["n", "part", "block"]).append_column(
-            "counts", pa.array(answers, pa.binary())).append_column("distinct", pa.array(distinct, pa.int64()))
-
-    asked = blocks.select("block", "train", "sizes", "tokens", "vocabulary").mapInArrow(
-        ask, "n int, part long, block long, keys binary, counts binary")
-    return asked.groupBy("n", "part").applyInArrow(
-        answer, "n int, part long, block long, counts binary, distinct long")
+                    yield _cut(n, row["block"], 0, fan, fan, block.keys[n], block.trained(n))
+
+    def settle(table: pa.Table) -> pa.Table:
+        _, total, which, ends = _merge(table)
+        return _answers(table, total, which, ends, int(np.count_nonzero(total)))
+
+    def hand_down(table: pa.Table, above: pa.Table) -> pa.Table:
+        _, _, which, ends = _merge(table)
+        above = above.sort_by("part")
+        total = np.concatenate([unpacked(x, np.int64) for x in above.column("counts").to_pylist()])
+        return _answers(table, total, which, ends, sum(above.column("distinct").to_pylist()))
+
+    def count(asked: DataFrame, level: int) -> DataFrame:
+        if level == levels:
+            return asked.groupBy("n", "part").applyInArrow(settle, answer_schema)
+        teams = -(-n_blocks // fan ** level)
+        asked = stored(asked.withColumn("team", F.pmod(F.xxhash64("block"), F.lit(teams)).cast("long")), "ngrams")
+
+        def merge(table: pa.Table) -> pa.Table:
+            n, part, team = (table.column(c)[0].as_py() for c in ("n", "part", "team"))
+            keys, total, _, _ = _merge(table)
+            return pa.Table.from_batches([_cut(n, team, part, fan, fan ** (level + 1), keys, total)])
+
+        teamed = asked.groupBy("n", "part", "team")
+        above = count(teamed.applyInArrow(merge, asked_schema), level + 1)
+        cut_from = F.floor(F.col("part") / fan).alias("cut_from")
+        return teamed.cogroup(above.groupBy("n", cut_from, "block")).applyInArrow(hand_down, answer_schema)
+
+    return count(blocks.select("block", "train", "sizes", "tokens", "vocabulary").mapInArrow(ask, asked_schema), 1)
 
 
 def _counted(rows: pa.Table, answers: pa.Table) -> tuple[dict, Block, dict]:
@@ -206,10 +256,10 @@ def interpolated_scores(docs: DataFrame, train: str) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                        F.coalesce(F.expr(train), F.lit(False)).alias("train"))
     blocks = stored(_token_blocks(docs), "token-blocks")
-    tokens, total = blocks.select(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)),
-                                  F.sum("trained")).first()
+    tokens, total, n_blocks = blocks.select(
+        F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)), F.sum("trained"), F.count("*")).first()
     total = total or 0
-    answers = stored(_corpus_counts(blocks, -(-(tokens or 1) // RANGE_TOKENS)), "ngram-counts")
+    answers = stored(_corpus_counts(blocks, n_blocks, -(-(tokens or 1) // RANGE_TOKENS)), "ngram-counts")
     distinct = answers.where("n = 1").agg(F.sum("distinct")).first()[0] or 0
     blocks = blocks.select("block", "doc_ids", "train", "sizes", "tokens", "vocabulary")
     weights = _learn_weights(blocks, answers, total, distinct)
