@@ -22,7 +22,7 @@ def journey_steps(log: DataFrame) -> DataFrame:
     A line finds the one before it by its number, so that a crawler's lines,
     which may all belong to one visit, spread over tasks.
     """
-    client = F.md5(F.to_json(F.struct("ip", "user_agent")))
+    client = F.unhex(F.md5(F.to_json(F.struct("ip", "user_agent"))))
     lines = (log.select(client.alias("client"), line_time().alias("at"), F.substring_index("path", "?", 1).alias("page"))
              .where("at IS NOT NULL").distinct().withColumn("line", F.lit(1)))
     lines = stored(running_totals(lines, "client", clock_seconds("at"), ["at", "page"], ["line"]), "numbered-lines")
