@@ -20,6 +20,7 @@ from bazaarflow.sources import read_table
 
 TOP_IPS = 10
 VISIT_PAUSE = "INTERVAL 30 MINUTES"  # a longer pause ends a visit
+LINES_PER_TASK = 500_000
 _TIMESTAMP = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
@@ -182,6 +183,11 @@ def line_time() -> Column:
     return F.when(F.col("timestamp").rlike(_TIMESTAMP), F.col("timestamp").try_cast("timestamp_ntz"))
 
 
+def tasks_for(log: DataFrame) -> int:
+    """How many tasks to deal lines out to, so that none holds more when the log grows."""
+    return 4 + log.count() // LINES_PER_TASK
+
+
 def _join_visits(parts: DataFrame, keys: list[str]) -> DataFrame:
     """Join parts of visits that follow one another without a long pause."""
     order = Window.partitionBy(*keys).orderBy("started_at")
@@ -200,14 +206,15 @@ def visits(log: DataFrame) -> DataFrame:
     Lines are counted per second, joined within days, and the day's visits
     then across days, so that a crawler's lines spread over tasks.
     """
-    client = ["ip", "user_agent"]
+    client, tasks = ["ip", "user_agent"], tasks_for(log)
     seconds = (log.withColumn("started_at", line_time()).where("started_at IS NOT NULL")
-               .groupBy(*client, "started_at")
+               .withColumn("day", F.to_date("started_at")).repartition(tasks, *client, "day")
+               .groupBy(*client, "day", "started_at")
                .agg(F.min("path").alias("entry_path"), F.count(F.lit(1)).alias("requests"),
                     F.count_if(is_server_error(F.col("status"))).alias("error_requests"))
-               .withColumns({"ended_at": F.col("started_at"), "exit_path": F.col("entry_path"),
-                             "day": F.to_date("started_at")}))
-    return _join_visits(_join_visits(seconds, [*client, "day"]), client).select(
+               .withColumns({"ended_at": F.col("started_at"), "exit_path": F.col("entry_path")}))
+    days = _join_visits(seconds, [*client, "day"]).repartition(tasks, *client)
+    return _join_visits(days, client).select(
         *client, "started_at", "ended_at", "requests", "error_requests", "entry_path", "exit_path")
 
 

@@ -47,11 +47,13 @@ def find_outages(log: DataFrame) -> DataFrame:
                .groupBy("site", "at").agg(F.sum("entered").alias("entered"), F.sum("gone").alias("gone")))
     so_far = stored(running_totals(moments, "site", clock_seconds("at"), ["at"], ["entered", "gone"]), "visits-so-far")
 
-    # A client makes few visits a day, so each line meets few of them.
+    # Few lines belong to an outage, and a client makes few visits a day.
+    struck = stored(failed.select("page", "at", "successes").join(outages.select("page", "successes", "ended_at"), ["page", "successes"]),
+                    "struck-seconds")
+    met = stored(lines.select(*client, "page", "at").join(struck, ["page", "at"]).distinct().withColumn("day", F.to_date("at")),
+                 "struck-lines")
     days = seen.withColumn("day", F.explode(F.sequence(F.to_date("entered_at"), F.to_date("left_at"))))
-    hit = (lines.select(*client, "page", "at").distinct().join(failed.select("page", "at", "successes"), ["page", "at"])
-           .join(outages.select("page", "successes", "ended_at"), ["page", "successes"])
-           .withColumn("day", F.to_date("at")).join(days, [*client, "day"]).where("at BETWEEN entered_at AND left_at")
+    hit = (met.join(days, [*client, "day"]).where("at BETWEEN entered_at AND left_at")
            .select("page", "successes", "ended_at", *client, "entered_at", "left_at").distinct()
            .groupBy("page", "successes").agg(F.count("*").alias("visits_hit"),
                                              F.count_if(F.col("left_at") <= F.col("ended_at")).alias("visits_lost")))

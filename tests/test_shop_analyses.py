@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bazaarflow.operators.quantiles import quantile_by_ranges
 from bazaarflow.operators.running import running_totals
-from bazaarflow.plans import categories, customers, shifts, survival, traffic
+from bazaarflow.plans import categories, customers, logs, shifts, survival, traffic
 from tests.conftest import assert_same_rows, duck
 
 CASES = [(traffic.outage_impact, traffic.OUTAGE_IMPACT_SQL), (survival.subscriber_survival, survival.SUBSCRIBER_SURVIVAL_SQL),
@@ -34,6 +34,15 @@ def test_outage_meets_visits(spark):
     assert [(r.page, r.started_at.second, r.ended_at.second, *r[3:]) for r in got.collect()] == [("/cart", 1, 3, 3, 3, 2, 1)]
 
 
+def test_visits_spread_over_more_tasks_when_the_log_grows(spark, monkeypatch):
+    # Made up: 400 clients with two requests each.
+    log = spark.createDataFrame([(f"c{k % 400}", f"agent {k % 2}", f"2025-03-01T10:00:0{k % 7}", "/", "200") for k in range(800)],
+                                "ip string, user_agent string, timestamp string, path string, status string")
+    monkeypatch.setattr(logs, "LINES_PER_TASK", 50)
+    found = logs.visits(log)
+    assert found.count() == 400 and found.rdd.getNumPartitions() >= 800 // 50
+
+
 def test_visitors_are_close_to_the_exact_number(spark, sf001):
     exact = {}
     for unit in (*traffic.PERIODS, "all"):
