@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bazaarflow.operators.running import running_totals
-from bazaarflow.plans.logs import VISIT_PAUSE, line_time
+from bazaarflow.plans.logs import VISIT_PAUSE, line_time, tasks_for
 from bazaarflow.plans.traffic import clock_seconds
 from bazaarflow.session import stored
 from bazaarflow.sources import read_table
@@ -19,18 +19,25 @@ LEAST_SHARE_PCT = 1  # of the visits with two or more pages
 def journey_steps(log: DataFrame) -> DataFrame:
     """The pages of each visit in order, numbered along its client; a page directly after itself is left out.
 
-    A line finds the one before it by its number, so that a crawler's lines,
-    which may all belong to one visit, spread over tasks.
+    Lines are compared with their neighbours within days, so that a crawler's
+    lines spread over tasks.  A line close to midnight stands in both days, so
+    none misses a neighbour of its visit.  Visits of a single line hold no
+    sequence and are left out.
     """
     client = F.unhex(F.md5(F.to_json(F.struct("ip", "user_agent"))))
+    at, pause = F.col("at"), F.expr(VISIT_PAUSE)
+    near = F.array_distinct(F.array(F.to_date(at - pause), F.to_date(at), F.to_date(at + pause)))
     lines = (log.select(client.alias("client"), line_time().alias("at"), F.substring_index("path", "?", 1).alias("page"))
-             .where("at IS NOT NULL").distinct().withColumn("line", F.lit(1)))
-    lines = stored(running_totals(lines, "client", clock_seconds("at"), ["at", "page"], ["line"]), "numbered-lines")
-    before = lines.select("client", (F.col("line") + 1).alias("line"), F.col("at").alias("at_before"),
-                          F.col("page").alias("page_before"))
-    entered = F.col("at_before").isNull() | (F.col("at") > F.col("at_before") + F.expr(VISIT_PAUSE))
-    steps = (lines.join(before, ["client", "line"], "left").withColumn("visit", entered.cast("int"))
-             .where((F.col("visit") == 1) | ~F.col("page").eqNullSafe(F.col("page_before"))).withColumn("step", F.lit(1)))
+             .where("at IS NOT NULL").withColumn("day", F.explode(near))
+             .repartition(tasks_for(log), "client", "day").distinct())
+    order = Window.partitionBy("client", "day").orderBy("at", "page")
+    before, after = F.lag("at").over(order), F.lead("at").over(order)
+    entered = before.isNull() | (at > before + pause)
+    left = after.isNull() | (after > at + pause)
+    again = F.lag("page").over(order).eqNullSafe(F.col("page"))
+    steps = stored(lines.select("client", "day", "at", "page", entered.alias("entered"), left.alias("left"), again.alias("again"))
+                   .where((F.col("day") == F.to_date("at")) & F.when(F.col("entered"), ~F.col("left")).otherwise(~F.col("again")))
+                   .select("client", "at", "page", F.col("entered").cast("int").alias("visit"), F.lit(1).alias("step")), "steps")
     return (running_totals(steps, "client", clock_seconds("at"), ["at", "page"], ["visit", "step"])
             .select("client", "visit", "step", "page"))
 
@@ -43,7 +50,7 @@ def common_sequences(steps: DataFrame, least_share_pct: float = LEAST_SHARE_PCT)
     apart, until none is left; places without a common sequence drop out early.
     """
     place = ["client", "visit", "step"]
-    found = stored(steps.select(*place, F.array("page").alias("pages")), "steps")
+    found = stored(steps.select(*place, F.array("page").alias("pages")), "sequences")
     lengths, visits = [], None
     while True:
         following = found.select("client", "visit", (F.col("step") - 1).alias("step"),
