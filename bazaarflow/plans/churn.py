@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +36,7 @@ FOREST = {"numTrees": 300, "maxDepth": 8, "minInstancesPerNode": 5, "seed": SEED
 # Partitions of the training rows: this many, and one more for each further rows.
 FOREST_PARTITIONS = 8
 ROWS_PER_PARTITION = 200_000
+SCORED_ROWS_PER_TASK = 20_000
 # Execution settings only (the fitted forest does not depend on them): keep
 # each row's node ids between levels and split more nodes per pass.
 FOREST_EXECUTION = {"cacheNodeIds": True, "maxMemoryInMB": 1024}
@@ -238,7 +239,15 @@ def train_model(train: DataFrame) -> PipelineModel:
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    scored = model.transform(rows)
+    """Each row's probability to leave.
+
+    Hundreds of trees judge a row of a few bytes, so rows are dealt out by their
+    number, not their size; trees read dense features faster than sparse ones.
+    """
+    *preparation, classifier = model.stages
+    dealt = rows.repartition(FOREST_PARTITIONS + rows.count() // SCORED_ROWS_PER_TASK, ID)
+    prepared = PipelineModel(preparation).transform(dealt)
+    scored = classifier.transform(prepared.withColumn("features", array_to_vector(vector_to_array("features"))))
     return scored.select(ID, LABEL, vector_to_array("probability")[1].alias("probability"))
 
 

@@ -115,3 +115,14 @@ def test_training_partitions_depend_on_rows_alone(spark, sf001):
     rows = spark.read.parquet(f"{sf001}/subscribers.parquet")
     dealt = [churn.spread(rows.repartition(n)).rdd.glom().map(len).collect() for n in (3, 7)]
     assert dealt[0] == dealt[1] and len(dealt[0]) == churn.FOREST_PARTITIONS
+
+
+def test_scoring_spreads_rows_by_their_number(spark, sf001, monkeypatch):
+    monkeypatch.setitem(churn.FOREST, "numTrees", 3)
+    monkeypatch.setattr(churn, "SCORED_ROWS_PER_TASK", 100)
+    subs = spark.read.parquet(f"{sf001}/subscribers.parquet").coalesce(1)
+    model = churn.train_model(subs)
+    scored = churn.score(model, subs)
+    assert scored.rdd.getNumPartitions() >= subs.count() // 100
+    plain = {r.customer_id: r.probability[1] for r in model.transform(subs).collect()}
+    assert {r.customer_id: r.probability for r in scored.collect()} == plain
